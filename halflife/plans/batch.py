@@ -190,3 +190,22 @@ def state_top_n_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lists a restarted job emits from the saved snapshot before new input."""
     st = A.decay_state(_state(spark, tables_dir), WEEK_END_MS, ONE_DAY_S)
     return R.top_n_lists(st, catalog(spark, tables_dir), DAILY.top_n, DAILY.floor, float(WEEK_END_MS))
+
+
+# --- per-event replay ----------------------------------------------------------------
+
+def recs_history_per_event(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The top-10 list after every event, half-life 120 s, floor and cap at each step."""
+    from halflife.operators.history import recs_history
+
+    cfg = ScoringConfig()
+    ev = decoded(spark, tables_dir).where(F.col("user_id").isNotNull()).select(
+        "topic",
+        "partition",
+        "offset",
+        "user_id",
+        "product_id",
+        F.unix_millis("arrival_ts").alias("arrival_ms"),
+        event_weight("event_type", cfg.weights, cfg.default_weight).alias("weight"),
+    )
+    return recs_history(ev, cfg)
