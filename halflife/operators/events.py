@@ -52,30 +52,38 @@ def _is_object(parsed: Column) -> Column:
     return parsed.isNotNull() & parsed.getField(CORRUPT).isNull()
 
 
+def with_parsed(records: DataFrame, value: str = "value") -> DataFrame:
+    """Add the parsed value as one struct column ``_e``; the JSON text is parsed
+    once per record however many fields are read from it."""
+    return records.withColumn("_e", _parsed(F.col(value)))
+
+
 def decode_events(records: DataFrame, value: str = "value", timestamp: str = "timestamp") -> DataFrame:
     """One row per input row: the record identity, its arrival time and the five
     event fields. Undecodable values give nulls in every event field, and the row
     stays. ``event_ts`` is the ISO-8601 instant truncated to milliseconds, else null."""
-    p = _parsed(F.col(value))
-    ok = _is_object(p)
-    fields = [F.when(ok, p.getField(f)).alias(f) for f in EVENT_FIELDS[:-1]]
-    return records.select(
+    p = records.select(
+        "topic", "partition", "offset", F.col(timestamp).alias("arrival_ts"), _parsed(F.col(value)).alias("_e")
+    )
+    e = F.col("_e")
+    ok = _is_object(e)
+    fields = [F.when(ok, e.getField(f)).alias(f) for f in EVENT_FIELDS[:-1]]
+    return p.select(
         "topic",
         "partition",
         "offset",
-        F.col(timestamp).alias("arrival_ts"),
+        "arrival_ts",
         *fields,
-        F.when(ok, parse_iso_instant(p.getField("event_ts"))).alias("event_ts"),
+        F.when(ok, parse_iso_instant(e.getField("event_ts"))).alias("event_ts"),
     )
 
 
-def outcome_column(value: str = "value") -> Column:
-    """Validation outcome of a raw record: unparseable, no_user, no_product or scorable."""
-    p = _parsed(F.col(value))
+def outcome_of(parsed: Column) -> Column:
+    """Validation outcome of a parsed value: unparseable, no_user, no_product or scorable."""
     return (
-        F.when(~_is_object(p), F.lit(UNPARSEABLE))
-        .when(p.getField("user_id").isNull(), F.lit(NO_USER))
-        .when(p.getField("product_id").isNull(), F.lit(NO_PRODUCT))
+        F.when(~_is_object(parsed), F.lit(UNPARSEABLE))
+        .when(parsed.getField("user_id").isNull(), F.lit(NO_USER))
+        .when(parsed.getField("product_id").isNull(), F.lit(NO_PRODUCT))
         .otherwise(F.lit(SCORABLE))
     )
 
@@ -84,12 +92,12 @@ def quarantine_records(records: DataFrame) -> DataFrame:
     """Records the scorer can never use, with a reason: 'unparseable' when the
     value is not a JSON object, else 'no_user' when it names no user. Records
     with a user but no product pass."""
-    o = outcome_column()
+    p = records.select(*IDENTITY, "timestamp", "value", _parsed(F.col("value")).alias("_e"))
     return (
-        records.select(
+        p.select(
             *IDENTITY,
             "timestamp",
-            o.alias("reason"),
+            outcome_of(F.col("_e")).alias("reason"),
             F.col("value").cast("string").alias("raw_value"),
         )
         .where(F.col("reason").isin(UNPARSEABLE, NO_USER))
@@ -139,10 +147,10 @@ def clean_weighted_events(records: DataFrame, **kw) -> DataFrame:
     return unique_records(weighted_events(decode_events(records), **kw))
 
 
-def encode_events(events: DataFrame) -> DataFrame:
-    """Keyed bus records: key = user id, value = JSON object of the five fields in
-    order, nulls left out, event_ts as UTC ISO-8601 with three fraction digits."""
-    value = F.to_json(
+def event_json() -> Column:
+    """The five event fields as a JSON object in order; null fields are left out
+    and event_ts is UTC ISO-8601 with three fraction digits and Z."""
+    return F.to_json(
         F.struct(
             F.col("user_id"),
             F.col("event_type"),
@@ -151,10 +159,13 @@ def encode_events(events: DataFrame) -> DataFrame:
             iso_millis_text("event_ts").alias("event_ts"),
         )
     )
-    passthrough = [c for c in events.columns if c in ("topic", "partition", "offset", "value")]
-    if "value" in passthrough:
-        passthrough.remove("value")
-    return events.select(*passthrough, F.col("user_id").alias("key"), value.alias("value"))
+
+
+def encode_events(events: DataFrame) -> DataFrame:
+    """Keyed bus records: key = user id, value = ``event_json()``. The record
+    identity columns are carried along when present."""
+    carried = [c for c in ("topic", "partition", "offset") if c in events.columns]
+    return events.select(*carried, F.col("user_id").alias("key"), event_json().alias("value"))
 
 
 def bus_quality_summary(records: DataFrame) -> DataFrame:
@@ -163,8 +174,10 @@ def bus_quality_summary(records: DataFrame) -> DataFrame:
     The first aggregate collapses copies per identity (partial aggregation
     combines them map-side); the second is over at most four outcomes.
     """
-    per_record = records.groupBy(*IDENTITY).agg(
-        F.first(outcome_column()).alias("outcome"),
+    p = records.select(*IDENTITY, _parsed(F.col("value")).alias("_e"))
+    tagged = p.select(*IDENTITY, outcome_of(F.col("_e")).alias("outcome"))
+    per_record = tagged.groupBy(*IDENTITY).agg(
+        F.first("outcome").alias("outcome"),
         F.count(F.lit(1)).alias("copies"),
     )
     return per_record.groupBy("outcome").agg(

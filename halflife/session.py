@@ -49,3 +49,19 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/halflife-{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_package(spark: SparkSession | None = None) -> None:
+    """Make this package's code runnable in Python workers that do not have it
+    installed.
+
+    Python that runs outside the driver (the stateful scorer and its schema
+    check, the per-event replay, the store writer) is pickled by value instead
+    of by module reference, as a notebook's own code would be. A cluster with
+    the package installed on every node does not need this.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules["halflife"])
