@@ -209,3 +209,20 @@ def recs_history_per_event(spark: SparkSession, tables_dir: str) -> DataFrame:
         event_weight("event_type", cfg.weights, cfg.default_weight).alias("weight"),
     )
     return recs_history(ev, cfg)
+
+
+# --- learned re-ranking --------------------------------------------------------------
+
+def model_rerank_recs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top-10 lists at the end of the week re-ranked by a model trained on the
+    previous day's outcomes; listed scores are the model's probabilities."""
+    from halflife.operators.rerank import RerankSpec, model_rerank, train_reranker
+
+    spec = RerankSpec(half_life_s=ONE_DAY_S, floor=DAILY.floor)
+    w = weighted(spark, tables_dir).cache()
+    cat = catalog(spark, tables_dir)
+    model = train_reranker(w, cat, WEEK_END_MS - DAY_MS, spec)
+    scores = A.affinity_scores(w, WEEK_END_MS, ONE_DAY_S).where(F.col("score") >= F.lit(DAILY.floor))
+    hook = model_rerank(model, w, cat, WEEK_END_MS, spec)
+    # Every candidate already clears the floor; the probabilities are ranked as they are.
+    return R.top_n_lists(scores, cat, DAILY.top_n, 0.0, float(WEEK_END_MS), rerank=hook)

@@ -28,6 +28,14 @@ def apply_recommended_conf(spark: SparkSession) -> None:
         spark.conf.set(k, v)
 
 
+def ensure_state_store(spark: SparkSession) -> None:
+    """Use the RocksDB state store, which the stateful processor API requires.
+    Set before a query's first run: a checkpoint keeps its provider."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    if spark.conf.get(key, "") != ROCKSDB_PROVIDER:
+        spark.conf.set(key, ROCKSDB_PROVIDER)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and intermediate tables.
 

@@ -34,6 +34,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from halflife.config import ScoringConfig
+from halflife.session import ensure_state_store
 
 STATE_SCHEMA = "product_ids ARRAY<STRING>, scores ARRAY<DOUBLE>, anchor_ms BIGINT"
 TIMER_SCHEMA = "expiry_ms BIGINT"
@@ -186,6 +187,7 @@ def score_stream(
         time_mode = "eventTime"
     else:
         time_mode = "none"
+    ensure_state_store(events.sparkSession)
     processor = AffinityProcessor(cfg, clock=clock, sweeps=sweeps, prune_state=prune_state)
     return (
         events.select(*INPUT_COLUMNS)
