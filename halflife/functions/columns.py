@@ -82,15 +82,24 @@ def epoch_ms_of_ntz(ts: Column | str) -> Column:
 
 def plain_double_text(x: Column | str) -> Column:
     """Shortest decimal text that reads back as the same double, in plain notation
-    with at least one fraction digit (379.0, 49.9, 12500000.0); null stays null."""
+    with at least one fraction digit (379.0, 49.9, 12500000.0); null stays null.
+
+    Spark writes the shortest text already; only magnitudes it puts in E
+    notation are rewritten: from 1e20 up as an integer, below as a decimal with
+    up to 18 fraction digits. Beyond 1e38 the E text is kept.
+    """
     c = _col(x)
     s = c.cast("string")
-    # Very large or small magnitudes come out in E notation; write them out.
-    dec = c.cast("decimal(38,18)").cast("string")
-    plain = F.regexp_replace(F.regexp_replace(dec, r"0+$", ""), r"\.$", ".0")
-    return F.when(c.isNull(), F.lit(None).cast("string")).when(
-        s.contains("E"), F.coalesce(plain, s)
-    ).otherwise(s)
+    small = F.regexp_replace(
+        F.regexp_replace(c.try_cast("decimal(38,18)").cast("string"), r"0+$", ""), r"\.$", ".0"
+    )
+    big = F.concat(c.try_cast("decimal(38,0)").cast("string"), F.lit(".0"))
+    return (
+        F.when(c.isNull(), F.lit(None).cast("string"))
+        .when(~s.contains("E"), s)
+        .when(F.abs(c) >= F.lit(1e20), F.coalesce(big, s))
+        .otherwise(F.coalesce(small, s))
+    )
 
 
 def hash_bucket(key: Column | str, salt: str, n: int) -> Column:
