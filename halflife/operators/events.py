@@ -46,44 +46,45 @@ def _parsed(value: Column) -> Column:
     return F.from_json(value.cast("string"), _PARSE_SCHEMA, _PARSE_OPTIONS)
 
 
-def _is_object(parsed: Column) -> Column:
-    """True when the value was a JSON object; null, empty, cut-off text, arrays,
-    scalars and the literal null are not."""
-    return parsed.isNotNull() & parsed.getField(CORRUPT).isNull()
-
-
-def with_parsed(records: DataFrame, value: str = "value") -> DataFrame:
-    """Add the parsed value as one struct column ``_e``; the JSON text is parsed
-    once per record however many fields are read from it."""
-    return records.withColumn("_e", _parsed(F.col(value)))
+def _parse(records: DataFrame, keep: list[str], value: str = "value") -> DataFrame:
+    """``keep`` columns plus the parsed fields and ``_object``: whether the value
+    was a JSON object (null, blank, cut-off text, arrays, scalars and the
+    literal null are not).
+
+    The JSON text is parsed exactly once per record: the parsed struct is
+    expanded by a generator, and filters on its fields stay above the
+    generator instead of being pushed below it (which would re-parse the text
+    once per predicate).
+    """
+    v = F.col(value)
+    blank = v.isNull() | v.cast("string").rlike(r"^\s*$")
+    expanded = records.select(*keep, blank.alias("_blank"), F.inline(F.array(_parsed(v))))
+    return expanded.withColumn("_object", ~F.col("_blank") & F.col(CORRUPT).isNull()).drop("_blank", CORRUPT)
 
 
 def decode_events(records: DataFrame, value: str = "value", timestamp: str = "timestamp") -> DataFrame:
     """One row per input row: the record identity, its arrival time and the five
     event fields. Undecodable values give nulls in every event field, and the row
     stays. ``event_ts`` is the ISO-8601 instant truncated to milliseconds, else null."""
-    p = records.select(
-        "topic", "partition", "offset", F.col(timestamp).alias("arrival_ts"), _parsed(F.col(value)).alias("_e")
-    )
-    e = F.col("_e")
-    ok = _is_object(e)
-    fields = [F.when(ok, e.getField(f)).alias(f) for f in EVENT_FIELDS[:-1]]
+    p = _parse(records.withColumnRenamed(timestamp, "arrival_ts") if timestamp != "arrival_ts" else records,
+               ["topic", "partition", "offset", "arrival_ts"], value)
+    ok = F.col("_object")
+    fields = [F.when(ok, F.col(f)).alias(f) for f in EVENT_FIELDS[:-1]]
     return p.select(
         "topic",
         "partition",
         "offset",
         "arrival_ts",
         *fields,
-        F.when(ok, parse_iso_instant(e.getField("event_ts"))).alias("event_ts"),
+        F.when(ok, parse_iso_instant(F.col("event_ts"))).alias("event_ts"),
     )
 
 
-def outcome_of(parsed: Column) -> Column:
-    """Validation outcome of a parsed value: unparseable, no_user, no_product or scorable."""
+def _outcome() -> Column:
     return (
-        F.when(~_is_object(parsed), F.lit(UNPARSEABLE))
-        .when(parsed.getField("user_id").isNull(), F.lit(NO_USER))
-        .when(parsed.getField("product_id").isNull(), F.lit(NO_PRODUCT))
+        F.when(~F.col("_object"), F.lit(UNPARSEABLE))
+        .when(F.col("user_id").isNull(), F.lit(NO_USER))
+        .when(F.col("product_id").isNull(), F.lit(NO_PRODUCT))
         .otherwise(F.lit(SCORABLE))
     )
 
@@ -92,15 +93,9 @@ def quarantine_records(records: DataFrame) -> DataFrame:
     """Records the scorer can never use, with a reason: 'unparseable' when the
     value is not a JSON object, else 'no_user' when it names no user. Records
     with a user but no product pass."""
-    p = records.select(*IDENTITY, "timestamp", "value", _parsed(F.col("value")).alias("_e"))
-    return (
-        p.select(
-            *IDENTITY,
-            "timestamp",
-            outcome_of(F.col("_e")).alias("reason"),
-            F.col("value").cast("string").alias("raw_value"),
-        )
-        .where(F.col("reason").isin(UNPARSEABLE, NO_USER))
+    p = _parse(records.withColumn("raw_value", F.col("value").cast("string")), [*IDENTITY, "timestamp", "raw_value"])
+    return p.select(*IDENTITY, "timestamp", _outcome().alias("reason"), "raw_value").where(
+        F.col("reason").isin(UNPARSEABLE, NO_USER)
     )
 
 
@@ -110,9 +105,15 @@ def accepted_events(records: DataFrame) -> DataFrame:
 
 
 def unique_records(df: DataFrame) -> DataFrame:
-    """One row per record identity. Redelivered copies are exact copies, so any
-    row of an identity will do; apply after decoding so the shuffle is narrow."""
-    return df.dropDuplicates(IDENTITY)
+    """One row per record identity.
+
+    Redelivered copies are exact copies, and every column here is a function of
+    the record, so copies are whole-row duplicates: a hash aggregate on all
+    columns removes them, combining copies map-side. Apply after decoding and
+    projecting, so the shuffle carries narrow rows keyed by identity, which is
+    never skewed.
+    """
+    return df.distinct()
 
 
 def scorable_events(decoded: DataFrame) -> DataFrame:
@@ -174,12 +175,8 @@ def bus_quality_summary(records: DataFrame) -> DataFrame:
     The first aggregate collapses copies per identity (partial aggregation
     combines them map-side); the second is over at most four outcomes.
     """
-    p = records.select(*IDENTITY, _parsed(F.col("value")).alias("_e"))
-    tagged = p.select(*IDENTITY, outcome_of(F.col("_e")).alias("outcome"))
-    per_record = tagged.groupBy(*IDENTITY).agg(
-        F.first("outcome").alias("outcome"),
-        F.count(F.lit(1)).alias("copies"),
-    )
+    tagged = _parse(records, IDENTITY).select(*IDENTITY, _outcome().alias("outcome"))
+    per_record = tagged.groupBy(*IDENTITY, "outcome").agg(F.count(F.lit(1)).alias("copies"))
     return per_record.groupBy("outcome").agg(
         F.count(F.lit(1)).alias("records"),
         F.sum("copies").cast("long").alias("deliveries"),

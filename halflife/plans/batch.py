@@ -18,7 +18,7 @@ from halflife.operators.shared import part_as_catalog, shared_events_as_clicks
 from halflife.session import new_work_dir
 from halflife.sources.bus import read_bus_records
 from halflife.sources.catalog import catalog_conflicts, load_catalog
-from halflife.sources.tables import read_table, table_path
+from halflife.sources.tables import read_table, spread, table_path
 
 WEEK_START_MS = 1772409600000  # 2026-03-02T00:00:00Z
 WEEK_END_MS = 1773014400000  # 2026-03-09T00:00:00Z
@@ -41,15 +41,19 @@ def catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_catalog(read_table(spark, tables_dir, "products"))
 
 
+def raw_bus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored bus records, spread over the cores for decoding."""
+    return spread(read_table(spark, tables_dir, "bus_records"))
+
+
 def weighted(spark: SparkSession, tables_dir: str, cfg: ScoringConfig = DAILY) -> DataFrame:
     """Weighted events, one per record identity."""
-    raw = read_table(spark, tables_dir, "bus_records")
-    return E.clean_weighted_events(raw, weights=cfg.weights, default_weight=cfg.default_weight)
+    return E.clean_weighted_events(raw_bus(spark, tables_dir), weights=cfg.weights, default_weight=cfg.default_weight)
 
 
 def decoded(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded records, one per identity (decode first, then de-duplicate)."""
-    return E.unique_records(E.decode_events(read_table(spark, tables_dir, "bus_records")))
+    return E.unique_records(E.decode_events(raw_bus(spark, tables_dir)))
 
 
 # --- shared tables -------------------------------------------------------------------
@@ -76,7 +80,7 @@ def decode_bus_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_bad_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return E.quarantine_records(bus(spark, tables_dir))
+    return E.quarantine_records(raw_bus(spark, tables_dir)).dropDuplicates(["topic", "partition", "offset"])
 
 
 def encode_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -93,7 +97,7 @@ def weighted_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bus_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return E.bus_quality_summary(read_table(spark, tables_dir, "bus_records"))
+    return E.bus_quality_summary(raw_bus(spark, tables_dir))
 
 
 # --- catalog -------------------------------------------------------------------------
