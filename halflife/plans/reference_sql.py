@@ -154,6 +154,12 @@ WITH {CATALOG}
 SELECT product_id, title, category, price FROM catalog
 """
 
+CATALOG_CONFLICTS = """
+WITH cat_rows AS (SELECT DISTINCT product_id, title, category, price FROM products)
+SELECT product_id, title, category, price FROM products
+WHERE product_id IN (SELECT product_id FROM cat_rows GROUP BY product_id HAVING count(*) > 1)
+"""
+
 CATEGORY_INDEX = f"""
 WITH {CATALOG}
 SELECT category, list(product_id ORDER BY product_id) AS product_ids
@@ -335,6 +341,7 @@ def reference_queries() -> dict[str, str]:
         "stream_affinity_scores": AFFINITY_SCORES,
         "bus_quality_summary": BUS_QUALITY_SUMMARY,
         "load_catalog": LOAD_CATALOG,
+        "catalog_conflicts": CATALOG_CONFLICTS,
         "category_index": CATEGORY_INDEX,
         "decay_state_to_time": DECAYED_STATE,
         "prune_faded_state": PRUNED_STATE,

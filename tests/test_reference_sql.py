@@ -18,6 +18,7 @@ BATCH_JOBS = {
     "affinity_scores": (batch.affinity_scores, ["user_id", "product_id"], 0.0),
     "bus_quality_summary": (batch.bus_quality_summary, ["outcome"], 0.0),
     "load_catalog": (batch.load_catalog_job, ["product_id"], 0.0),
+    "catalog_conflicts": (batch.catalog_quarantine, ["product_id", "title", "category", "price"], 0.0),
     "category_index": (batch.category_index_job, ["category"], 0.0),
     "decay_state_to_time": (batch.decay_state_to_time, ["user_id", "product_id"], 0.0),
     "prune_faded_state": (batch.prune_faded_state, ["user_id", "product_id"], 0.0),
