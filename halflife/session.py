@@ -37,20 +37,23 @@ def ensure_state_store(spark: SparkSession) -> None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints and intermediate tables.
-
-    Read from the session (``spark.checkpoint.dir`` or the context's checkpoint
-    directory). Jobs that materialise tables, streams and checkpoints put them
-    under it, so they survive the loss of any executor.
+    """The shared folder for checkpoints and intermediate tables.
+
+    Read from the session: the context's checkpoint directory, else
+    ``spark.checkpoint.dir``. When neither is set, a folder under the SQL
+    warehouse (shared and durable on a cluster) is used and registered as the
+    checkpoint directory, so ``DataFrame.checkpoint`` works too. Jobs that
+    materialise tables, streams and checkpoints put them here, so they survive
+    the loss of any executor.
     """
     d = spark.sparkContext.getCheckpointDir()
     if not d:
         d = spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        raise RuntimeError(
-            "No checkpoint directory: set spark.checkpoint.dir or call "
-            "spark.sparkContext.setCheckpointDir(<shared folder>)"
-        )
+        if not d:
+            warehouse = spark.conf.get("spark.sql.warehouse.dir")
+            d = f"{warehouse.rstrip('/')}/_checkpoints"
+        spark.sparkContext.setCheckpointDir(d)
+        d = spark.sparkContext.getCheckpointDir() or d
     return d.rstrip("/")
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halflife.operators.serving import CHANGELOG_COLUMNS, latest_per_user
+from halflife.session import checkpoint_root
 
 DEFAULT_BUCKETS = 64
 
@@ -35,6 +36,7 @@ def _read(spark: SparkSession, path: str) -> DataFrame | None:
 
 def merge_changes(spark: SparkSession, changes: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS) -> None:
     """Upsert the changelog rows ``changes`` into the table at ``path``."""
+    checkpoint_root(spark)
     latest = _with_bucket(latest_per_user(changes.select(*CHANGELOG_COLUMNS)), buckets)
     current = _read(spark, path)
     if current is None:

@@ -47,8 +47,9 @@ class Trigger:
     timeout_s: float = DEFAULT_TIMEOUT_S
 
 
-def stop_between_batches(q: StreamingQuery, wait_s: float = 60.0) -> None:
-    """Stop a query once its current trigger has finished, not in the middle of one."""
+def stop_between_batches(q: StreamingQuery, wait_s: float = 5.0) -> None:
+    """Stop a query once its current trigger has finished, waiting at most
+    ``wait_s``; a stop inside a batch is safe (the batch is redone on restart)."""
     deadline = time.time() + wait_s
     while q.isActive and q.status.get("isTriggerActive", False) and time.time() < deadline:
         time.sleep(0.05)

@@ -2,10 +2,10 @@
 
 ``groupBy("user_id").transformWithStateInPandas`` with one processor per user:
 
-- state: one value per user holding its tracked products, their scores and the
-  common anchor time (scores are stored lazily and aged on read);
-- one pending sweep timer per user, kept in a second value so that a future
-  timer is left alone and only an overdue one is replaced;
+- state: one value per user holding its tracked products, their scores, the
+  common anchor time (scores are stored lazily and aged on read) and the time
+  of its one pending sweep timer, so each call reads and writes state once; a
+  future timer is left alone and only an overdue one is replaced;
 - input call: age the stored scores to the user's clock, add the new events,
   prune below the floor, keep the best ``max_tracked``, store, make sure a sweep
   is pending and emit the current top n;
@@ -36,8 +36,7 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from halflife.config import ScoringConfig
 from halflife.session import ensure_state_store
 
-STATE_SCHEMA = "product_ids ARRAY<STRING>, scores ARRAY<DOUBLE>, anchor_ms BIGINT"
-TIMER_SCHEMA = "expiry_ms BIGINT"
+STATE_SCHEMA = "product_ids ARRAY<STRING>, scores ARRAY<DOUBLE>, anchor_ms BIGINT, timer_ms BIGINT"
 OUTPUT_SCHEMA = "user_id STRING, updated_ms DOUBLE, recs ARRAY<STRUCT<product_id: STRING, score: DOUBLE>>"
 INPUT_COLUMNS = ["user_id", "product_id", "weight", "arrival_ms"]
 
@@ -72,17 +71,18 @@ class AffinityProcessor(StatefulProcessor):
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
         self.state = handle.getValueState("affinity", STATE_SCHEMA)
-        self.pending = handle.getValueState("sweep", TIMER_SCHEMA)
 
-    def _load(self) -> tuple[dict[str, float], int | None]:
-        if not self.state.exists():
-            return {}, None
-        ids, scores, anchor = self.state.get()
-        return dict(zip(list(ids), [float(s) for s in scores])), int(anchor)
+    def _load(self) -> tuple[dict[str, float], int | None, int | None]:
+        v = self.state.get()
+        if v is None:
+            return {}, None, None
+        ids, scores, anchor, timer = v
+        timer = None if timer is None else int(timer)
+        return dict(zip(list(ids), [float(x) for x in scores])), int(anchor), timer
 
-    def _save(self, scores: dict[str, float], anchor: int) -> None:
+    def _save(self, scores: dict[str, float], anchor: int, timer: int | None) -> None:
         ids = list(scores.keys())
-        self.state.update((ids, [scores[i] for i in ids], int(anchor)))
+        self.state.update((ids, [scores[i] for i in ids], int(anchor), timer))
 
     def _aged(self, scores: dict[str, float], anchor: int | None, now: int) -> dict[str, float]:
         if not scores or anchor is None or now <= anchor:
@@ -96,15 +96,16 @@ class AffinityProcessor(StatefulProcessor):
             kept = dict(rank_items(kept, self.cfg.max_tracked))
         return kept
 
-    def _ensure_timer(self, now: int) -> None:
-        if self.pending.exists():
-            (expiry,) = self.pending.get()
-            if int(expiry) > now:
-                return
-            self.handle.deleteTimer(int(expiry))
+    def _ensure_timer(self, now: int, pending: int | None) -> int:
+        """The pending sweep after activity at ``now``: a future one is kept, an
+        overdue one is replaced."""
+        if pending is not None:
+            if pending > now:
+                return pending
+            self.handle.deleteTimer(pending)
         nxt = int(now + self.cfg.sweep_ms)
         self.handle.registerTimer(nxt)
-        self.pending.update((nxt,))
+        return nxt
 
     def _emit(self, user: str, now: int, scores: dict[str, float]) -> pd.DataFrame:
         visible = {k: v for k, v in scores.items() if v >= self.cfg.floor}
@@ -129,7 +130,7 @@ class AffinityProcessor(StatefulProcessor):
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         user = key[0]
         pdf = pd.concat(list(rows), ignore_index=True)
-        scores, anchor = self._load()
+        scores, anchor, pending = self._load()
         ev = pdf[pdf["product_id"].notna()]
         if self.clock == "event":
             latest = int(pdf["arrival_ms"].max())
@@ -146,20 +147,18 @@ class AffinityProcessor(StatefulProcessor):
                 scores[pid] = scores.get(pid, 0.0) + float(add)
         if self.prune_state:
             scores = self._bounded(scores)
-        self._save(scores, now)
         if self.sweeps:
-            self._ensure_timer(now)
+            pending = self._ensure_timer(now, pending)
+        self._save(scores, now, pending)
         yield self._emit(user, now, scores)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         user = key[0]
-        self.pending.clear()
-        scores, anchor = self._load()
+        scores, anchor, _ = self._load()
         now = self._now(timerValues, anchor)
         scores = self._bounded(self._aged(scores, anchor, now))
         if scores:
-            self._save(scores, now)
-            self._ensure_timer(now)
+            self._save(scores, now, self._ensure_timer(now, None))
         else:
             self.state.clear()
         yield self._emit(user, now, scores)

@@ -121,7 +121,7 @@ def test_floor_and_eviction_by_sweeps():
     assert scores(seen[518_000]) == {"A": 0.0502}
     last = max(seen)
     assert last == 520_000 and list(seen[last]["recs"]) == []
-    assert not h.values["affinity"].exists() and not h.values["sweep"].exists() and not h.timers
+    assert not h.values["affinity"].exists() and not h.timers
 
 
 def test_forgetting_with_sweeps_restarts_from_zero():
@@ -142,7 +142,7 @@ def test_cap_drops_the_newcomer():
     p, h, c = make()
     call(p, c, 0, *[(f"P{i:02d}", "purchase", 0) for i in range(50)])
     out = call(p, c, 1_000, ("X", "view", 1_000))
-    ids, _, _ = h.values["affinity"].get()
+    ids, _, _, _ = h.values["affinity"].get()
     assert "X" not in ids and len(ids) == 50
     assert len(out["recs"]) == 10 and "X" not in scores(out)
 
@@ -185,7 +185,7 @@ def test_event_clock_without_pruning_keeps_faded_products_in_state():
     call(p, c, 0, ("A", "view", 0))
     out = call(p, c, 0, ("B", "view", 1_200_000))
     assert scores(out) == {"B": 1.0}
-    ids, vals, _ = h.values["affinity"].get()
+    ids, vals, _, _ = h.values["affinity"].get()
     assert set(ids) == {"A", "B"}
 
 
