@@ -175,10 +175,11 @@ def latest_write_as_of(
     requests: DataFrame,
     updates: DataFrame,
     chunk_ms: int = HOUR_MS,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
-    """For each request (request_id, user_id, at_ms), the user's last write among
-    writes with updated_ms <= at_ms, as struct ``latest`` (batch_id, updated_ms,
-    recs), null when there is none.
+    """For each request (request_id, user_id, at_ms, plus the ``carry``
+    columns), the user's last write among writes with updated_ms <= at_ms, as
+    struct ``latest`` (batch_id, updated_ms, recs), null when there is none.
 
     A per-user running maximum computed as a parallel prefix scan, so no user's
     whole history lands in one group:
@@ -201,7 +202,9 @@ def latest_write_as_of(
         "user_id",
         F.col("at_ms").alias("_t"),
         F.floor(F.col("at_ms") / F.lit(chunk_ms)).alias("_chunk"),
+        *carry,
     )
+    carried_nulls = [F.lit(None).cast(q.schema[c].dataType).alias(c) for c in carry]
     per_chunk = (
         w.select("user_id", "_chunk", "_v")
         .unionByName(q.select("user_id", "_chunk", F.lit(None).cast(w.schema["_v"].dataType).alias("_v")))
@@ -209,13 +212,14 @@ def latest_write_as_of(
         .agg(F.max("_v").alias("_v"))
     )
     before = Window.partitionBy("user_id").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_chunk.select("user_id", "_chunk", F.max("_v").over(before).alias("_carry"))
+    carried_in = per_chunk.select("user_id", "_chunk", F.max("_v").over(before).alias("_carry"))
 
     merged = w.select(
-        F.lit(None).cast("long").alias("request_id"), "user_id", "_t", "_chunk", F.lit(0).alias("_kind"), "_v"
+        F.lit(None).cast("long").alias("request_id"), "user_id", "_t", "_chunk", F.lit(0).alias("_kind"), "_v",
+        *carried_nulls,
     ).unionByName(
         q.select("request_id", "user_id", "_t", "_chunk", F.lit(1).alias("_kind"),
-                 F.lit(None).cast(w.schema["_v"].dataType).alias("_v"))
+                 F.lit(None).cast(w.schema["_v"].dataType).alias("_v"), *carry)
     )
     upto = (
         Window.partitionBy("user_id", "_chunk")
@@ -223,11 +227,12 @@ def latest_write_as_of(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     running = merged.withColumn("_run", F.max("_v").over(upto)).where(F.col("_kind") == 1)
-    joined = running.join(carry, ["user_id", "_chunk"], "left")
+    joined = running.join(carried_in, ["user_id", "_chunk"], "left")
     return joined.select(
         "request_id",
         "user_id",
         F.col("_t").alias("at_ms"),
+        *carry,
         F.greatest(F.col("_run"), F.col("_carry")).alias("latest"),
     )
 
@@ -252,8 +257,7 @@ def serve_requests(
         F.unix_millis("request_ts").cast("double").alias("at_ms"),
         F.coalesce(F.col("top_n"), F.lit(default_n)).alias("n"),
     ).where(F.col("n") > 0)
-    found = latest_write_as_of(req.select("request_id", "user_id", "at_ms"), updates, chunk_ms)
-    found = found.join(req.select("request_id", "n"), "request_id")
+    found = latest_write_as_of(req, updates, chunk_ms, carry=("n",))
     live = found.where(
         F.col("latest").isNotNull()
         & (F.size("latest.recs") > 0)

@@ -41,14 +41,31 @@ def catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_catalog(read_table(spark, tables_dir, "products"))
 
 
-def raw_bus(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored bus records, spread over the cores for decoding."""
-    return spread(read_table(spark, tables_dir, "bus_records"))
-
-
-def weighted(spark: SparkSession, tables_dir: str, cfg: ScoringConfig = DAILY) -> DataFrame:
-    """Weighted events, one per record identity."""
-    return E.clean_weighted_events(raw_bus(spark, tables_dir), weights=cfg.weights, default_weight=cfg.default_weight)
+def raw_bus(
+    spark: SparkSession, tables_dir: str, since_ms: int | None = None, until_ms: int | None = None
+) -> DataFrame:
+    """The stored bus records arriving in (since, until], spread over the cores
+    for decoding. The bounds are on the stored timestamp column, so Parquet
+    statistics (and date partitions, where the table has them) skip the rest."""
+    df = read_table(spark, tables_dir, "bus_records")
+    if since_ms is not None:
+        df = df.where(F.col("timestamp") > F.timestamp_millis(F.lit(since_ms)))
+    if until_ms is not None:
+        df = df.where(F.col("timestamp") <= F.timestamp_millis(F.lit(until_ms)))
+    return spread(df)
+
+
+def weighted(
+    spark: SparkSession,
+    tables_dir: str,
+    cfg: ScoringConfig = DAILY,
+    since_ms: int | None = None,
+    until_ms: int | None = None,
+) -> DataFrame:
+    """Weighted events, one per record identity, optionally bounded in time."""
+    return E.clean_weighted_events(
+        raw_bus(spark, tables_dir, since_ms, until_ms), weights=cfg.weights, default_weight=cfg.default_weight
+    )
 
 
 def decoded(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -119,7 +136,7 @@ def category_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- scores and snapshots ------------------------------------------------------------
 
 def affinity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.affinity_scores(weighted(spark, tables_dir), WEEK_END_MS, ONE_DAY_S)
+    return A.affinity_scores(weighted(spark, tables_dir, until_ms=WEEK_END_MS), WEEK_END_MS, ONE_DAY_S)
 
 
 def _state(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -147,14 +164,15 @@ def enrich_ranked_with_catalog(spark: SparkSession, tables_dir: str) -> DataFram
 
 def affinity_incremental_update(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decay the saved snapshot to the end of the week and add the last day's events."""
-    contrib = A.event_contributions(weighted(spark, tables_dir), WEEK_END_MS - DAY_MS, WEEK_END_MS, ONE_DAY_S)
+    new = weighted(spark, tables_dir, since_ms=WEEK_END_MS - DAY_MS, until_ms=WEEK_END_MS)
+    contrib = A.event_contributions(new, WEEK_END_MS - DAY_MS, WEEK_END_MS, ONE_DAY_S)
     return A.affinity_update(_state(spark, tables_dir), contrib, WEEK_END_MS, DAILY)
 
 
 def bootstrap_affinity_state(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """The first snapshot from the whole history, written as a table (replacing
     any earlier one) and read back."""
-    snap = A.bootstrap_state(weighted(spark, tables_dir), WEEK_END_MS, DAILY)
+    snap = A.bootstrap_state(weighted(spark, tables_dir, until_ms=WEEK_END_MS), WEEK_END_MS, DAILY)
     out = output or new_work_dir(spark, "affinity-snapshot")
     snap.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
