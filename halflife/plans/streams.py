@@ -20,7 +20,7 @@ from halflife.operators.events import decode_events, encode_events
 from halflife.session import new_work_dir
 from halflife.sinks.event_table import land_records, next_load_id, read_events
 from halflife.sinks.serving_table import read_serving_table
-from halflife.sources.bus import BUS_RECORD_SCHEMA, stream_bus_records
+from halflife.sources.bus import stream_bus_records
 from halflife.sources.catalog import category_index, load_catalog
 from halflife.sources.tables import read_table, stream_table, table_path
 from halflife.streaming import jobs as J
@@ -131,7 +131,11 @@ def recommender_to_store(
     )
     journal = f"{work}/journal"
     fn = J.store_writer_batch(catalog, journal, f"{work}/changelog")
-    J.run(log.writeStream.outputMode("update").foreachBatch(fn), name, f"{work}/checkpoint", trigger)
+    writer = log.writeStream.outputMode("update").foreachBatch(fn)
+    if clock == "processing":
+        J.run_until_consumed(writer, name, f"{work}/checkpoint", timeout_s=trigger.timeout_s)
+    else:
+        J.run(writer, name, f"{work}/checkpoint", trigger)
     return journal
 
 
@@ -150,19 +154,15 @@ def processing_clock_changelog(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def clickstream_to_store_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The whole job on the processing clock; returns the store's content when
-    the run stops (live keys by the 30 s TTL)."""
+    """The whole job on the processing clock: landing and quarantine, stateful
+    scoring with sweeps, enrichment and batched store writes. Returns the
+    store's content when the run stops (live keys by the 30 s TTL)."""
     work = new_work_dir(spark, "to-store-processing")
-    writer_query = J.scored_changelog(
-        bus_stream(spark, tables_dir), MINUTE_SCORER, clock="processing", sweeps=True, prune_state=True,
-        watermark_delay="10 minutes", include_unscorable=True,
+    journal = recommender_to_store(
+        spark, bus_stream(spark, tables_dir), _catalog(spark, tables_dir), work, clock="processing",
+        name="clickstream_to_store",
     )
-    journal = f"{work}/journal"
-    fn = J.store_writer_batch(_catalog(spark, tables_dir), journal, f"{work}/changelog")
-    writer = writer_query.writeStream.outputMode("update").foreachBatch(fn)
-    J.run_until_consumed(writer, "clickstream_to_store", f"{work}/checkpoint")
-    end_ms = time.time() * 1000.0
-    return J.store_at(J.read_journal(spark, journal), end_ms, STORE_TTL_S)
+    return J.store_at(J.read_journal(spark, journal), time.time() * 1000.0, STORE_TTL_S)
 
 
 # --- landing -----------------------------------------------------------------------------

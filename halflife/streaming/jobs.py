@@ -198,13 +198,9 @@ def write_changelog(
     trigger: Trigger = Trigger(),
     transform: Callable[[DataFrame, int], DataFrame] | None = None,
 ) -> StreamingQuery:
-    """Write the scorer's changelog per micro-batch, tagging rows with the batch id."""
-
-    def tag(batch: DataFrame, batch_id: int) -> DataFrame:
-        out = transform(batch, batch_id) if transform is not None else batch
-        return out
-
-    writer = changelog.writeStream.outputMode("update").foreachBatch(per_batch_folder(out_path, tag))
+    """Write the scorer's changelog per micro-batch into folders keyed by the
+    batch id (read back with a ``batch_id`` column), optionally transformed."""
+    writer = changelog.writeStream.outputMode("update").foreachBatch(per_batch_folder(out_path, transform))
     return run(writer, name, checkpoint, trigger)
 
 
