@@ -54,8 +54,7 @@ def sf0001() -> str:
 
 @pytest.fixture(scope="session")
 def odd() -> str:
-    path = os.path.join(data_dir(), "..", "odd") if not os.path.isdir(os.path.join(data_dir(), "odd")) else os.path.join(data_dir(), "odd")
-    return os.path.normpath(path)
+    return os.path.join(data_dir(), "odd")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
