@@ -44,3 +44,12 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
+
+
+def rate_counter(spark: SparkSession, rows_per_second: int, partitions: int | None = None) -> DataFrame:
+    """Spark's ``rate`` source as a counter stream (``timestamp``, ``value``),
+    for driving the synthetic-traffic operators continuously."""
+    reader = spark.readStream.format("rate").option("rowsPerSecond", str(rows_per_second))
+    if partitions:
+        reader = reader.option("numPartitions", str(partitions))
+    return reader.load().select("timestamp", "value")
