@@ -128,23 +128,35 @@ class AffinityProcessor(StatefulProcessor):
     # --- callbacks ---------------------------------------------------------------------
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        """Fold the user's rows batch by batch (Arrow batches), so memory is
+        bounded by one batch plus the user's tracked products, however many
+        rows a hot user sends in one micro-batch."""
         user = key[0]
-        pdf = pd.concat(list(rows), ignore_index=True)
         scores, anchor, pending = self._load()
-        ev = pdf[pdf["product_id"].notna()]
-        if self.clock == "event":
-            latest = int(pdf["arrival_ms"].max())
-            now = latest if anchor is None else max(anchor, latest)
-            decay = np.power(0.5, (now - ev["arrival_ms"].to_numpy(dtype="float64")) / self.cfg.half_life_ms)
-            contrib = pd.Series(ev["weight"].to_numpy(dtype="float64") * decay, index=ev.index)
-        else:
+        hl = self.cfg.half_life_ms
+        if self.clock == "processing":
             now = self._now(timerValues, anchor)
-            contrib = ev["weight"].astype("float64")
-        scores = self._aged(scores, anchor, now)
-        if len(ev):
-            sums = contrib.groupby(ev["product_id"]).sum()
-            for pid, add in sums.items():
-                scores[pid] = scores.get(pid, 0.0) + float(add)
+            scores = self._aged(scores, anchor, now)
+        else:
+            now = anchor
+        for pdf in rows:
+            if len(pdf) == 0:
+                continue
+            ev = pdf[pdf["product_id"].notna()]
+            if self.clock == "event":
+                latest = int(pdf["arrival_ms"].max())
+                moved = latest if now is None else max(now, latest)
+                scores = self._aged(scores, now, moved)
+                now = moved
+                decay = np.power(0.5, (now - ev["arrival_ms"].to_numpy(dtype="float64")) / hl)
+                contrib = pd.Series(ev["weight"].to_numpy(dtype="float64") * decay, index=ev.index)
+            else:
+                contrib = ev["weight"].astype("float64")
+            if len(ev):
+                for pid, add in contrib.groupby(ev["product_id"]).sum().items():
+                    scores[pid] = scores.get(pid, 0.0) + float(add)
+        if now is None:
+            return
         if self.prune_state:
             scores = self._bounded(scores)
         if self.sweeps:

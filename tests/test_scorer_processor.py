@@ -192,3 +192,21 @@ def test_event_clock_without_pruning_keeps_faded_products_in_state():
 def test_unknown_clock_is_rejected():
     with pytest.raises(ValueError):
         AffinityProcessor(ScoringConfig(), clock="wall")
+
+
+def test_event_clock_batches_within_one_call_fold_like_one_frame():
+    cfg = ScoringConfig()
+    frames = [
+        pd.DataFrame({"user_id": ["u"] * 2, "product_id": ["A", "B"], "weight": [1.0, 8.0], "arrival_ms": [50_000, 10_000]}),
+        pd.DataFrame({"user_id": ["u"] * 2, "product_id": ["A", None], "weight": [4.0, 1.0], "arrival_ms": [200_000, 260_000]}),
+    ]
+    p1 = AffinityProcessor(cfg, clock="event", sweeps=False, prune_state=False)
+    h1 = FakeHandle()
+    p1.init(h1)
+    one = list(p1.handleInputRows(("u",), iter([pd.concat(frames, ignore_index=True)]), FakeClock()))[0].iloc[0]
+    p2 = AffinityProcessor(cfg, clock="event", sweeps=False, prune_state=False)
+    h2 = FakeHandle()
+    p2.init(h2)
+    two = list(p2.handleInputRows(("u",), iter(frames), FakeClock()))[0].iloc[0]
+    assert one["updated_ms"] == two["updated_ms"] == 260_000.0
+    assert scores(one) == scores(two)
