@@ -114,3 +114,35 @@ def test_reranker_beats_chance_on_the_held_out_day(spark, sf001):
     for r in lists:
         scores = [x.score for x in r.recs]
         assert scores == sorted(scores, reverse=True) and len(scores) <= 10
+
+
+def test_atomic_commands_share_one_transaction_per_row(spark, sf0001):
+    from halflife.plans import serving
+
+    cmds = serving.kv_sink_atomic_commands(spark, sf0001)
+    per_row = cmds.groupBy("user_id", "batch_id", "updated_ms").agg(F.countDistinct("txn").alias("n"), F.min("txn").alias("t"))
+    assert per_row.where("n != 1").count() == 0
+    rows = serving.serving_rows(spark, sf0001)
+    assert per_row.select("t").distinct().count() == rows.count()
+
+
+def test_sticky_home_follows_the_draws(spark, sf0001):
+    from halflife.operators.synth import sorted_categories
+
+    cats = sorted_categories(load_catalog(read_table(spark, sf0001, "products")))
+    k = len(cats)
+    homes = synth.sticky_home_category(spark, sf0001).alias("h")
+    draws = synth.hash_bucket_job(spark, sf0001).alias("d")
+    for r in homes.join(draws, "value").collect():
+        assert r.user_id == f"user-{r.bucket_u}" and r.home == cats[r.bucket_u % k]
+        assert r.category == (r.home if r.bucket_b < 80 else cats[r.bucket_c % k])
+
+
+def test_processing_clock_store_invariants(spark, sf0001):
+    store = streams.clickstream_to_store_stream(spark, sf0001).collect()
+    users = {r.user_id for r in batch.decoded(spark, sf0001).where(F.col("user_id").isNotNull()).select("user_id").distinct().collect()}
+    for r in store:
+        assert r.key.startswith("recs:{") and r.key.endswith("}") and r.key[6:-1] in users
+        assert r.meta_key == r.key + ":meta"
+        assert 0 < len(r.scores) <= 10 and set(r.scores) == set(r.meta)
+        assert all(v >= 0.05 for v in r.scores.values())

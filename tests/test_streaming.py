@@ -7,6 +7,7 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from halflife.operators import serving as S
@@ -65,9 +66,11 @@ def test_sweeps_evict_and_keep(spark):
     assert {r.user_id for r in P.tombstones(log).collect()} == {"u1"}
 
 
-def test_event_clock_changelog_matches_its_definition(spark, sf0001):
-    got = P.stream_affinity_updates(spark, sf0001)
-    expected = rows_of_duck(duck(sf0001), reference_queries()["stream_affinity_updates"])
+@pytest.mark.parametrize("which", ["sf0001", "odd"])
+def test_event_clock_changelog_matches_its_definition(spark, which, request):
+    tables = request.getfixturevalue(which)
+    got = P.stream_affinity_updates(spark, tables)
+    expected = rows_of_duck(duck(tables), reference_queries()["stream_affinity_updates"])
     assert_same_rows(rows_of_spark(got, ["user_id", "updated_ms", "recs"]), expected, ["user_id"], 1.0001e-4)
 
 
