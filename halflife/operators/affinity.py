@@ -104,7 +104,10 @@ def affinity_update(
     if state is not None:
         old = decay_state(state, as_of_ms, cfg.half_life_s).select("user_id", "product_id", "score")
         parts = old.unionByName(parts)
-    summed = parts.groupBy("user_id", "product_id").agg(F.sum("score").alias("score"))
+    # Both inputs hold at most one row per (user, product), so a user has at most
+    # its tracked products plus the products it touched: one exchange by user
+    # serves the sum and the cap window alike.
+    summed = parts.repartition("user_id").groupBy("user_id", "product_id").agg(F.sum("score").alias("score"))
     return anchored(cap_tracked(prune_faded(summed, cfg.floor), cfg.max_tracked), as_of_ms)
 
 
@@ -131,17 +134,24 @@ def replay_in_steps(
     ends_ms: list[int],
     cfg: ScoringConfig,
     materialize: Callable[[DataFrame], DataFrame] | None = None,
+    every: int = 10,
 ) -> DataFrame:
     """Rebuild a snapshot from empty by applying ``affinity_update`` once per step
-    (E(d-1), E(d)]. ``materialize`` cuts the lineage after each step (for example
-    ``DataFrame.checkpoint``) so the plan does not grow with the number of steps."""
+    (E(d-1), E(d)].
+
+    All steps' contributions come from one pass over the events. The steps form
+    a linear plan (each state is read once, by the next step), so nothing is
+    recomputed; ``materialize`` (for example writing a table) cuts the lineage
+    of the contributions and of every ``every``-th state, so long replays keep
+    a short plan.
+    """
     contrib = daily_contributions(weighted.where(F.col("arrival_ms") > F.lit(start_ms)), ends_ms, cfg.half_life_s)
     if materialize is not None:
         contrib = materialize(contrib)
     state = None
-    for end in ends_ms:
+    for i, end in enumerate(ends_ms, start=1):
         step = contrib.where(F.col("step_end") == F.lit(end)).drop("step_end")
         state = affinity_update(state, step, end, cfg)
-        if materialize is not None:
+        if materialize is not None and i % every == 0 and i < len(ends_ms):
             state = materialize(state)
     return state

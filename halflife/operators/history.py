@@ -23,7 +23,7 @@ from halflife.functions.columns import round_score
 
 _OUT_SCHEMA = (
     "topic STRING, partition INT, offset BIGINT, user_id STRING, updated_ms DOUBLE, "
-    "recs ARRAY<STRUCT<product_id: STRING, score: DOUBLE>>"
+    "ids ARRAY<STRING>, scores ARRAY<DOUBLE>"
 )
 
 
@@ -38,7 +38,8 @@ def _fold(cfg: ScoringConfig):
         scores: dict[str, float] = {}
         anchor = 0
         for pdf in batches:
-            out_recs = []
+            out_ids = []
+            out_scores = []
             users = pdf["user_id"].tolist()
             times = pdf["arrival_ms"].tolist()
             products = pdf["product_id"].tolist()
@@ -56,7 +57,8 @@ def _fold(cfg: ScoringConfig):
                     best = heapq.nsmallest(cap, scores.items(), key=lambda kv: (-kv[1], kv[0]))
                     scores = dict(best)
                 top = heapq.nsmallest(top_n, scores.items(), key=lambda kv: (-kv[1], kv[0]))
-                out_recs.append([{"product_id": k, "score": v} for k, v in top])
+                out_ids.append([k for k, _ in top])
+                out_scores.append([v for _, v in top])
             yield pd.DataFrame(
                 {
                     "topic": pdf["topic"],
@@ -64,7 +66,8 @@ def _fold(cfg: ScoringConfig):
                     "offset": pdf["offset"],
                     "user_id": pdf["user_id"],
                     "updated_ms": pdf["arrival_ms"].astype("float64"),
-                    "recs": out_recs,
+                    "ids": out_ids,
+                    "scores": out_scores,
                 }
             )
 
@@ -91,6 +94,7 @@ def recs_history(events: DataFrame, cfg: ScoringConfig, partitions: int | None =
         "user_id",
         "updated_ms",
         F.transform(
-            "recs", lambda r: F.struct(r["product_id"].alias("product_id"), round_score(r["score"]).alias("score"))
+            F.arrays_zip("ids", "scores"),
+            lambda r: F.struct(r["ids"].alias("product_id"), round_score(r["scores"]).alias("score")),
         ).alias("recs"),
     )

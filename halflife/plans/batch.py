@@ -15,7 +15,7 @@ from halflife.operators import affinity as A
 from halflife.operators import events as E
 from halflife.operators import ranking as R
 from halflife.operators.shared import part_as_catalog, shared_events_as_clicks
-from halflife.session import checkpoint_root, new_work_dir
+from halflife.session import materialize, new_work_dir
 from halflife.sources.bus import read_bus_records
 from halflife.sources.catalog import catalog_conflicts, load_catalog
 from halflife.sources.tables import read_table, spread, table_path
@@ -180,15 +180,15 @@ def bootstrap_affinity_state(spark: SparkSession, tables_dir: str, output: str |
 
 def affinity_replay_in_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The snapshot rebuilt day by day over the week, from an empty start. Each
-    day's result is checkpointed to the shared checkpoint folder."""
-    checkpoint_root(spark)
+    day's result is written as a table in the shared checkpoint folder, so the
+    plan stays one step long."""
     ends = [WEEK_START_MS + DAY_MS * d for d in range(1, 8)]
     return A.replay_in_steps(
-        weighted(spark, tables_dir),
+        weighted(spark, tables_dir, until_ms=ends[-1]),
         WEEK_START_MS,
         ends,
         DAILY,
-        materialize=lambda df: df.checkpoint(eager=True),
+        materialize=lambda df: materialize(df, "replay-step"),
     )
 
 

@@ -77,3 +77,14 @@ def ship_package(spark: SparkSession | None = None) -> None:
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(sys.modules["halflife"])
+
+
+def materialize(df, purpose: str = "stage"):
+    """Write ``df`` once as a Parquet table under the shared checkpoint folder and
+    read it back, cutting the lineage. Unlike a reliable ``checkpoint`` of an
+    unpersisted DataFrame, the input is computed only once, and the table
+    survives the loss of any executor."""
+    spark = df.sparkSession
+    path = new_work_dir(spark, purpose)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

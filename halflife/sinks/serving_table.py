@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halflife.operators.serving import CHANGELOG_COLUMNS, latest_per_user
-from halflife.session import checkpoint_root
+from halflife.session import materialize
 
 DEFAULT_BUCKETS = 64
 
@@ -36,7 +36,6 @@ def _read(spark: SparkSession, path: str) -> DataFrame | None:
 
 def merge_changes(spark: SparkSession, changes: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS) -> None:
     """Upsert the changelog rows ``changes`` into the table at ``path``."""
-    checkpoint_root(spark)
     latest = _with_bucket(latest_per_user(changes.select(*CHANGELOG_COLUMNS)), buckets)
     current = _read(spark, path)
     if current is None:
@@ -46,7 +45,7 @@ def merge_changes(spark: SparkSession, changes: DataFrame, path: str, buckets: i
         existing = current.join(touched, "bucket", "left_semi").select(*CHANGELOG_COLUMNS)
         merged = _with_bucket(latest_per_user(existing.unionByName(latest.select(*CHANGELOG_COLUMNS))), buckets)
         # The result must not read the folder it is about to overwrite.
-        merged = merged.checkpoint(eager=True)
+        merged = materialize(merged, "serving-merge")
     (
         merged.select(*CHANGELOG_COLUMNS, "bucket")
         .repartition("bucket")
