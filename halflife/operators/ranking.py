@@ -20,9 +20,6 @@ REC_STRUCT = T.StructType(
     ]
 )
 RECS_TYPE = T.ArrayType(REC_STRUCT)
-BARE_REC_STRUCT = T.StructType(
-    [T.StructField("product_id", T.StringType()), T.StructField("score", T.DoubleType())]
-)
 
 
 def enrich_catalog(ranked: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from halflife.operators import serving as S
 from halflife.plans import streams as P
 from halflife.plans.reference_sql import reference_queries
-from halflife.sinks.event_table import land_records, next_load_id, read_events
+from halflife.sinks.event_table import land_records, next_load_id, read_events, read_quarantine
 from halflife.sources.bus import BUS_RECORD_SCHEMA, RECORD_COLUMNS
 from halflife.sources.tables import read_table, stream_table
 from halflife.streaming import jobs as J
@@ -107,6 +107,11 @@ def test_batch_landing_is_idempotent_and_matches_the_stream(spark, sf0001):
     first = read_events(spark, f"{w}/events").count()
     land_records(spark, raw.limit(500), f"{w}/events", f"{w}/quarantine", next_load_id(spark, f"{w}/events"))
     assert read_events(spark, f"{w}/events").count() == first
+    from halflife.operators.events import quarantine_records
+
+    quarantined = rows_of_spark(read_quarantine(spark, f"{w}/quarantine"), ["topic", "partition", "offset", "reason"])
+    expected = rows_of_spark(quarantine_records(raw).dropDuplicates(["topic", "partition", "offset"]), ["topic", "partition", "offset", "reason"])
+    assert_same_rows(quarantined, expected, ["topic", "partition", "offset"])
     streamed = P.land_bus_stream_to_table(spark, sf0001)
     key = ["topic", "partition", "offset"]
     assert_same_rows(rows_of_spark(streamed), rows_of_spark(read_events(spark, f"{w}/events")), key)
@@ -135,3 +140,20 @@ def test_synth_stream_equals_batch(spark, sf0001):
         rows_of_spark(synth.synth_events_from_ticks(spark, sf0001)),
         ["value"],
     )
+
+
+def test_rate_counter_drives_synthetic_traffic(spark, sf0001):
+    from halflife.sources.catalog import category_index, load_catalog
+    from halflife.sources.tables import rate_counter
+
+    cat = load_catalog(read_table(spark, sf0001, "products"))
+    events = J.synth_stream(rate_counter(spark, 200, 2), cat, category_index(cat))
+    w = work()
+    q = events.writeStream.format("parquet").option("path", f"{w}/out").option("checkpointLocation", f"{w}/ck").start()
+    try:
+        q.awaitTermination(8)
+    finally:
+        J.stop_between_batches(q)
+    got = spark.read.parquet(f"{w}/out")
+    assert got.count() > 0
+    assert got.where(F.col("product_id").isNull() | ~F.col("user_id").startswith("user-")).count() == 0
