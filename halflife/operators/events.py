@@ -66,8 +66,7 @@ def decode_events(records: DataFrame, value: str = "value", timestamp: str = "ti
     """One row per input row: the record identity, its arrival time and the five
     event fields. Undecodable values give nulls in every event field, and the row
     stays. ``event_ts`` is the ISO-8601 instant truncated to milliseconds, else null."""
-    p = _parse(records.withColumnRenamed(timestamp, "arrival_ts") if timestamp != "arrival_ts" else records,
-               ["topic", "partition", "offset", "arrival_ts"], value)
+    p = _parse(records.withColumnRenamed(timestamp, "arrival_ts"), ["topic", "partition", "offset", "arrival_ts"], value)
     ok = F.col("_object")
     fields = [F.when(ok, F.col(f)).alias(f) for f in EVENT_FIELDS[:-1]]
     return p.select(
