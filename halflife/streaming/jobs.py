@@ -312,6 +312,19 @@ def affinity_sums_stream(records: DataFrame, as_of_ms: int, half_life_s: float,
 
 # --- changelog to store and serving table ---------------------------------------------------
 
+def unique_changelog_stream(updates: DataFrame, horizon: str) -> DataFrame:
+    """Drop exact repeats of changelog rows across micro-batches and restarts.
+    Repeats carry the same ``updated_ms``, so the de-duplication state is kept
+    only for ``horizon`` behind the latest write time; rows older than that are
+    treated as late."""
+    timed = updates.withColumn("_written", F.timestamp_millis(F.col("updated_ms").cast("long")))
+    return (
+        timed.withWatermark("_written", horizon)
+        .dropDuplicatesWithinWatermark(S.CHANGELOG_COLUMNS)
+        .drop("_written")
+    )
+
+
 def changelog_to_store(
     updates: DataFrame,
     journal_folder: str,
@@ -319,16 +332,18 @@ def changelog_to_store(
     name: str = "changelog_to_store",
     trigger: Trigger = Trigger(),
     writer_factory: Callable[[int], StoreWriter] | None = None,
+    horizon: str = "1 hour",
 ) -> StreamingQuery:
     """Stream changelog rows into the store with the batched writer; the
-    remainder of every partition is flushed at the end of each micro-batch."""
+    remainder of every partition is flushed at the end of each micro-batch.
+    Exact repeats are written once (see ``unique_changelog_stream``)."""
 
     def fn(batch: DataFrame, batch_id: int) -> None:
         rows = S.serving_rows(S.unique_changelog(batch))
         writer = writer_factory(batch_id) if writer_factory else StoreWriter(journal_factory(journal_folder, batch_id))
         writer.write(rows)
 
-    return run(updates.writeStream.foreachBatch(fn), name, checkpoint, trigger)
+    return run(unique_changelog_stream(updates, horizon).writeStream.foreachBatch(fn), name, checkpoint, trigger)
 
 
 def merge_serving_stream(

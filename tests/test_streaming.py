@@ -157,3 +157,22 @@ def test_rate_counter_drives_synthetic_traffic(spark, sf0001):
     got = spark.read.parquet(f"{w}/out")
     assert got.count() > 0
     assert got.where(F.col("product_id").isNull() | ~F.col("user_id").startswith("user-")).count() == 0
+
+
+def test_changelog_repeats_across_batches_are_written_once(spark):
+    import time
+
+    schema = "user_id string, recs array<struct<product_id:string,title:string,price:double,score:double>>, updated_ms double, batch_id long"
+    w = work()
+    src = f"{w}/updates"
+    first = [("u", [("A", "a", 1.0, 2.0)], 1.0e12, 1), ("v", [], 1.0e12 + 5, 1)]
+    second = [("u", [("A", "a", 1.0, 2.0)], 1.0e12, 1), ("u", [("B", None, None, 1.0)], 1.0e12 + 9, 2)]
+    spark.createDataFrame(first, schema).coalesce(1).write.mode("append").parquet(src)
+    time.sleep(1.1)
+    spark.createDataFrame(second, schema).coalesce(1).write.mode("append").parquet(src)
+    updates = stream_table(spark, src, spark.createDataFrame([], schema).schema, max_files_per_trigger=1)
+    J.changelog_to_store(updates, f"{w}/journal", f"{w}/checkpoint", name="repeats_once")
+    got = J.read_journal(spark, f"{w}/journal")
+    assert got.select("batch_id").distinct().count() == 2
+    dels = {(r.user_id, r.batch_id, r.updated_ms) for r in got.where("command = 'DEL'").collect()}
+    assert got.where("command = 'DEL'").count() == 3 == len(dels)
