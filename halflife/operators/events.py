@@ -98,6 +98,29 @@ def quarantine_records(records: DataFrame) -> DataFrame:
     )
 
 
+def route_records(records: DataFrame) -> DataFrame:
+    """Decode and validate in one parse: the decoded columns, plus ``reason``
+    ('unparseable' or 'no_user', null for accepted records) and ``raw_value``
+    (the value as text, kept only for rejected records)."""
+    p = _parse(
+        records.withColumnRenamed("timestamp", "arrival_ts"),
+        ["topic", "partition", "offset", "arrival_ts", "value"],
+    )
+    ok = F.col("_object")
+    reason = F.when(~ok, F.lit(UNPARSEABLE)).when(F.col("user_id").isNull(), F.lit(NO_USER))
+    fields = [F.when(ok, F.col(f)).alias(f) for f in EVENT_FIELDS[:-1]]
+    return p.select(
+        "topic",
+        "partition",
+        "offset",
+        "arrival_ts",
+        *fields,
+        F.when(ok, parse_iso_instant(F.col("event_ts"))).alias("event_ts"),
+        reason.alias("reason"),
+        F.when(reason.isNotNull(), F.col("value").cast("string")).alias("raw_value"),
+    )
+
+
 def accepted_events(records: DataFrame) -> DataFrame:
     """Decoded events of the records that are not quarantined."""
     return decode_events(records).where(F.col("user_id").isNotNull())

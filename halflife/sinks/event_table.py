@@ -18,7 +18,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halflife.operators.events import DECODED_COLUMNS, decode_events, quarantine_records
+from halflife.operators.events import DECODED_COLUMNS, route_records
 from halflife.sources.bus import IDENTITY
 
 QUARANTINE_COLUMNS = ["topic", "partition", "offset", "timestamp", "reason", "raw_value"]
@@ -52,11 +52,27 @@ def land_records(
     events_path: str,
     quarantine_path: str,
     load_id: int,
+    persist: bool = False,
 ) -> None:
-    """Decode and route one load of bus records into the two tables."""
-    accepted = decode_events(records).where(F.col("user_id").isNotNull())
-    _merge_new(spark, accepted, events_path, "arrival_ts", load_id)
-    _merge_new(spark, quarantine_records(records), quarantine_path, "timestamp", load_id)
+    """Decode and route one load of bus records into the two tables.
+
+    With ``persist`` (for bounded loads such as micro-batches) the routed rows
+    are cached so the JSON is parsed once for both tables; a whole-table load
+    parses twice rather than caching the table.
+    """
+    routed = route_records(records)
+    if persist:
+        routed = routed.persist()
+    try:
+        accepted = routed.where(F.col("reason").isNull()).select(*DECODED_COLUMNS)
+        rejected = routed.where(F.col("reason").isNotNull()).select(
+            *IDENTITY, F.col("arrival_ts").alias("timestamp"), "reason", "raw_value"
+        )
+        _merge_new(spark, accepted, events_path, "arrival_ts", load_id)
+        _merge_new(spark, rejected, quarantine_path, "timestamp", load_id)
+    finally:
+        if persist:
+            routed.unpersist()
 
 
 def next_load_id(spark: SparkSession, events_path: str) -> int:

@@ -286,11 +286,7 @@ def land_stream(
     quarantine tables on record identity, with the batch id as the load id."""
 
     def fn(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            land_records(spark, batch, events_path, quarantine_path, int(batch_id))
-        finally:
-            batch.unpersist()
+        land_records(spark, batch, events_path, quarantine_path, int(batch_id), persist=True)
 
     return run(records.writeStream.foreachBatch(fn), name, checkpoint, trigger)
 

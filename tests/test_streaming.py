@@ -109,6 +109,11 @@ def test_batch_landing_is_idempotent_and_matches_the_stream(spark, sf0001):
     assert read_events(spark, f"{w}/events").count() == first
     from halflife.operators.events import quarantine_records
 
+    from halflife.operators.events import decode_events
+
+    accepted = decode_events(raw).where(F.col("user_id").isNotNull()).distinct()
+    key = ["topic", "partition", "offset"]
+    assert_same_rows(rows_of_spark(read_events(spark, f"{w}/events")), rows_of_spark(accepted), key)
     quarantined = rows_of_spark(read_quarantine(spark, f"{w}/quarantine"), ["topic", "partition", "offset", "reason"])
     expected = rows_of_spark(quarantine_records(raw).dropDuplicates(["topic", "partition", "offset"]), ["topic", "partition", "offset", "reason"])
     assert_same_rows(quarantined, expected, ["topic", "partition", "offset"])
