@@ -89,6 +89,7 @@ def test_column_helpers(spark):
 
 
 def test_kafka_options():
+    # A made-up connection string; the key is not a real secret.
     cs = "Endpoint=sb://bus.example/;SharedAccessKeyName=n;SharedAccessKey=x"
     assert bootstrap_from_connection_string(cs) == "bus.example:9093"
     o = kafka_options("shop-clicks", connection_string=cs)
