@@ -11,7 +11,8 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 # Settings every job here relies on: UTC rendering of instants, AQE for runtime
 # re-planning (partition coalescing, skew splits, broadcast conversion) and the
 # RocksDB state store, which keeps streaming state on local disk instead of the
-# JVM heap and is required by the stateful processor API.
+# JVM heap, is required by the stateful processor API, and with changelog
+# checkpointing commits each micro-batch faster.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -19,6 +20,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.streaming.stateStore.providerClass": ROCKSDB_PROVIDER,
+    # Commit each micro-batch's state as a changelog instead of a snapshot.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
