@@ -112,6 +112,25 @@ WITH {DECODED_BUS}
 SELECT topic, "partition", "offset", user_id, product_id, event_type, arrival_ms, weight FROM weighted
 """
 
+ISO_INSTANT = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)"
+
+DECODED_EVENTS = f"""
+WITH {DECODED_BUS}
+SELECT topic, "partition", "offset", timezone('UTC', arrival) AS arrival_ts,
+       user_id, event_type, category, product_id,
+       CASE WHEN regexp_full_match(ts_text, '{ISO_INSTANT}')
+            THEN make_timestamp(epoch_ms(TRY_CAST(ts_text AS TIMESTAMPTZ)) * 1000) END AS event_ts
+FROM decoded
+"""
+
+ACCEPTED_EVENTS = f"""
+SELECT * FROM ({DECODED_EVENTS}) WHERE user_id IS NOT NULL
+"""
+
+SCORABLE_EVENTS = f"""
+SELECT * FROM ({DECODED_EVENTS}) WHERE product_id IS NOT NULL
+"""
+
 SCORABLE_EVENT_KEYS = f"""
 WITH {DECODED_BUS}
 SELECT topic, "partition", "offset", user_id, event_type, category, product_id
@@ -336,6 +355,10 @@ def reference_queries() -> dict[str, str]:
     """Query name to reference SQL."""
     return {
         "entry_top_recs_shared": ENTRY_TOP_RECS_SHARED,
+        "decode_bus_events": DECODED_EVENTS,
+        "scorable_events": SCORABLE_EVENTS,
+        "land_bus_batch_merge": ACCEPTED_EVENTS,
+        "land_bus_stream_to_table": ACCEPTED_EVENTS,
         "weighted_events": WEIGHTED_EVENTS,
         "affinity_scores": AFFINITY_SCORES,
         "stream_affinity_scores": AFFINITY_SCORES,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from halflife.plans import batch, serving
+from halflife.plans import batch, serving, streams
 from halflife.plans.reference_sql import KEY_CHECKS, reference_queries
 from tests.conftest import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
@@ -15,6 +15,9 @@ ROUNDED = 1.0001e-4
 BATCH_JOBS = {
     "entry_top_recs_shared": (batch.entry_top_recs_shared, ["user_id", "rank"], ROUNDED),
     "weighted_events": (batch.weighted_events, ["topic", "partition", "offset"], 0.0),
+    "decode_bus_events": (batch.decode_bus_events, ["topic", "partition", "offset"], 0.0),
+    "scorable_events": (batch.scorable_events, ["topic", "partition", "offset"], 0.0),
+    "land_bus_batch_merge": (streams.land_bus_batch_merge, ["topic", "partition", "offset"], 0.0),
     "affinity_scores": (batch.affinity_scores, ["user_id", "product_id"], 0.0),
     "bus_quality_summary": (batch.bus_quality_summary, ["outcome"], 0.0),
     "load_catalog": (batch.load_catalog_job, ["product_id"], 0.0),
