@@ -161,6 +161,21 @@ SELECT outcome, count(*) AS records, CAST(sum(copies) AS BIGINT) AS deliveries
 FROM per_record GROUP BY outcome
 """
 
+QUARANTINED_RECORDS = f"""
+WITH {DECODED_BUS}
+SELECT d.topic, d."partition", d."offset", timezone('UTC', d.arrival) AS "timestamp",
+       CASE WHEN NOT d.ok THEN 'unparseable' ELSE 'no_user' END AS reason,
+       r.v AS raw_value
+FROM decoded d JOIN rec r USING (topic, "partition", "offset")
+WHERE NOT d.ok OR d.user_id IS NULL
+"""
+
+BUS_RECORDS_ONCE = """
+SELECT key, value, topic, "partition", "offset", timezone('UTC', "timestamp") AS "timestamp"
+FROM bus_records
+QUALIFY row_number() OVER (PARTITION BY topic, "partition", "offset") = 1
+"""
+
 QUARANTINE_KEYS = f"""
 WITH {DECODED_BUS}
 SELECT topic, "partition", "offset",
@@ -351,10 +366,25 @@ FROM clock c
 """
 
 
+STORE_ROWS = f"""
+WITH {LATEST_WRITE}
+SELECT user_id, batch_id, updated_ms,
+       'recs:{{' || user_id || '}}' AS key,
+       'recs:{{' || user_id || '}}:meta' AS meta_key,
+       map_from_entries(list_transform(recs, lambda r: struct_pack(k := r.product_id, v := r.score))) AS scores,
+       map_from_entries(list_transform(recs, lambda r: struct_pack(
+           k := r.product_id,
+           v := coalesce(r.title, '') || '|' || coalesce(CAST(r.price AS VARCHAR), '')))) AS meta
+FROM u
+"""
+
 def reference_queries() -> dict[str, str]:
     """Query name to reference SQL."""
     return {
         "entry_top_recs_shared": ENTRY_TOP_RECS_SHARED,
+        "read_bus_records": BUS_RECORDS_ONCE,
+        "quarantine_bad_records": QUARANTINED_RECORDS,
+        "serving_rows": STORE_ROWS,
         "decode_bus_events": DECODED_EVENTS,
         "scorable_events": SCORABLE_EVENTS,
         "land_bus_batch_merge": ACCEPTED_EVENTS,
