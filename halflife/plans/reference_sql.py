@@ -378,6 +378,33 @@ SELECT user_id, batch_id, updated_ms,
 FROM u
 """
 
+STORE_COMMANDS = f"""
+WITH store_rows AS ({STORE_ROWS}),
+typed AS (
+  SELECT *, CAST(NULL AS MAP(VARCHAR, DOUBLE)) AS no_scores, CAST(NULL AS MAP(VARCHAR, VARCHAR)) AS no_meta,
+         CAST(NULL AS INTEGER) AS no_ttl
+  FROM store_rows
+),
+listed AS (
+  SELECT user_id, batch_id, updated_ms,
+         CASE WHEN cardinality(scores) = 0 THEN [
+           struct_pack(seq := 1, command := 'DEL', target_keys := [key, meta_key], scores := no_scores, meta := no_meta, ttl_s := no_ttl)
+         ] ELSE [
+           struct_pack(seq := 1, command := 'DEL', target_keys := [key, meta_key], scores := no_scores, meta := no_meta, ttl_s := no_ttl),
+           struct_pack(seq := 2, command := 'ZADD', target_keys := [key], scores := scores, meta := no_meta, ttl_s := no_ttl),
+           struct_pack(seq := 3, command := 'HSET', target_keys := [meta_key], scores := no_scores, meta := meta, ttl_s := no_ttl),
+           struct_pack(seq := 4, command := 'EXPIRE', target_keys := [key], scores := no_scores, meta := no_meta, ttl_s := CAST(30 AS INTEGER)),
+           struct_pack(seq := 5, command := 'EXPIRE', target_keys := [meta_key], scores := no_scores, meta := no_meta, ttl_s := CAST(30 AS INTEGER))
+         ] END AS cmds
+  FROM typed
+),
+flat AS (SELECT user_id, batch_id, updated_ms, unnest(cmds) AS c FROM listed)
+SELECT user_id, batch_id, updated_ms, CAST(c.seq AS INTEGER) AS seq, c.command AS command,
+       c.target_keys AS target_keys, c.scores AS scores, c.meta AS meta, c.ttl_s AS ttl_s
+FROM flat
+"""
+
+
 def reference_queries() -> dict[str, str]:
     """Query name to reference SQL."""
     return {
@@ -385,6 +412,8 @@ def reference_queries() -> dict[str, str]:
         "read_bus_records": BUS_RECORDS_ONCE,
         "quarantine_bad_records": QUARANTINED_RECORDS,
         "serving_rows": STORE_ROWS,
+        "kv_sink_batched_commands": STORE_COMMANDS,
+        "stream_changelog_to_store": STORE_COMMANDS,
         "decode_bus_events": DECODED_EVENTS,
         "scorable_events": SCORABLE_EVENTS,
         "land_bus_batch_merge": ACCEPTED_EVENTS,

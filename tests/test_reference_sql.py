@@ -18,6 +18,7 @@ BATCH_JOBS = {
     "read_bus_records": (batch.read_bus, ["topic", "partition", "offset"], 0.0),
     "quarantine_bad_records": (batch.quarantine_bad_records, ["topic", "partition", "offset"], 0.0),
     "serving_rows": (serving.serving_rows, ["user_id", "batch_id", "updated_ms", "key"], 0.0),
+    "kv_sink_batched_commands": (serving.kv_sink_batched_commands, ["user_id", "batch_id", "updated_ms", "seq"], 0.0),
     "decode_bus_events": (batch.decode_bus_events, ["topic", "partition", "offset"], 0.0),
     "scorable_events": (batch.scorable_events, ["topic", "partition", "offset"], 0.0),
     "land_bus_batch_merge": (streams.land_bus_batch_merge, ["topic", "partition", "offset"], 0.0),
