@@ -405,6 +405,37 @@ FROM flat
 """
 
 
+ENCODED_EVENTS = f"""
+WITH events AS ({DECODED_EVENTS})
+SELECT topic, "partition", "offset", user_id AS key,
+       '{{' || concat_ws(',',
+           '"user_id":' || to_json(user_id),
+           CASE WHEN event_type IS NOT NULL THEN '"event_type":' || to_json(event_type) END,
+           CASE WHEN category IS NOT NULL THEN '"category":' || to_json(category) END,
+           CASE WHEN product_id IS NOT NULL THEN '"product_id":' || to_json(product_id) END,
+           CASE WHEN event_ts IS NOT NULL THEN '"event_ts":"' || strftime(event_ts, '%Y-%m-%dT%H:%M:%S.%gZ') || '"' END
+       ) || '}}' AS value
+FROM events WHERE user_id IS NOT NULL
+"""
+
+ENRICHED_FINAL_LISTS = f"""
+WITH {CATALOG}, final AS ({FINAL_EVENT_CLOCK_LISTS}),
+items AS (
+  SELECT f.user_id, f.updated_ms, i.pos, i.r.product_id AS product_id, i.r.score AS score
+  FROM final f, LATERAL (SELECT unnest(f.recs) AS r, generate_subscripts(f.recs, 1) AS pos) i
+)
+SELECT f.user_id, f.updated_ms,
+       coalesce((SELECT list({{'product_id': it.product_id, 'title': c.title, 'price': c.price, 'score': it.score}} ORDER BY it.pos)
+                 FROM items it LEFT JOIN catalog c USING (product_id) WHERE it.user_id = f.user_id), []) AS recs
+FROM final f
+"""
+
+
+PUBLISHED_RECORDS = f"""
+SELECT key, value FROM ({ENCODED_EVENTS})
+"""
+
+
 def reference_queries() -> dict[str, str]:
     """Query name to reference SQL."""
     return {
@@ -412,6 +443,9 @@ def reference_queries() -> dict[str, str]:
         "read_bus_records": BUS_RECORDS_ONCE,
         "quarantine_bad_records": QUARANTINED_RECORDS,
         "serving_rows": STORE_ROWS,
+        "encode_events": ENCODED_EVENTS,
+        "publish_events_to_bus": PUBLISHED_RECORDS,
+        "stream_enriched_changelog": ENRICHED_FINAL_LISTS,
         "kv_sink_batched_commands": STORE_COMMANDS,
         "stream_changelog_to_store": STORE_COMMANDS,
         "decode_bus_events": DECODED_EVENTS,

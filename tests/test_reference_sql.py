@@ -20,6 +20,7 @@ BATCH_JOBS = {
     "serving_rows": (serving.serving_rows, ["user_id", "batch_id", "updated_ms", "key"], 0.0),
     "kv_sink_batched_commands": (serving.kv_sink_batched_commands, ["user_id", "batch_id", "updated_ms", "seq"], 0.0),
     "decode_bus_events": (batch.decode_bus_events, ["topic", "partition", "offset"], 0.0),
+    "encode_events": (batch.encode_events, ["topic", "partition", "offset"], 0.0),
     "scorable_events": (batch.scorable_events, ["topic", "partition", "offset"], 0.0),
     "land_bus_batch_merge": (streams.land_bus_batch_merge, ["topic", "partition", "offset"], 0.0),
     "affinity_scores": (batch.affinity_scores, ["user_id", "product_id"], 0.0),
