@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from halflife.llm.near_dedup import near_duplicates
 from halflife.llm.packing import pack_documents
+from halflife.llm.pii import pseudonymise
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -25,3 +26,8 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     pieces = pack_documents(_table(spark, tables_dir, "documents"), tokenizer)
     return pieces.select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def pseudonymised_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its personal data replaced by keyed pseudonyms."""
+    return pseudonymise(_table(spark, tables_dir, "documents"), os.environ.get("PSEUDONYM_KEY", "documents"))
