@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from halflife.llm.near_dedup import near_duplicates
 from halflife.llm.packing import pack_documents
 from halflife.llm.pii import pseudonymise
+from halflife.llm.substring_dedup import remove_repeated_passages
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -31,3 +32,8 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pseudonymised_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its personal data replaced by keyed pseudonyms."""
     return pseudonymise(_table(spark, tables_dir, "documents"), os.environ.get("PSEUDONYM_KEY", "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the passages that an earlier document has."""
+    return remove_repeated_passages(_table(spark, tables_dir, "documents"))
