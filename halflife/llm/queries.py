@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from halflife.llm.near_dedup import near_duplicates
 from halflife.llm.packing import pack_documents
 from halflife.llm.pii import pseudonymise
+from halflife.llm.quality import fit_grade_model, with_grades
 from halflife.llm.substring_dedup import remove_repeated_passages
 
 
@@ -17,6 +18,30 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def word_tokenizer() -> str:
+    """The tokenizer file that documents are packed with."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def pseudonym_key() -> str:
+    """The secret key of pseudonyms, from PSEUDONYM_KEY; set it for data you publish."""
+    return os.environ.get("PSEUDONYM_KEY", "documents")
+
+
+def document_ratings(labels: DataFrame) -> DataFrame:
+    """Labels as one rising grade: 0 for poor text, 1 for toxic text, 2 for good text."""
+    grade = F.when(F.col("quality") == 0, 0).when((F.col("quality") == 1) & (F.col("toxic") == 1), 1).when((F.col("quality") == 1) & (F.col("toxic") == 0), 2)
+    return labels.select("doc_id", grade.alias("grade"))
+
+
+def graded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's expected grade, the chance that it is good, and whether to keep it."""
+    docs = _table(spark, tables_dir, "documents")
+    model = fit_grade_model(docs, document_ratings(_table(spark, tables_dir, "labels")))
+    graded = with_grades(docs.select("doc_id", "text"), model)
+    return graded.select("doc_id", "expected_grade", "best_grade_chance", F.coalesce(F.col("best_grade_chance") >= 0.5, F.lit(True)).alias("kept"))
+
+
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's group of near duplicates on pairs of words, and which one to keep."""
     return near_duplicates(_table(spark, tables_dir, "documents"), shingle_words=2)
@@ -24,14 +49,13 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every piece of every document in its training sequence, with a checksum of its tokens."""
-    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    pieces = pack_documents(_table(spark, tables_dir, "documents"), tokenizer)
+    pieces = pack_documents(_table(spark, tables_dir, "documents"), word_tokenizer())
     return pieces.select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
 def pseudonymised_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its personal data replaced by keyed pseudonyms."""
-    return pseudonymise(_table(spark, tables_dir, "documents"), os.environ.get("PSEUDONYM_KEY", "documents"))
+    return pseudonymise(_table(spark, tables_dir, "documents"), pseudonym_key())
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -50,7 +50,7 @@ class WordHasher:
         ``starts`` holds where each text begins in ``data``, and its end at last.
         """
         if not len(data):
-            none = np.zeros(0, dtype=np.int64)
+            none, self._total = np.zeros(0, dtype=np.int64), np.zeros(1, dtype=np.uint64)
             return np.zeros(0, dtype=np.uint64), none, none, np.zeros(len(starts), dtype=np.int64)
         if len(data) >= len(self._up):
             self._grow(len(data) + 1)
@@ -64,11 +64,14 @@ class WordHasher:
         after[-1], after[:-1] = True, ~inside[1:]
         begin = np.flatnonzero(inside & (before | edge[:-1]))
         end = np.flatnonzero(inside & (after | edge[1:])) + 1
-        total = np.zeros(len(data) + 1, dtype=np.uint64)
+        total = self._total = np.zeros(len(data) + 1, dtype=np.uint64)
         letters = np.frombuffer(raw.translate(_LOWER), dtype=np.uint8) if lower else data
         np.cumsum(letters * self._up[: len(data)], out=total[1:])
-        hashes = mix((total[end] - total[begin]) * self._down[begin])
-        return hashes, begin, end, np.searchsorted(begin, starts)
+        return self.ranges(begin, end), begin, end, np.searchsorted(begin, starts)
+
+    def ranges(self, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Hashes of byte ranges of the slice whose words were hashed last."""
+        return mix((self._total[end] - self._total[begin]) * self._down[begin])
 
 
 def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
