@@ -13,6 +13,7 @@ from halflife.llm.packing import pack_documents
 from halflife.llm.pii import pseudonymise
 from halflife.llm.quality import fit_grade_model, with_grades
 from halflife.llm.substring_dedup import remove_repeated_passages
+from halflife.llm.vector_dedup import near_duplicate_vectors
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -68,3 +69,8 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten nearest vectors of every hundredth one."""
     found = nearest_neighbours(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)
     return found.select("query_id", "rank", "vec_id", "score")
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector's number of near duplicates, their group, and which one to keep."""
+    return near_duplicate_vectors(_table(spark, tables_dir, "embeddings"))
