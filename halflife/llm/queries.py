@@ -12,6 +12,7 @@ from halflife.llm.nearest import nearest_neighbours
 from halflife.llm.packing import pack_documents
 from halflife.llm.pii import pseudonymise
 from halflife.llm.quality import fit_grade_model, with_grades
+from halflife.llm.secrets import find_secrets, fit_on_known_secrets
 from halflife.llm.substring_dedup import remove_repeated_passages
 from halflife.llm.vector_dedup import near_duplicate_vectors
 
@@ -74,3 +75,16 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every vector's number of near duplicates, their group, and which one to keep."""
     return near_duplicate_vectors(_table(spark, tables_dir, "embeddings"))
+
+
+def documents_with_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's secrets: counts by pattern, a digest of these, and all places."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = find_secrets(docs, fit_on_known_secrets(docs)).select("doc_id", "secrets")
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s.kind == kind)).cast("long")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+    by_pattern = F.filter("secrets", lambda s: s.kind != "tagged")
+    return found.select(
+        "doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"), count("hex").alias("n_hex"),
+        F.sha2(listed(by_pattern), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"),
+    )
