@@ -13,6 +13,7 @@ from halflife.llm.packing import pack_documents
 from halflife.llm.pii import pseudonymise
 from halflife.llm.quality import fit_grade_model, with_grades
 from halflife.llm.secrets import find_secrets, fit_on_known_secrets
+from halflife.llm.segmentation import sample_segmentations
 from halflife.llm.substring_dedup import remove_repeated_passages
 from halflife.llm.vector_dedup import near_duplicate_vectors
 
@@ -88,3 +89,9 @@ def documents_with_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"), count("hex").alias("n_hex"),
         F.sha2(listed(by_pattern), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"),
     )
+
+
+def sampled_segmentations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two different SentencePiece segmentations of every document, drawn at random."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return sample_segmentations(_table(spark, tables_dir, "documents"), model)
