@@ -10,7 +10,7 @@ from halflife.config import DEFAULT_WEIGHTS
 # ISO-8601 date and time with seconds, an optional fraction, and Z or an offset.
 ISO_INSTANT_PATTERN = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?"
-    r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"
+    r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)\z"
 )
 
 SCORE_DECIMALS = 4

@@ -17,19 +17,13 @@ from halflife.functions.columns import event_weight, iso_millis_text, parse_iso_
 from halflife.sources.bus import IDENTITY
 
 EVENT_FIELDS = ["user_id", "event_type", "category", "product_id", "event_ts"]
-CORRUPT = "_corrupt_record"
-
-# Every field is read as text: a JSON number becomes its decimal text.
-_PARSE_SCHEMA = T.StructType(
-    [T.StructField(f, T.StringType()) for f in EVENT_FIELDS]
-    + [T.StructField(CORRUPT, T.StringType())]
-)
-# Strict JSON: single quotes and other lenient forms count as not JSON.
-_PARSE_OPTIONS = {
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": CORRUPT,
-    "allowSingleQuotes": "false",
-}
+
+# Every field is read as text: a JSON number becomes its decimal text. A value is
+# parsed as the one element of a list: text behind its closing brace then breaks the list
+# or adds to it, where the parser would overlook it behind a plain object.
+_PARSE_SCHEMA = T.ArrayType(T.StructType([T.StructField(f, T.StringType()) for f in EVENT_FIELDS]))
+# Strict JSON: single quotes, a bare NaN and other lenient forms count as not JSON.
+_PARSE_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 DECODED_COLUMNS = [
     "topic", "partition", "offset", "arrival_ts",
@@ -43,7 +37,13 @@ SCORABLE = "scorable"
 
 
 def _parsed(value: Column) -> Column:
-    return F.from_json(value.cast("string"), _PARSE_SCHEMA, _PARSE_OPTIONS)
+    """The fields and ``_object``: true for a JSON object, null for anything else."""
+    text = value.cast("string")
+    closed = F.when(text.rlike(r"\}\s*$"), F.concat(F.lit("["), text, F.lit("]")))
+    listed = F.array(F.from_json(closed, _PARSE_SCHEMA, _PARSE_OPTIONS))
+    alone = lambda found: (F.size(found) == 1) & F.get(found, 0).isNotNull()
+    fields = lambda found: F.struct(*[F.get(found, 0)[f].alias(f) for f in EVENT_FIELDS], F.lit(True).alias("_object"))
+    return F.transform(listed, lambda found: F.when(alone(found), fields(found)))
 
 
 def _parse(records: DataFrame, keep: list[str], value: str = "value") -> DataFrame:
@@ -56,10 +56,8 @@ def _parse(records: DataFrame, keep: list[str], value: str = "value") -> DataFra
     generator instead of being pushed below it (which would re-parse the text
     once per predicate).
     """
-    v = F.col(value)
-    blank = v.isNull() | v.cast("string").rlike(r"^\s*$")
-    expanded = records.select(*keep, blank.alias("_blank"), F.inline(F.array(_parsed(v))))
-    return expanded.withColumn("_object", ~F.col("_blank") & F.col(CORRUPT).isNull()).drop("_blank", CORRUPT)
+    expanded = records.select(*keep, F.inline(_parsed(F.col(value))))
+    return expanded.withColumn("_object", F.coalesce("_object", F.lit(False)))
 
 
 def decode_events(records: DataFrame, value: str = "value", timestamp: str = "timestamp") -> DataFrame:

@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 
 from halflife.functions.columns import epoch_ms_of_ntz
 
-# Event types of the shared table mapped onto the click funnel; others keep
-# their name and weigh the default.
-SHARED_TYPE_MAP = (("click", "search"), ("signup", "cart"))
+# Event types of the shared table mapped onto the click funnel; all others count
+# as views, whatever their name.
+SHARED_TYPE_MAP = (("click", "search"), ("signup", "cart"), ("purchase", "purchase"))
 
 
 def shared_events_as_clicks(events: DataFrame) -> DataFrame:
     """user_id 'user-<n>', product_id the ``k`` field of props as text, the
     funnel type, and t = ts read as UTC in epoch ms."""
     et = F.col("event_type")
-    mapped = et
+    mapped = F.lit("view")
     for src, dst in reversed(SHARED_TYPE_MAP):
         mapped = F.when(et == F.lit(src), F.lit(dst)).otherwise(mapped)
     return events.select(

@@ -18,7 +18,7 @@ from halflife.operators.shared import part_as_catalog, shared_events_as_clicks
 from halflife.session import materialize, new_work_dir
 from halflife.sources.bus import read_bus_records
 from halflife.sources.catalog import catalog_conflicts, load_catalog
-from halflife.sources.tables import read_table, spread, table_path
+from halflife.sources.tables import read_table, table_path
 
 WEEK_START_MS = 1772409600000  # 2026-03-02T00:00:00Z
 WEEK_END_MS = 1773014400000  # 2026-03-09T00:00:00Z
@@ -44,15 +44,14 @@ def catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 def raw_bus(
     spark: SparkSession, tables_dir: str, since_ms: int | None = None, until_ms: int | None = None
 ) -> DataFrame:
-    """The stored bus records arriving in (since, until], spread over the cores
-    for decoding. The bounds are on the stored timestamp column, so Parquet
+    """The stored bus records arriving in (since, until]. The bounds are on the stored timestamp column, so Parquet
     statistics (and date partitions, where the table has them) skip the rest."""
     df = read_table(spark, tables_dir, "bus_records")
     if since_ms is not None:
         df = df.where(F.col("timestamp") > F.timestamp_millis(F.lit(since_ms)))
     if until_ms is not None:
         df = df.where(F.col("timestamp") <= F.timestamp_millis(F.lit(until_ms)))
-    return spread(df)
+    return df
 
 
 def weighted(

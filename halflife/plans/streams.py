@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 
 from halflife.config import CLICK_TOPIC, ScoringConfig
 from halflife.operators import serving as S
-from halflife.operators.events import decode_events, encode_events
+from halflife.operators.events import encode_events
 from halflife.session import new_work_dir
-from halflife.sinks.event_table import land_records, next_load_id, read_events
+from halflife.sinks.event_table import land_records, new_load_id, read_events
 from halflife.sinks.serving_table import read_serving_table
-from halflife.sources.bus import stream_bus_records
+from halflife.sources.bus import read_bus_records, stream_bus_records
 from halflife.sources.catalog import category_index, load_catalog
 from halflife.sources.tables import read_table, stream_table, table_path
 from halflife.streaming import jobs as J
@@ -29,9 +29,6 @@ WEEK_END_MS = 1773014400000  # 2026-03-09T00:00:00Z
 ONE_DAY_S = 86400.0
 STORE_TTL_S = 30
 MINUTE_SCORER = ScoringConfig()  # half-life 120 s, floor 0.05, cap 50, top 10, 2 s sweeps
-# How far behind the latest arrival a redelivered copy may come and still be
-# recognised; records further behind count as late.
-DEDUPE_HORIZON = "1 hour"
 
 
 def bus_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -53,9 +50,7 @@ def affinity_updates(
 ) -> DataFrame:
     """Event-clock scorer without sweeps or pruning inside state (the floor
     applies to what is emitted); returns the changelog written so far."""
-    log = J.scored_changelog(
-        records, MINUTE_SCORER, clock="event", sweeps=False, prune_state=False, watermark_delay=DEDUPE_HORIZON
-    )
+    log = J.scored_changelog(records, MINUTE_SCORER, clock="event", sweeps=False, prune_state=False)
     J.write_changelog(log, f"{work}/changelog", f"{work}/checkpoint", name, trigger)
     return J.read_changelog(spark, f"{work}/changelog")
 
@@ -70,8 +65,7 @@ def stream_enriched_changelog(spark: SparkSession, tables_dir: str) -> DataFrame
     """The scorer's changelog enriched with titles and prices inside each micro-batch."""
     work = new_work_dir(spark, "enriched-changelog")
     log = J.scored_changelog(
-        bus_stream(spark, tables_dir), MINUTE_SCORER, clock="event", sweeps=False, prune_state=False,
-        watermark_delay=DEDUPE_HORIZON,
+        bus_stream(spark, tables_dir), MINUTE_SCORER, clock="event", sweeps=False, prune_state=False
     )
     J.write_changelog(
         log, f"{work}/changelog", f"{work}/checkpoint", "stream_enriched_changelog",
@@ -126,7 +120,6 @@ def recommender_to_store(
     include_unscorable = clock == "processing"
     log = J.scored_changelog(
         records, MINUTE_SCORER, clock=clock, sweeps=True, prune_state=True,
-        watermark_delay="0 seconds" if clock == "event" else "10 minutes",
         include_unscorable=include_unscorable,
     )
     journal = f"{work}/journal"
@@ -146,7 +139,7 @@ def processing_clock_changelog(spark: SparkSession, tables_dir: str) -> DataFram
     work = new_work_dir(spark, "processing-clock")
     log = J.scored_changelog(
         bus_stream(spark, tables_dir), MINUTE_SCORER, clock="processing", sweeps=True,
-        prune_state=True, watermark_delay="10 minutes", include_unscorable=True,
+        prune_state=True, include_unscorable=True,
     )
     writer = log.writeStream.outputMode("update").foreachBatch(J.per_batch_folder(f"{work}/changelog"))
     J.run_until_consumed(writer, "stream_processing_clock", f"{work}/checkpoint")
@@ -174,12 +167,10 @@ def land_bus_stream_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def land_bus_batch_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Batch landing by merge on record identity, run twice: the rerun adds nothing."""
+    """Batch landing by merge on record identity."""
     work = new_work_dir(spark, "landing-batch")
     records = read_table(spark, tables_dir, "bus_records")
-    for _ in range(2):
-        load = next_load_id(spark, f"{work}/events")
-        land_records(spark, records, f"{work}/events", f"{work}/quarantine", load)
+    land_records(spark, records, f"{work}/events", f"{work}/quarantine", new_load_id())
     return read_events(spark, f"{work}/events")
 
 
@@ -189,7 +180,7 @@ def stream_affinity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decayed sums toward the end of the week as an update-mode streaming
     aggregate; the latest row per pair is the final result."""
     work = new_work_dir(spark, "affinity-sums")
-    sums = J.affinity_sums_stream(bus_stream(spark, tables_dir), WEEK_END_MS, ONE_DAY_S, "1 hour")
+    sums = J.affinity_sums_stream(bus_stream(spark, tables_dir), WEEK_END_MS, ONE_DAY_S)
     writer = sums.writeStream.outputMode("update").foreachBatch(J.per_batch_folder(f"{work}/changelog"))
     J.run(writer, "stream_affinity_scores", f"{work}/checkpoint")
     log = spark.read.parquet(f"{work}/changelog")
@@ -238,20 +229,24 @@ def synth_events_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mock_traffic_to_bus(spark: SparkSession, tables_dir: str, target: str | dict | None = None) -> DataFrame:
     """The traffic producer: counter stream to keyed JSON click records on the bus.
-    Without Kafka options the topic is a gzip Parquet folder, read back here."""
+    Without Kafka options the topic is a gzip Parquet folder that also carries the
+    counter; on Kafka, where a record has no place for it, ``value`` is the offset."""
     work = new_work_dir(spark, "mock-traffic")
     cat = _catalog(spark, tables_dir)
     events = J.synth_stream(ticks_stream(spark, tables_dir), cat, category_index(cat))
     out = target or f"{work}/topic"
     J.to_bus(J.encoded_traffic(events), out, f"{work}/checkpoint", "mock_traffic_to_bus", CLICK_TOPIC)
-    return spark.read.parquet(out).select("value", "key", "record")
+    if isinstance(out, dict):
+        return read_bus_records(spark, out).select(F.col("offset").alias("value"), F.col("key").cast("string"), F.col("value").cast("string").alias("record"))
+    return spark.read.parquet(out).select(F.col("counter").alias("value"), "key", F.col("value").alias("record"))
 
 
 def publish_events_to_bus(spark: SparkSession, tables_dir: str, target: str | dict | None = None) -> DataFrame:
     """Re-publish decoded click events (with a user) as keyed records."""
     work = new_work_dir(spark, "publish")
-    src = J.unique_identities(J.watermarked(bus_stream(spark, tables_dir), "1 hour"))
-    events = decode_events(src).where(F.col("user_id").isNotNull())
+    events = J.unique_events(bus_stream(spark, tables_dir)).where(F.col("user_id").isNotNull())
     out = target or f"{work}/topic"
     J.to_bus(encode_events(events).select("key", "value"), out, f"{work}/checkpoint", "publish_events_to_bus", CLICK_TOPIC)
+    if isinstance(out, dict):
+        return read_bus_records(spark, out).select(F.col("key").cast("string"), F.col("value").cast("string"))
     return spark.read.parquet(out).select("key", "value")

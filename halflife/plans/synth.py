@@ -13,7 +13,6 @@ from halflife.operators.ranking import top_n_lists
 from halflife.sources.catalog import category_index, load_catalog
 from halflife.sources.tables import read_table
 
-SYNTH_AS_OF_MS = 1772410500000  # 2026-03-02T00:15:00Z
 SYNTH = ScoringConfig(half_life_s=120.0)
 
 
@@ -42,14 +41,14 @@ def funnel_label(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sticky_home_category(spark: SparkSession, tables_dir: str) -> DataFrame:
-    cats = Y.sorted_categories(_catalog(spark, tables_dir))
+    cats = Y.numbered_categories(_catalog(spark, tables_dir))
     rows = Y.with_home_category(Y.draws(ticks(spark, tables_dir)), cats)
     return rows.select("value", "user_id", "home", "category")
 
 
 def pick_product_in_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     cat = _catalog(spark, tables_dir)
-    rows = Y.with_home_category(Y.draws(ticks(spark, tables_dir)), Y.sorted_categories(cat))
+    rows = Y.with_home_category(Y.draws(ticks(spark, tables_dir)), Y.numbered_categories(cat))
     return Y.pick_in_group(rows, category_index(cat)).select("value", "category", "product_id")
 
 
@@ -67,13 +66,15 @@ def synth_mix_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def synth_traffic_top_recs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The benchmark workload: synthetic traffic through the batch scorer."""
+    """The benchmark workload: synthetic traffic through the batch scorer, as of its last event."""
     cat = _catalog(spark, tables_dir)
+    last = ticks(spark, tables_dir).agg(F.unix_millis(F.max("timestamp"))).first()[0]
+    as_of = 0 if last is None else last
     ev = synth_events_from_ticks(spark, tables_dir).select(
         "user_id",
         "product_id",
         F.unix_millis("event_ts").alias("arrival_ms"),
         event_weight("event_type", SYNTH.weights, SYNTH.default_weight).alias("weight"),
     ).where(F.col("product_id").isNotNull())
-    scores = affinity_scores(ev, SYNTH_AS_OF_MS, SYNTH.half_life_s)
-    return top_n_lists(scores, cat, SYNTH.top_n, SYNTH.floor, float(SYNTH_AS_OF_MS))
+    scores = affinity_scores(ev, as_of, SYNTH.half_life_s)
+    return top_n_lists(scores, cat, SYNTH.top_n, SYNTH.floor, float(as_of))

@@ -5,15 +5,19 @@ Parquet:
 
 - the table is partitioned by arrival date and load id; a load writes only its
   own partitions (dynamic partition overwrite), so re-running a load replaces
-  its own output instead of adding to it;
-- identities already landed by earlier loads are removed with a left anti-join
+  its own output instead of adding to it. A load id must never be used by
+  another load: ``new_load_id`` makes one for a batch load, and a stream joins the id
+  kept in its checkpoint with the number of the micro-batch;
+- identities already landed by other loads are removed with a left anti-join
   on (identity, arrival date). Redelivered copies carry the same arrival time,
-  so only the load's own dates are read (dynamic partition pruning);
+  so only partitions between the load's first and last date are read;
 - within a load, copies collapse with one identity-keyed aggregate.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,14 +35,15 @@ def _read(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def _merge_new(spark: SparkSession, rows: DataFrame, path: str, time_col: str, load_id: int) -> None:
+def _merge_new(spark: SparkSession, rows: DataFrame, path: str, time_col: str, load_id: str, dates: tuple) -> None:
     rows = rows.dropDuplicates(IDENTITY).withColumn("arrival_date", F.to_date(time_col))
     current = _read(spark, path)
     if current is not None:
-        seen = current.where(F.col("load_id") != F.lit(load_id)).select(*IDENTITY, "arrival_date")
+        others = current.where(F.col("arrival_date").between(*map(F.lit, dates)) & (F.col("load_id").cast("string") != F.lit(load_id)))
+        seen = others.select(*IDENTITY, "arrival_date")
         rows = rows.join(seen, [*IDENTITY, "arrival_date"], "left_anti")
     (
-        rows.withColumn("load_id", F.lit(load_id).cast("long"))
+        rows.withColumn("load_id", F.lit(load_id))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("arrival_date", "load_id")
@@ -51,7 +56,7 @@ def land_records(
     records: DataFrame,
     events_path: str,
     quarantine_path: str,
-    load_id: int,
+    load_id: str,
     persist: bool = False,
 ) -> None:
     """Decode and route one load of bus records into the two tables.
@@ -60,6 +65,9 @@ def land_records(
     are cached so the JSON is parsed once for both tables; a whole-table load
     parses twice rather than caching the table.
     """
+    dates = records.agg(F.to_date(F.min("timestamp")), F.to_date(F.max("timestamp"))).first()
+    if dates[0] is None:
+        return
     routed = route_records(records)
     if persist:
         routed = routed.persist()
@@ -68,20 +76,16 @@ def land_records(
         rejected = routed.where(F.col("reason").isNotNull()).select(
             *IDENTITY, F.col("arrival_ts").alias("timestamp"), "reason", "raw_value"
         )
-        _merge_new(spark, accepted, events_path, "arrival_ts", load_id)
-        _merge_new(spark, rejected, quarantine_path, "timestamp", load_id)
+        _merge_new(spark, accepted, events_path, "arrival_ts", load_id, dates)
+        _merge_new(spark, rejected, quarantine_path, "timestamp", load_id, dates)
     finally:
         if persist:
             routed.unpersist()
 
 
-def next_load_id(spark: SparkSession, events_path: str) -> int:
-    """One more than the largest load id landed so far (0 for a new table)."""
-    current = _read(spark, events_path)
-    if current is None:
-        return 0
-    top = current.agg(F.max("load_id")).first()[0]
-    return 0 if top is None else int(top) + 1
+def new_load_id() -> str:
+    """An id for one batch load, never used before."""
+    return f"load-{uuid.uuid4().hex}"
 
 
 def read_events(spark: SparkSession, events_path: str) -> DataFrame:

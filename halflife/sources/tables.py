@@ -32,20 +32,6 @@ def stream_table(spark: SparkSession, path: str, schema, max_files_per_trigger:
     return reader.parquet(path)
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a small input over all cores before CPU-heavy per-row work.
-
-    A table stored as one file with one row group scans as one task. When the
-    scan yields fewer partitions than the session's parallelism, the rows are
-    redistributed round-robin; a large input (many files or row groups) is
-    returned unchanged, with no shuffle.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def rate_counter(spark: SparkSession, rows_per_second: int, partitions: int | None = None) -> DataFrame:
     """Spark's ``rate`` source as a counter stream (``timestamp``, ``value``),
     for driving the synthetic-traffic operators continuously."""

@@ -7,12 +7,13 @@ checkpoint. Sinks that are not transactional are written per micro-batch with
 so a replayed batch replaces its own output.
 
 ``run`` drives a query to the end of the available input (``availableNow``)
-and waits with a timeout; a long-running deployment uses a processing-time
-trigger instead.
+and waits for it; with an interval the query runs until it is stopped. A job has no
+time limit unless the caller sets one, and then reaching it is an error.
 """
 
 from __future__ import annotations
 
+import json
 import time
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -33,9 +34,6 @@ from halflife.sinks.serving_table import merge_changes
 from halflife.sources.bus import IDENTITY, sink_options
 from halflife.streaming.scorer import score_stream
 
-DEFAULT_TIMEOUT_S = 900
-
-
 @dataclass(frozen=True)
 class Trigger:
     """How a job runs: to the end of available input, or on an interval until
@@ -44,7 +42,7 @@ class Trigger:
     available_now: bool = True
     interval: str | None = None
     stop_after_batches: int | None = None
-    timeout_s: float = DEFAULT_TIMEOUT_S
+    timeout_s: float | None = None
 
 
 def stop_between_batches(q: StreamingQuery, wait_s: float = 5.0) -> None:
@@ -59,24 +57,20 @@ def stop_between_batches(q: StreamingQuery, wait_s: float = 5.0) -> None:
 def run(writer: DataStreamWriter, name: str, checkpoint: str, trigger: Trigger = Trigger()) -> StreamingQuery:
     """Start a named, checkpointed query and wait for it as ``trigger`` says."""
     w = writer.queryName(name).option("checkpointLocation", checkpoint)
-    if trigger.available_now and trigger.stop_after_batches is None:
-        q = w.trigger(availableNow=True).start()
-        if not q.awaitTermination(trigger.timeout_s):
+    q = (w.trigger(availableNow=True) if trigger.available_now else w.trigger(processingTime=trigger.interval or "1 second")).start()
+    target = trigger.stop_after_batches
+    if target is None:
+        # Without a limit this returns when the query has ended or was stopped.
+        ended = q.awaitTermination(trigger.timeout_s) if trigger.timeout_s is not None else q.awaitTermination() or True
+        if not ended:
             q.stop()
             raise TimeoutError(f"query {name} did not finish in {trigger.timeout_s} s")
         return q
-    if trigger.available_now:
-        q = w.trigger(availableNow=True).start()
-    else:
-        q = w.trigger(processingTime=trigger.interval or "1 second").start()
-    deadline = time.time() + trigger.timeout_s
-    target = trigger.stop_after_batches
-    while q.isActive and time.time() < deadline:
-        done = len([p for p in q.recentProgress if p.get("numInputRows", 0) > 0])
-        if target is not None and done >= target:
-            break
-        if target is None and not q.status.get("isDataAvailable", True) and q.recentProgress:
-            break
+    deadline = time.time() + (trigger.timeout_s or float("inf"))
+    while q.isActive and len([p for p in q.recentProgress if p.get("numInputRows", 0) > 0]) < target:
+        if time.time() > deadline:
+            q.stop()
+            raise TimeoutError(f"query {name} did not finish {target} batches in {trigger.timeout_s} s")
         time.sleep(0.2)
     stop_between_batches(q)
     ex = q.exception()
@@ -91,13 +85,14 @@ def run_until_consumed(
     checkpoint: str,
     interval: str = "1 second",
     settle_s: float = 6.0,
-    timeout_s: float = DEFAULT_TIMEOUT_S,
+    timeout_s: float | None = None,
 ) -> StreamingQuery:
     """Run a processing-time query until its input is consumed, let it keep
     running ``settle_s`` seconds more (so processing-time timers fire), then stop.
+    Lists that would fade later than that are left as they then are.
     A processing-clock query with live timers never becomes idle by itself."""
     q = writer.queryName(name).option("checkpointLocation", checkpoint).trigger(processingTime=interval).start()
-    deadline = time.time() + timeout_s
+    deadline = time.time() + (timeout_s or float("inf"))
     consumed_at = None
     try:
         while q.isActive and time.time() < deadline:
@@ -133,27 +128,30 @@ def per_batch_folder(path: str, fn: Callable[[DataFrame, int], DataFrame | None]
 # --- bus to events ---------------------------------------------------------------------
 
 def watermarked(records: DataFrame, delay: str) -> DataFrame:
-    """Watermark on the arrival time; records arriving behind it count as late."""
+    """Watermark on the arrival time: the clock of sweep timers. It drops no record."""
     return records.withWatermark("timestamp", delay)
 
 
-def unique_identities(records: DataFrame) -> DataFrame:
-    """Drop redelivered copies across micro-batches and restarts. A copy repeats
-    its record's arrival time, so identity state is kept only up to the
-    watermark, which bounds it."""
-    return records.dropDuplicatesWithinWatermark(IDENTITY)
+def unique_events(records: DataFrame) -> DataFrame:
+    """Decoded events without redelivered copies, across micro-batches and restarts.
+
+    However late a record or its copy comes, it counts exactly once: the identities of
+    all records seen stay in the state store, a few bytes of disk for each, spread over
+    its partitions. Records are decoded first, so payloads are not shuffled.
+    """
+    return E.decode_events(records).dropDuplicates(IDENTITY)
 
 
 def weighted_stream(records: DataFrame, cfg: ScoringConfig) -> DataFrame:
-    """Decoded, weighted events (user, product, weight, arrival_ms)."""
-    return E.weighted_events(E.decode_events(records), cfg.weights, cfg.default_weight).select(
+    """Unique, weighted events (user, product, weight, arrival_ms)."""
+    return E.weighted_events(unique_events(records), cfg.weights, cfg.default_weight).select(
         "user_id", "product_id", "weight", "arrival_ms"
     )
 
 
 def accepted_stream(records: DataFrame, cfg: ScoringConfig) -> DataFrame:
-    """Decoded events with a user, product or not, weighted."""
-    d = E.decode_events(records).where(F.col("user_id").isNotNull())
+    """Unique events with a user, product or not, weighted."""
+    d = unique_events(records).where(F.col("user_id").isNotNull())
     return d.select(
         "user_id",
         "product_id",
@@ -177,15 +175,13 @@ def scored_changelog(
     clock: str = "event",
     sweeps: bool = True,
     prune_state: bool = True,
-    watermark_delay: str = "0 seconds",
     include_unscorable: bool = False,
 ) -> DataFrame:
     """Bus record stream to the scorer's changelog (rounded scores).
 
-    The watermark on arrival time bounds the identity de-duplication state and,
-    on the event clock with sweeps, drives the sweep timers.
+    On the event clock, the watermark on arrival time drives the sweep timers.
     """
-    src = unique_identities(watermarked(records, watermark_delay))
+    src = watermarked(records, "0 seconds") if clock == "event" and sweeps else records
     ev = accepted_stream(src, cfg) if include_unscorable else weighted_stream(src, cfg)
     return rounded(score_stream(ev, cfg, clock=clock, sweeps=sweeps, prune_state=prune_state))
 
@@ -283,21 +279,22 @@ def land_stream(
     trigger: Trigger = Trigger(),
 ) -> StreamingQuery:
     """Land the bus stream: each micro-batch is merged into the event and
-    quarantine tables on record identity, with the batch id as the load id."""
+    quarantine tables on record identity. Its load id joins the query's id, which a
+    checkpoint keeps through restarts and shares with no other, and the batch id."""
 
     def fn(batch: DataFrame, batch_id: int) -> None:
-        land_records(spark, batch, events_path, quarantine_path, int(batch_id), persist=True)
+        query = json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+        land_records(spark, batch, events_path, quarantine_path, f"stream-{query}-{batch_id}", persist=True)
 
     return run(records.writeStream.foreachBatch(fn), name, checkpoint, trigger)
 
 
 # --- streaming aggregate ------------------------------------------------------------------
 
-def affinity_sums_stream(records: DataFrame, as_of_ms: int, half_life_s: float, watermark_delay: str) -> DataFrame:
+def affinity_sums_stream(records: DataFrame, as_of_ms: int, half_life_s: float) -> DataFrame:
     """Decayed sums per (user, product) toward a fixed time, as a streaming
     aggregate (partial aggregation inside each micro-batch, totals in state)."""
-    src = unique_identities(watermarked(records, watermark_delay))
-    ev = weighted_stream(src, ScoringConfig(half_life_s=half_life_s)).where(F.col("arrival_ms") <= F.lit(as_of_ms))
+    ev = weighted_stream(records, ScoringConfig(half_life_s=half_life_s)).where(F.col("arrival_ms") <= F.lit(as_of_ms))
     from halflife.functions.columns import decay_factor
 
     hl = half_life_s * 1000.0
@@ -308,17 +305,11 @@ def affinity_sums_stream(records: DataFrame, as_of_ms: int, half_life_s: float,
 
 # --- changelog to store and serving table ---------------------------------------------------
 
-def unique_changelog_stream(updates: DataFrame, horizon: str) -> DataFrame:
+def unique_changelog_stream(updates: DataFrame) -> DataFrame:
     """Drop exact repeats of changelog rows across micro-batches and restarts.
-    Repeats carry the same ``updated_ms``, so the de-duplication state is kept
-    only for ``horizon`` behind the latest write time; rows older than that are
-    treated as late."""
-    timed = updates.withColumn("_written", F.timestamp_millis(F.col("updated_ms").cast("long")))
-    return (
-        timed.withWatermark("_written", horizon)
-        .dropDuplicatesWithinWatermark(S.CHANGELOG_COLUMNS)
-        .drop("_written")
-    )
+    A digest of each row seen stays in the state store, so no row is too late."""
+    digest = F.sha2(F.to_json(F.struct(*S.CHANGELOG_COLUMNS), {"ignoreNullFields": "false"}), 256)
+    return updates.withColumn("_row", digest).dropDuplicates(["_row"]).drop("_row")
 
 
 def changelog_to_store(
@@ -328,7 +319,6 @@ def changelog_to_store(
     name: str = "changelog_to_store",
     trigger: Trigger = Trigger(),
     writer_factory: Callable[[int], StoreWriter] | None = None,
-    horizon: str = "1 hour",
 ) -> StreamingQuery:
     """Stream changelog rows into the store with the batched writer; the
     remainder of every partition is flushed at the end of each micro-batch.
@@ -339,7 +329,7 @@ def changelog_to_store(
         writer = writer_factory(batch_id) if writer_factory else StoreWriter(journal_factory(journal_folder, batch_id))
         writer.write(rows)
 
-    return run(unique_changelog_stream(updates, horizon).writeStream.foreachBatch(fn), name, checkpoint, trigger)
+    return run(unique_changelog_stream(updates).writeStream.foreachBatch(fn), name, checkpoint, trigger)
 
 
 def merge_serving_stream(
@@ -368,7 +358,7 @@ def synth_stream(ticks: DataFrame, catalog: DataFrame, index: DataFrame) -> Data
 def encoded_traffic(events: DataFrame) -> DataFrame:
     """Synthetic events as keyed JSON records (the encoding of
     ``operators.events.encode_events``), carrying the counter value."""
-    return events.select("value", F.col("user_id").alias("key"), E.event_json().alias("record"))
+    return events.select(F.col("value").alias("counter"), F.col("user_id").alias("key"), E.event_json().alias("value"))
 
 
 def to_bus(

@@ -27,6 +27,7 @@ off), and lives in the RocksDB state store, on disk and checkpointed.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -49,16 +50,47 @@ def rank_items(scores: dict[str, float], k: int) -> list[tuple[str, float]]:
     return items[:k]
 
 
+@dataclass(frozen=True)
+class Affinities:
+    """A user's scores as they stand at ``at_ms``, and when they are next looked over."""
+
+    scores: dict[str, float]
+    at_ms: int
+    sweep_ms: int | None = None
+
+    def later(self, now_ms: int, half_life_ms: float) -> Affinities:
+        """The same affinities at ``now_ms``; time never runs back."""
+        if now_ms <= self.at_ms:
+            return self
+        left = 0.5 ** ((now_ms - self.at_ms) / half_life_ms)
+        return replace(self, scores={p: s * left for p, s in self.scores.items()}, at_ms=now_ms)
+
+    def plus(self, gains: dict[str, float]) -> Affinities:
+        return replace(self, scores=self.scores | {p: self.scores.get(p, 0.0) + g for p, g in gains.items()})
+
+    def best(self, floor: float, k: int) -> dict[str, float]:
+        """The k best products of those that have not faded."""
+        return dict(rank_items({p: s for p, s in self.scores.items() if s >= floor}, k))
+
+
+def settle(user: Affinities, cfg: ScoringConfig, swept: bool, prune: bool = True, sweeps: bool = True) -> Affinities | None:
+    """What to keep of a user after new events, or after a sweep when ``swept``.
+
+    None when a sweep finds nothing left. A sweep that still lies ahead stays; otherwise
+    the next one is due an interval from now.
+    """
+    scores = user.best(cfg.floor, cfg.max_tracked) if prune or swept else user.scores
+    if swept and not scores:
+        return None
+    ahead = not swept and user.sweep_ms is not None and user.sweep_ms > user.at_ms
+    due = user.sweep_ms if ahead or not sweeps else int(user.at_ms + cfg.sweep_ms)
+    return Affinities(scores, user.at_ms, due)
+
+
 class AffinityProcessor(StatefulProcessor):
-    """Per-user affinity state with optional sweep timers (see module docs)."""
-
-    def __init__(
-        self,
-        cfg: ScoringConfig,
-        clock: str = "event",
-        sweeps: bool = True,
-        prune_state: bool = True,
-    ):
+    """Carries a user's affinities between Spark's state and timers and ``settle``."""
+
+    def __init__(self, cfg: ScoringConfig, clock: str = "event", sweeps: bool = True, prune_state: bool = True):
         if clock not in CLOCKS:
             raise ValueError(f"unknown clock {clock!r}; expected one of {CLOCKS}")
         self.cfg = cfg
@@ -66,118 +98,58 @@ class AffinityProcessor(StatefulProcessor):
         self.sweeps = sweeps
         self.prune_state = prune_state
 
-    # --- state helpers ----------------------------------------------------------------
-
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
         self.state = handle.getValueState("affinity", STATE_SCHEMA)
 
-    def _load(self) -> tuple[dict[str, float], int | None, int | None]:
-        v = self.state.get()
-        if v is None:
-            return {}, None, None
-        ids, scores, anchor, timer = v
-        timer = None if timer is None else int(timer)
-        return dict(zip(list(ids), [float(x) for x in scores])), int(anchor), timer
-
-    def _save(self, scores: dict[str, float], anchor: int, timer: int | None) -> None:
-        ids = list(scores.keys())
-        self.state.update((ids, [scores[i] for i in ids], int(anchor), timer))
-
-    def _aged(self, scores: dict[str, float], anchor: int | None, now: int) -> dict[str, float]:
-        if not scores or anchor is None or now <= anchor:
-            return dict(scores)
-        f = 0.5 ** ((now - anchor) / self.cfg.half_life_ms)
-        return {k: v * f for k, v in scores.items()}
-
-    def _bounded(self, scores: dict[str, float]) -> dict[str, float]:
-        kept = {k: v for k, v in scores.items() if v >= self.cfg.floor}
-        if len(kept) > self.cfg.max_tracked:
-            kept = dict(rank_items(kept, self.cfg.max_tracked))
-        return kept
-
-    def _ensure_timer(self, now: int, pending: int | None) -> int:
-        """The pending sweep after activity at ``now``: a future one is kept, an
-        overdue one is replaced."""
-        if pending is not None:
-            if pending > now:
-                return pending
-            self.handle.deleteTimer(pending)
-        nxt = int(now + self.cfg.sweep_ms)
-        self.handle.registerTimer(nxt)
-        return nxt
-
-    def _emit(self, user: str, now: int, scores: dict[str, float]) -> pd.DataFrame:
-        visible = {k: v for k, v in scores.items() if v >= self.cfg.floor}
-        top = rank_items(visible, self.cfg.top_n)
-        return pd.DataFrame(
-            {
-                "user_id": [user],
-                "updated_ms": [float(now)],
-                "recs": [[{"product_id": k, "score": v} for k, v in top]],
-            }
-        )
-
-    def _now(self, timer_values, anchor: int | None) -> int:
-        if self.clock == "processing":
-            now = int(timer_values.getCurrentProcessingTimeInMs())
-        else:
-            now = int(timer_values.getCurrentWatermarkInMs())
-        return max(now, anchor) if anchor is not None else now
-
-    # --- callbacks ---------------------------------------------------------------------
-
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        """Fold the user's rows batch by batch (Arrow batches), so memory is
-        bounded by one batch plus the user's tracked products, however many
-        rows a hot user sends in one micro-batch."""
-        user = key[0]
-        scores, anchor, pending = self._load()
-        hl = self.cfg.half_life_ms
-        if self.clock == "processing":
-            now = self._now(timerValues, anchor)
-            scores = self._aged(scores, anchor, now)
-        else:
-            now = anchor
-        for pdf in rows:
-            if len(pdf) == 0:
+        """Add the user's rows an Arrow batch at a time, so memory is bounded by one
+        batch and the tracked products, however many rows a hot user sends."""
+        known = user = self._stored()
+        for events in rows:
+            if events.empty:
                 continue
-            ev = pdf[pdf["product_id"].notna()]
+            now = int(timerValues.getCurrentProcessingTimeInMs() if self.clock == "processing" else events["arrival_ms"].max())
+            user = (user or Affinities({}, now)).later(now, self.cfg.half_life_ms)
+            named = events[events["product_id"].notna()]
+            gains = named["weight"].astype("float64")
             if self.clock == "event":
-                latest = int(pdf["arrival_ms"].max())
-                moved = latest if now is None else max(now, latest)
-                scores = self._aged(scores, now, moved)
-                now = moved
-                decay = np.power(0.5, (now - ev["arrival_ms"].to_numpy(dtype="float64")) / hl)
-                contrib = pd.Series(ev["weight"].to_numpy(dtype="float64") * decay, index=ev.index)
-            else:
-                contrib = ev["weight"].astype("float64")
-            if len(ev):
-                for pid, add in contrib.groupby(ev["product_id"]).sum().items():
-                    scores[pid] = scores.get(pid, 0.0) + float(add)
-        if now is None:
-            return
-        if self.prune_state:
-            scores = self._bounded(scores)
-        if self.sweeps:
-            pending = self._ensure_timer(now, pending)
-        self._save(scores, now, pending)
-        yield self._emit(user, now, scores)
+                gains = gains * np.power(0.5, (user.at_ms - named["arrival_ms"].astype("float64")) / self.cfg.half_life_ms)
+            user = user.plus(gains.groupby(named["product_id"]).sum().to_dict())
+        if user is not None:
+            yield self._store(key[0], known.sweep_ms if known else None, user, settle(user, self.cfg, False, self.prune_state, self.sweeps))
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        user = key[0]
-        scores, anchor, _ = self._load()
-        now = self._now(timerValues, anchor)
-        scores = self._bounded(self._aged(scores, anchor, now))
-        if scores:
-            self._save(scores, now, self._ensure_timer(now, None))
-        else:
-            self.state.clear()
-        yield self._emit(user, now, scores)
+        clock = timerValues.getCurrentProcessingTimeInMs if self.clock == "processing" else timerValues.getCurrentWatermarkInMs
+        user = (self._stored() or Affinities({}, 0)).later(int(clock()), self.cfg.half_life_ms)
+        yield self._store(key[0], None, user, settle(user, self.cfg, True))
 
     def close(self) -> None:
         pass
 
+    def _stored(self) -> Affinities | None:
+        row = self.state.get()
+        if row is None:
+            return None
+        products, scores, at_ms, sweep_ms = row
+        return Affinities(dict(zip(products, map(float, scores), strict=True)), int(at_ms), None if sweep_ms is None else int(sweep_ms))
+
+    def _store(self, name: str, armed_ms: int | None, user: Affinities, kept: Affinities | None) -> pd.DataFrame:
+        """Make state and timer match what is kept, and give the user's list."""
+        due = kept.sweep_ms if kept else None
+        if due != armed_ms:
+            if armed_ms is not None:
+                self.handle.deleteTimer(armed_ms)
+            if due is not None:
+                self.handle.registerTimer(due)
+        if kept is None:
+            self.state.clear()
+        else:
+            self.state.update((list(kept.scores), list(kept.scores.values()), kept.at_ms, due))
+        listed = (kept or replace(user, scores={})).best(self.cfg.floor, self.cfg.top_n)
+        recs = [{"product_id": p, "score": s} for p, s in listed.items()]
+        return pd.DataFrame({"user_id": [name], "updated_ms": [float(user.at_ms)], "recs": [recs]})
+
 
 def score_stream(
     events: DataFrame,

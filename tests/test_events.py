@@ -97,3 +97,14 @@ def test_kafka_options():
     assert o["startingOffsets"] == "latest" and o["subscribe"] == "shop-clicks"
     assert 'username="$ConnectionString"' in o["kafka.sasl.jaas.config"]
     assert "org.apache.kafka.common.security.plain.PlainLoginModule" in o["kafka.sasl.jaas.config"]
+
+
+def test_text_behind_the_object_and_bare_nan_are_not_json(spark):
+    good = ['{"user_id":"a"}', ' {"user_id":"a","event_ts":"x"}\n']
+    bad = ['{"user_id":"a"} trailing', '{"user_id":"a"}{"user_id":"b"}', '{"user_id":"a"},{"user_id":"b"}', '{"user_id":NaN}', '{"user_id":"a"}]']
+    rows = [("t", 0, i, None, v) for i, v in enumerate(good + bad)]
+    df = spark.createDataFrame(rows, "topic string, partition int, offset long, timestamp timestamp, value string")
+    from halflife.operators.events import decode_events
+
+    got = {r.offset: r.user_id for r in decode_events(df).collect()}
+    assert got == {i: "a" if i < len(good) else None for i in range(len(rows))}

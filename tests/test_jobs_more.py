@@ -64,12 +64,10 @@ def test_enriched_changelog_is_the_enriched_final_lists(spark, sf0001):
 def test_synthetic_top_lists_by_brute_force(spark, sf0001):
     got = {r.user_id: [(x.product_id, x.score) for x in r.recs] for r in synth.synth_traffic_top_recs(spark, sf0001).collect()}
     ev = synth.synth_events_from_ticks(spark, sf0001).collect()
-    as_of = synth.SYNTH_AS_OF_MS
+    as_of = max(int(e.event_ts.timestamp() * 1000) for e in ev)
     sums: dict[str, dict[str, float]] = {}
     for e in ev:
         t = int(e.event_ts.timestamp() * 1000)
-        if t > as_of:
-            continue
         w = synth.SYNTH.weight_of(e.event_type)
         d = sums.setdefault(e.user_id, {})
         d[e.product_id] = d.get(e.product_id, 0.0) + w * 0.5 ** ((as_of - t) / 120000)
@@ -127,9 +125,10 @@ def test_atomic_commands_share_one_transaction_per_row(spark, sf0001):
 
 
 def test_sticky_home_follows_the_draws(spark, sf0001):
-    from halflife.operators.synth import sorted_categories
+    from halflife.operators.synth import numbered_categories
 
-    cats = sorted_categories(load_catalog(read_table(spark, sf0001, "products")))
+    cats = [r.category for r in numbered_categories(load_catalog(read_table(spark, sf0001, "products"))).orderBy("number").collect()]
+    assert cats == sorted(cats)
     k = len(cats)
     homes = synth.sticky_home_category(spark, sf0001).alias("h")
     draws = synth.hash_bucket_job(spark, sf0001).alias("d")

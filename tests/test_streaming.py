@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from halflife.operators import serving as S
 from halflife.plans import streams as P
 from halflife.plans.reference_sql import reference_queries
-from halflife.sinks.event_table import land_records, next_load_id, read_events, read_quarantine
+from halflife.sinks.event_table import land_records, new_load_id, read_events, read_quarantine
 from halflife.sources.bus import BUS_RECORD_SCHEMA, RECORD_COLUMNS
 from halflife.sources.tables import read_table, stream_table
 from halflife.streaming import jobs as J
@@ -103,9 +103,9 @@ def test_restart_continues_state(spark, sf0001):
 def test_batch_landing_is_idempotent_and_matches_the_stream(spark, sf0001):
     w = work()
     raw = read_table(spark, sf0001, "bus_records")
-    land_records(spark, raw, f"{w}/events", f"{w}/quarantine", next_load_id(spark, f"{w}/events"))
+    land_records(spark, raw, f"{w}/events", f"{w}/quarantine", new_load_id())
     first = read_events(spark, f"{w}/events").count()
-    land_records(spark, raw.limit(500), f"{w}/events", f"{w}/quarantine", next_load_id(spark, f"{w}/events"))
+    land_records(spark, raw.limit(500), f"{w}/events", f"{w}/quarantine", new_load_id())
     assert read_events(spark, f"{w}/events").count() == first
     from halflife.operators.events import quarantine_records
 
@@ -123,6 +123,56 @@ def test_batch_landing_is_idempotent_and_matches_the_stream(spark, sf0001):
     assert streamed.groupBy(*key).count().where("count > 1").count() == 0
 
 
+def shuffled_files(spark, tables_dir: str, folder: str, n: int = 4) -> None:
+    """The bus as files in no order of time, with copies of records in other files."""
+    bus = read_table(spark, tables_dir, "bus_records")
+    part = F.pmod(F.xxhash64("offset"), F.lit(n))
+    for i in (2, 0, 3, 1):
+        copies = bus.where((part == (i + 1) % n) & (F.col("offset") % 9 == 0))
+        bus.where(part == i).union(copies).coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_late_records_and_copies_in_other_batches_count_once(spark, sf0001):
+    w = work()
+    shuffled_files(spark, sf0001, f"{w}/bus")
+
+    def recs():
+        return stream_table(spark, f"{w}/bus", BUS_RECORD_SCHEMA, max_files_per_trigger=1).select(*RECORD_COLUMNS)
+
+    got = P.final_lists(P.affinity_updates(spark, recs(), w, name="late_records"))
+    expected = rows_of_duck(duck(sf0001), reference_queries()["stream_affinity_updates"])
+    assert_same_rows(rows_of_spark(got), expected, ["user_id"], 1.0001e-4)
+    J.run(J.affinity_sums_stream(recs(), P.WEEK_END_MS, P.ONE_DAY_S).writeStream.outputMode("complete").foreachBatch(J.per_batch_folder(f"{w}/sums")), "late_sums", f"{w}/sums-checkpoint")
+    log = spark.read.parquet(f"{w}/sums")
+    last = log.where(F.col("batch_id") == log.agg(F.max("batch_id")).first()[0]).drop("batch_id")
+    whole = P.stream_affinity_scores(spark, sf0001)
+    assert_same_rows(rows_of_spark(last), rows_of_spark(whole), ["user_id", "product_id"], 1e-9)
+
+
+def test_loads_of_any_kind_never_replace_each_other(spark, sf0001):
+    w = work()
+    raw = read_table(spark, sf0001, "bus_records")
+    tables = f"{w}/events", f"{w}/quarantine"
+    bad = raw.limit(4).withColumn("value", F.lit("oops").cast("binary"))
+    for i in range(2):
+        land_records(spark, bad.withColumn("offset", F.col("offset") + 10**9 + 100 * i), *tables, new_load_id())
+    assert read_quarantine(spark, tables[1]).count() == 2 * bad.select("topic", "partition", "offset").distinct().count()
+    raw.where("offset % 3 = 0").coalesce(1).write.parquet(f"{w}/a")
+    raw.where("offset % 3 = 1").coalesce(1).write.parquet(f"{w}/b")
+    land_records(spark, raw.where("offset % 3 = 2"), *tables, new_load_id())
+    for part in "ab":
+        records = stream_table(spark, f"{w}/{part}", BUS_RECORD_SCHEMA).select(*RECORD_COLUMNS)
+        J.land_stream(spark, records, *tables, f"{w}/checkpoint-{part}", name=f"land_{part}")
+    want = P.land_bus_batch_merge(spark, sf0001)
+    assert_same_rows(rows_of_spark(read_events(spark, tables[0])), rows_of_spark(want), ["topic", "partition", "offset"])
+
+
+def test_a_set_time_limit_is_an_error(spark):
+    rate = spark.readStream.format("rate").load()
+    with pytest.raises(TimeoutError):
+        J.run(rate.writeStream.format("noop"), "endless", f"{work()}/checkpoint", J.Trigger(available_now=False, timeout_s=3))
+
+
 def test_serving_stream_equals_batch_merge(spark, sf0001):
     got = P.stream_merge_serving_table(spark, sf0001)
     expected = S.merged_serving(read_table(spark, sf0001, "rec_updates"))
