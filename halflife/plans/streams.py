@@ -24,6 +24,7 @@ from halflife.sources.bus import read_bus_records, stream_bus_records
 from halflife.sources.catalog import category_index, load_catalog
 from halflife.sources.tables import read_table, stream_table, table_path
 from halflife.streaming import jobs as J
+from halflife.streaming.reports import batch_latency
 
 WEEK_END_MS = 1773014400000  # 2026-03-09T00:00:00Z
 ONE_DAY_S = 86400.0
@@ -250,3 +251,10 @@ def publish_events_to_bus(spark: SparkSession, tables_dir: str, target: str | di
     if isinstance(out, dict):
         return read_bus_records(spark, out).select(F.col("key").cast("string"), F.col("value").cast("string"))
     return spark.read.parquet(out).select("key", "value")
+
+
+# --- monitoring ----------------------------------------------------------------------------------
+
+def stream_batch_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long the scorer's micro-batches took, for each of its runs."""
+    return batch_latency(read_table(spark, tables_dir, "progress_reports"), "affinity-scorer")
