@@ -104,10 +104,9 @@ def affinity_update(
     if state is not None:
         old = decay_state(state, as_of_ms, cfg.half_life_s).select("user_id", "product_id", "score")
         parts = old.unionByName(parts)
-    # Both inputs hold at most one row per (user, product), so a user has at most
-    # its tracked products plus the products it touched: one exchange by user
-    # serves the sum and the cap window alike.
-    summed = parts.repartition("user_id").groupBy("user_id", "product_id").agg(F.sum("score").alias("score"))
+    # Summed by user and product first: a user with very many products is spread over
+    # the tasks, and each passes on no more than the cap for the ranking by user.
+    summed = parts.groupBy("user_id", "product_id").agg(F.sum("score").alias("score"))
     return anchored(cap_tracked(prune_faded(summed, cfg.floor), cfg.max_tracked), as_of_ms)
 
 
