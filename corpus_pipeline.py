@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from halflife.llm.columns import broadcast_if_few
 from halflife.llm.near_dedup import near_duplicates
 from halflife.llm.packing import pack_documents
 from halflife.llm.pii import pseudonymise
@@ -26,8 +27,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near duplicates: the one with the smallest id."""
-    repeated = near_duplicates(docs).where("NOT kept").select("doc_id").distinct()
-    return docs.join(repeated, "doc_id", "left_anti").select(docs.columns)
+    repeated = materialize(near_duplicates(docs).where("NOT kept").select("doc_id").distinct(), "repeated")
+    return docs.join(broadcast_if_few(repeated), "doc_id", "left_anti").select(docs.columns)
 
 
 def keep_passages_once(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

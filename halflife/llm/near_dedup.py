@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from halflife.llm.columns import broadcast_if_few
 from halflife.llm.components import connected_components
 from halflife.llm.text_hashing import WordHasher, mix, shingles, text_slices
 from halflife.session import materialize
@@ -151,9 +152,11 @@ def near_duplicates(
     buckets = members.groupBy("bucket").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("who"), F.min("id").alias("lowest")).where("n > 1")
     buckets = buckets.groupBy("n", "who", "lowest").agg(F.min("bucket").alias("bucket")).select("bucket", "n")
     members = materialize(members.join(buckets, "bucket"), "buckets")
+    candidates = materialize(members.select("id").distinct(), "candidates")
+    candidates = materialize(texts.join(broadcast_if_few(candidates), "id", "left_semi"), "candidates")
 
     def compare(parts: DataFrame) -> DataFrame:
-        grouped = parts.join(texts, "id").groupBy("bucket", "block", "ask_block")
+        grouped = parts.join(candidates, "id").groupBy("bucket", "block", "ask_block")
         return materialize(grouped.applyInArrow(lambda block: _link_block(block, shingle_words, percent), "a long, b long"), "links")
 
     blocks = F.ceil(F.col("n") / block_size)
