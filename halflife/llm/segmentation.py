@@ -12,6 +12,7 @@ from __future__ import annotations
 import heapq
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,16 @@ from halflife.llm.text_hashing import mix
 SPACE = "▁"
 _CHUNK = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 _STEP = np.uint64(0x9E3779B97F4A7C15)
-BATCH_CHARACTERS = 1_500_000
+BATCH_CHARACTERS = 4_000_000
+MARK_BITS = 18
+
+
+class _Numbers(dict):
+    """Numbers strings in the order in which they are first asked for."""
+
+    def __missing__(self, string: str) -> int:
+        number = self[string] = len(self)
+        return number
 
 
 def _draw(state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -54,11 +64,15 @@ class Vocabulary:
             raise ValueError("pieces that reach over a space are not supported")
         self.bytes = [m.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.size = m.get_piece_size()
-        self.by_length = {}
+        self.by_length, self.marks = {}, {}
         for n in sorted({len(p) for p in pieces}):
             own = [(p, i, s) for p, i, s in zip(pieces, plain, scores, strict=True) if len(p) == n]
             keys = self.keys(np.frombuffer("".join(p for p, _, _ in own).encode("utf-32-le"), dtype=np.uint32).reshape(-1, n))
             order = np.argsort(keys)
+            # Most substrings are no piece: a small table of marks tells that soonest.
+            marks = np.zeros(1 << MARK_BITS, dtype=bool)
+            marks[keys >> np.uint64(64 - MARK_BITS)] = True
+            self.marks[n] = marks
             self.by_length[n] = (keys[order], np.array([i for _, i, _ in own])[order], np.array([s for _, _, s in own])[order])
 
     @staticmethod
@@ -66,7 +80,9 @@ class Vocabulary:
         """A 64-bit key of each row of characters."""
         out = np.zeros(len(windows), dtype=np.uint64)
         for column in windows.T:
-            out = (out + column + np.uint64(1)) * _STEP
+            out += column
+            out += np.uint64(1)
+            out *= _STEP
             out ^= out >> np.uint64(29)
         return out
 
@@ -92,6 +108,8 @@ class Lattice:
             at = np.flatnonzero(left >= n)
             if len(at):
                 wanted = vocabulary.keys(letters[at[:, None] + np.arange(n)])
+                likely = vocabulary.marks[n][wanted >> np.uint64(64 - MARK_BITS)]
+                at, wanted = at[likely], wanted[likely]
                 place = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
                 hit = keys[place] == wanted
                 at, place = at[hit], place[hit]
@@ -133,7 +151,9 @@ class Lattice:
 
     def walk(self, chunk: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """A random path for each chunk number: all ways, last piece first, and how many."""
-        who, node, count = np.arange(len(chunk)), self.last[chunk], np.zeros(len(chunk), dtype=np.int64)
+        # Equal chunks side by side, so that lookups stay near one another in memory.
+        who, count = np.argsort(chunk, kind="stable"), np.zeros(len(chunk), dtype=np.int64)
+        node, state = self.last[chunk[who]], state[who]
         taken, of = [], []
         while len(who):
             u, state = _draw(state)
@@ -179,7 +199,8 @@ def best_paths(lattice: Lattice, draws: list[tuple[np.ndarray, np.ndarray]], rng
                 if lattice.options(int(ways[branch])) == 1 + len(barred):
                     other[0] = -np.inf  # no way is left to differ by
         sums = _below(before[branch:-1] + other, sum_, rng.random(len(other)))
-        for i in np.argsort(-sums)[: len(draws)]:
+        most = np.argpartition(-sums, len(draws))[: len(draws)] if len(sums) > len(draws) else range(len(sums))
+        for i in most:
             if sums[i] > -np.inf:
                 heapq.heappush(queue, (-float(sums[i]), len(found) - 1, branch + int(i), int(ways[branch + i]), barred if i == 0 else ()))
         if not queue or len(found) == len(draws):
@@ -218,8 +239,8 @@ def _sampled(batches: Iterator[pa.RecordBatch], model_path: str, k: int, seed: i
 
     def part(ids: list[int | None], texts: list[str]) -> pa.RecordBatch:
         chunks = [_CHUNK.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
-        numbers: dict[str, int] = {}
-        chunk = np.array([numbers.setdefault(c, len(numbers)) for text in chunks for c in text], dtype=np.int64)
+        numbers = _Numbers()
+        chunk = np.fromiter(map(numbers.__getitem__, chain.from_iterable(chunks)), dtype=np.int64)
         lattice = Lattice(vocabulary, list(numbers)) if numbers else None
         ends = np.cumsum([0, *map(len, chunks)])
         key = mix(np.array([(i or 0) % 2**64 for i in ids], dtype=np.uint64) * _STEP + np.uint64(seed))
