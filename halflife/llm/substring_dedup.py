@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from halflife.llm.columns import quoted, unused_name
 from halflife.llm.text_hashing import WordHasher, mix, text_slices
+from halflife.session import materialize
 
 SENTENCE_ENDS = np.isin(np.arange(256), list(b".!?"))
 LONG_SENTENCE = 6
+NEARBY = 3
 
 
 class SpanHasher:
@@ -28,9 +30,9 @@ class SpanHasher:
 
         A sentence ends behind a word that ends in a full stop, exclamation or question
         mark, and at a line end. So that long sentences don't hide a passage that begins
-        or ends inside them, one also ends behind any later word whose hash is even once
-        ``LONG_SENTENCE`` words have passed without such an end. All this depends on
-        nearby words only: the same passage is cut alike in every document.
+        or ends inside them, one also ends behind a later word whose hash is the least of
+        ``NEARBY`` words on both sides, once ``LONG_SENTENCE`` words have passed without such
+        an end. All this depends on nearby words only: the same passage is cut alike in every document.
         """
         hashes, begin, end, first_word = self._hasher.words(data, starts)
         n = len(hashes)
@@ -38,7 +40,9 @@ class SpanHasher:
         stops = SENTENCE_ENDS[data[end - 1]]
         stops[:-1] |= lines[begin[1:]] > lines[end[:-1]]
         since = np.arange(n) - np.maximum.accumulate(np.where(stops, np.arange(n), -1)) if n else stops
-        stops |= (since > LONG_SENTENCE) & (hashes & np.uint64(1) == 0)
+        around = np.concatenate((np.full(NEARBY, 2**64 - 1, np.uint64), hashes, np.full(NEARBY, 2**64 - 1, np.uint64)))
+        least = np.min([around[i : i + n] for i in range(2 * NEARBY + 1)], axis=0)
+        stops |= (since > LONG_SENTENCE) & (hashes == least)
         fresh = np.concatenate(([True], stops[:-1])) if n else stops
         fresh[first_word[:-1][first_word[:-1] < first_word[1:]]] = True
         sentence = np.flatnonzero(fresh)
@@ -66,8 +70,9 @@ def _runs(batches: Iterator[pa.RecordBatch], sentences: int, words: int) -> Iter
 
 def _without(texts: pa.Array, repeated: pa.Array, sentences: int, words: int) -> pa.Array:
     """The texts without the sentences of repeated runs and of runs met before in the text."""
-    hasher, out = SpanHasher(sentences, words), []
+    hasher, parts = SpanHasher(sentences, words), [pa.array([], pa.string())]
     for first, last, data, starts in text_slices(texts):
+        out = []
         begins, text, whole, ends, runs = hasher.spans(data, starts)
         of_text = np.searchsorted(text[whole], np.arange(last - first + 1))
         sentence_of_text = np.searchsorted(text, np.arange(last - first + 1))
@@ -87,7 +92,8 @@ def _without(texts: pa.Array, repeated: pa.Array, sentences: int, words: int) ->
                 bounds = np.append(begins[sentence_of_text[i] : sentence_of_text[i + 1]], starts[i + 1])
                 raw = raw[np.concatenate((np.ones(bounds[0] - starts[i], dtype=bool), np.repeat(keep, np.diff(bounds))))]
             out.append(raw.tobytes().decode() if texts[first + i].is_valid else None)
-    return pa.array(out, pa.string())
+        parts.append(pa.array(out, pa.string()))
+    return pa.concat_arrays(parts)
 
 
 def remove_repeated_passages(
@@ -108,7 +114,9 @@ def remove_repeated_passages(
     """
     texts = docs.select(F.col(quoted(id_column)).cast("long").alias("id"), F.col(quoted(text_column)).cast("string").alias("text"))
     runs = texts.where("id IS NOT NULL AND text IS NOT NULL").mapInArrow(lambda batches: _runs(batches, sentences, words), "run long, id long")
-    first = runs.groupBy("run").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").select("run", "first")
+    first = runs.groupBy("run").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    # Stored, so that the join below can split the rows of a run that very many texts have.
+    first = materialize(first.select("run", "first"), "repeated")
     id_name, runs_name = unused_name(docs, "id_with_repeats"), unused_name(docs, "repeated_runs")
     repeated = runs.join(first, "run").where("id > first").groupBy(F.col("id").alias(id_name)).agg(F.collect_set("run").alias(runs_name))
 

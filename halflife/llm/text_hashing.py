@@ -79,9 +79,14 @@ def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[in
     bytes, or one longer text. A null text is an empty one."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
+    # A few texts at a time: preparing them copies them.
+    for at in range(0, len(column), 256):
+        for first, last, data, starts in _slices(column.slice(at, 256), limit):
+            yield at + first, at + last, data, starts
+
+
+def _slices(column: pa.Array, limit: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     column = column.cast(pa.large_string()).fill_null("")
-    if not len(column):
-        return
     offsets = np.frombuffer(column.buffers()[1], dtype=np.int64)[column.offset : column.offset + len(column) + 1]
     raw = column.buffers()[2]
     data = np.frombuffer(raw, dtype=np.uint8) if raw is not None else np.zeros(0, dtype=np.uint8)
