@@ -17,10 +17,16 @@ EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]
 _OCTET = "(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 ADDRESS = rf"(?<![0-9.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?[0-9])"
 DATE = r"(?<![0-9])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}/[0-9]{2}/[0-9]{4}|[0-9]{2}\.[0-9]{2}\.[0-9]{4})(?![0-9])"
-CARD = r"(?<![0-9])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])"
 PHONE = r"(?:\+[0-9]{1,3}[ .-]?|(?<![0-9]))(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])"
 SOCIAL = r"(?<![0-9])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9])"
-ANY = "|".join((EMAIL, ADDRESS, DATE, CARD, PHONE, SOCIAL))
+_NO_CARD = "|".join((EMAIL, ADDRESS, DATE, PHONE, SOCIAL))
+# The groups that cards are printed in, with one separator throughout.
+_GROUPS = ((4, 4, 4, 4), (4, 4, 4, 4, 3), (4, 6, 5), (4, 6, 4), (4, 4, 5), (6, 13))
+CARD = "(?:[0-9]{13,19}|" + "|".join(between.join(f"[0-9]{{{n}}}" for n in groups) for groups in _GROUPS for between in " -") + ")"
+# Numbers in a row, up to other personal data: from what looks like a card on, or 13 to 19 digits in any groups.
+_NEXT = f"(?:[ -](?!{_NO_CARD}))?[0-9]"
+NUMBERS = f"(?<![0-9])(?:(?={CARD}(?![0-9]))[0-9](?:{_NEXT})++|[0-9](?:{_NEXT}){{12,18}}+(?!{_NEXT}))"
+ANY = f"{_NO_CARD}|{NUMBERS}"
 
 # Dates from this day on, as many as the product of the two halves: up to June 2100.
 FIRST_DAY, DATE_HALVES = "1900-01-01", (256, 286)
@@ -71,6 +77,27 @@ def _let(value: str, name: str, then: str) -> str:
     return f"transform(array({value}), {name} -> {then})[0]"
 
 
+def _is_card(number: str) -> str:
+    return f"(length({_digits(number)}) BETWEEN 13 AND 19 AND luhn_check({_digits(number)}))"
+
+
+def _cards_apart(found: str) -> str:
+    """SQL that cuts numbers in a row into cards and what lies between them.
+
+    From the left, each card in its usual groups is one piece, and so is every other
+    group of digits. Without such a card, all digits together may be one.
+    """
+    piece = "array_join(slice(groups, at, n), '')"
+    longest = max(map(len, _GROUPS))
+    pieces = f"""aggregate(sequence(1, size(groups)), named_struct('pieces', CAST(array() AS ARRAY<STRING>), 'next', 1),
+        (cut, at) -> IF(at < cut.next, cut, {_let(
+            f"coalesce(get(filter(sequence(1, {longest}), n -> {piece} RLIKE '^{CARD}[ -]?$' AND {_is_card(piece)}), 0), 1)", "n",
+            f"named_struct('pieces', concat(cut.pieces, array({piece})), 'next', at + n)")}),
+        cut -> cut.pieces)"""
+    apart = _let(f"split({found}, '(?<=[ -])')", "groups", pieces)
+    return _let(apart, "pieces", f"IF(NOT exists(pieces, piece -> {_is_card('piece')}) AND {_is_card(found)}, array({found}), pieces)")
+
+
 def pseudonym(found: str, key: str) -> str:
     """SQL for the pseudonym of one match of ``ANY``; what fails validation stays as it is."""
     octet = lambda i: f"CAST(split({found}, '[.]')[{i}] AS INT)"
@@ -85,8 +112,9 @@ def pseudonym(found: str, key: str) -> str:
         return _let(f"datediff(try_to_date({found}, '{form}'), DATE'{FIRST_DAY}')", "day", f"IF(day BETWEEN 0 AND {days - 1}, {moved}, {otherwise})")
 
     slashed = date(DATE_FORMATS["/"], date(DATE_FORMATS["/ "], found))
-    body = _permuted_text(f"left({_digits(found)}, length({_digits(found)}) - 1)", key)
-    card = _let(body, "body", _in_digit_places(found, "concat(body, filter(sequence(0, 9), last -> luhn_check(concat(body, last)))[0])"))
+    body = _permuted_text(f"left({_digits('piece')}, length({_digits('piece')}) - 1)", key)
+    card = _let(body, "body", _in_digit_places("piece", "concat(body, filter(sequence(0, 9), last -> luhn_check(concat(body, last)))[0])"))
+    cards = f"array_join(transform({_cards_apart(found)}, piece -> IF({_is_card('piece')}, {card}, piece)), '')"
     number = _let(_permuted_text(_digits("own"), key), "changed", _in_digit_places("own", "changed"))
     prefix = f"regexp_extract({found}, r'^[+][0-9]{{1,3}}[ .-]?', 0)"
     phone = f"concat({prefix}, {_let(f'substr({found}, length({prefix}) + 1)', 'own', number)})"
@@ -99,8 +127,7 @@ def pseudonym(found: str, key: str) -> str:
         WHEN {found} RLIKE r'^[0-9]{{2}}[.][0-9]{{2}}[.][0-9]{{4}}$' THEN {date(DATE_FORMATS["."], found)}
         WHEN {found} RLIKE r'^[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}$' THEN {slashed}
         WHEN {found} RLIKE r'^{PHONE}$' OR {found} RLIKE r'^{SOCIAL}$' THEN {phone}
-        WHEN luhn_check({_digits(found)}) THEN {card}
-        ELSE {found} END"""
+        ELSE {cards} END"""
 
 
 def pseudonymised(text: str, key: str) -> Column:

@@ -53,6 +53,22 @@ def test_text_around_and_between_is_kept(spark):
     assert got[2].startswith(f"😀{one}\n") and got[2].endswith(f"\n{one}é")
 
 
+def test_values_next_to_other_numbers(spark):
+    cards = ["4111 1111 1111 1111", "4111-1111-1111-1111", "4111111111111111", "3782 822463 10005", "4222 2222 22222"]
+    others = ["555-123-4567", "(555) 123-4567", "123-45-6789", "2001-02-03", "03.02.2001", "12/25/1999", "10.0.0.1", "7@example.org"]
+    numbers = ["12/27", "123", "1234", "12345", "1", "12345678901", "2024 2025"]
+    odd_groups = "40418 949746 08795"
+    values = [*cards, *others, odd_groups]
+    alone = dict(zip(values, changed(spark, values), strict=True))
+    assert all(a != b for a, b in alone.items())
+    pairs = [(a, b) for a in cards + others for b in cards + others + numbers]
+    pairs += [(a, b) for a in numbers for b in cards + others]
+    pairs += [(odd_groups, b) for b in others] + [(a, odd_groups) for a in others]
+    got = changed(spark, [f"{a} {b}" for a, b in pairs])
+    wrong = [(a, b, text) for (a, b), text in zip(pairs, got, strict=True) if text != f"{alone.get(a, a)} {alone.get(b, b)}"]
+    assert not wrong
+
+
 @pytest.mark.parametrize("make", [lambda d: (datetime.date(1900, 1, 1) + datetime.timedelta(d * 36)).isoformat(), lambda d: f"10.{d % 256}.{d // 256}.7", lambda d: f"555-010-{d:04d}"])
 def test_no_two_values_share_a_pseudonym(spark, make):
     values = [make(d) for d in range(2000)]
