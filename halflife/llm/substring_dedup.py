@@ -32,19 +32,24 @@ class SpanHasher:
         mark, and at a line end. So that long sentences don't hide a passage that begins
         or ends inside them, one also ends behind a later word whose hash is the least of
         ``NEARBY`` words on both sides, once ``LONG_SENTENCE`` words have passed without such
-        an end. All this depends on nearby words only: the same passage is cut alike in every document.
+        an end. All this depends on nearby words of the same text only: the same passage is cut
+        alike in every document, and a text alike whatever texts are beside it.
         """
         hashes, begin, end, first_word = self._hasher.words(data, starts)
         n = len(hashes)
         lines = np.concatenate(([0], np.cumsum(data == 10)))
         stops = SENTENCE_ENDS[data[end - 1]]
         stops[:-1] |= lines[begin[1:]] > lines[end[:-1]]
+        n_words = np.diff(first_word)
+        stops[first_word[1:][n_words > 0] - 1] = True
         since = np.arange(n) - np.maximum.accumulate(np.where(stops, np.arange(n), -1)) if n else stops
-        around = np.concatenate((np.full(NEARBY, 2**64 - 1, np.uint64), hashes, np.full(NEARBY, 2**64 - 1, np.uint64)))
-        least = np.min([around[i : i + n] for i in range(2 * NEARBY + 1)], axis=0)
+        # Gaps between the texts keep each word's neighbours within its own.
+        place = np.arange(n) + NEARBY * np.repeat(np.arange(1, len(starts)), n_words)
+        around = np.full(n + NEARBY * len(starts), 2**64 - 1, np.uint64)
+        around[place] = hashes
+        least = np.min([around[place + i] for i in range(-NEARBY, NEARBY + 1)], axis=0)
         stops |= (since > LONG_SENTENCE) & (hashes == least)
         fresh = np.concatenate(([True], stops[:-1])) if n else stops
-        fresh[first_word[:-1][first_word[:-1] < first_word[1:]]] = True
         sentence = np.flatnonzero(fresh)
         text = np.searchsorted(first_word, sentence, side="right") - 1
         # Prefix sums give the hash of any range of words at once.

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
-from halflife.llm.substring_dedup import remove_repeated_passages
+from halflife.llm.substring_dedup import SpanHasher, remove_repeated_passages
 
 
 def prose(rng, n):
@@ -66,3 +67,17 @@ def test_repeats_within_and_odd_rows(spark):
     assert out == {2: [None], 3: [""], 4: ["Short. One."], 5: ["Short. One."], 6: [text, text], None: [text], 8: [" \n "], 9: ["é" * 70_000]}
     df = spark.createDataFrame(rows, "doc_id long, text string, run string")
     assert remove_repeated_passages(df.limit(0)).collect() == []
+
+
+def test_texts_are_cut_alike_whatever_is_beside_them():
+    rng = random.Random(5)
+    texts = [" ".join(prose(rng, 1).strip(".!\n") for _ in range(rng.randint(0, 40))) for _ in range(300)]
+    hasher = SpanHasher(3, 20)
+
+    def cuts(texts):
+        raw = [t.encode() for t in texts]
+        starts = np.cumsum([0, *map(len, raw)])
+        begins, text, *_ = hasher.spans(np.frombuffer(b"".join(raw), dtype=np.uint8), starts)
+        return [(begins[text == i] - starts[i]).tolist() for i in range(len(texts))]
+
+    assert cuts(texts) == [cuts([t])[0] for t in texts]
