@@ -59,9 +59,17 @@ class SpanHasher:
         last = np.maximum(np.arange(len(sentence)) + self._sentences, np.searchsorted(bounds, sentence + self._words))
         of_text = np.searchsorted(sentence, first_word[text + 1]) if n else last
         whole = np.flatnonzero(last <= of_text)
-        a, b = bounds[whole], bounds[last[whole]]
+        # The shortest run up to each sentence, too: else a text's last ones may be in none.
+        until = np.arange(1, len(sentence) + 1)
+        start = np.minimum(until - self._sentences, np.searchsorted(bounds, bounds[1:] - self._words, side="right") - 1)
+        back = np.flatnonzero(start >= (np.searchsorted(sentence, first_word[text]) if n else 0))
+        back = back[last[start[back]] != until[back]]
+        first, last = np.concatenate((whole, start[back])), np.concatenate((last[whole], until[back]))
+        order = np.lexsort((last, first))
+        first, last = first[order], last[order]
+        a, b = bounds[first], bounds[last]
         runs = mix((total[b] - total[a]) * down[a] + (b - a).astype(np.uint64))
-        return begin[sentence], text, whole, last[whole], runs.view(np.int64)
+        return begin[sentence], text, first, last, runs.view(np.int64)
 
 
 def _runs(batches: Iterator[pa.RecordBatch], sentences: int, words: int) -> Iterator[pa.RecordBatch]:
@@ -95,7 +103,7 @@ def _without(texts: pa.Array, repeated: pa.Array, sentences: int, words: int) ->
                 np.add.at(edges, ends[at][again] - sentence_of_text[i], -1)
                 keep = np.cumsum(edges)[:-1] == 0
                 bounds = np.append(begins[sentence_of_text[i] : sentence_of_text[i + 1]], starts[i + 1])
-                raw = raw[np.concatenate((np.ones(bounds[0] - starts[i], dtype=bool), np.repeat(keep, np.diff(bounds))))]
+                raw = raw[np.concatenate((np.full(bounds[0] - starts[i], keep.any()), np.repeat(keep, np.diff(bounds))))]
             out.append(raw.tobytes().decode() if texts[first + i].is_valid else None)
         parts.append(pa.array(out, pa.string()))
     return pa.concat_arrays(parts)
@@ -106,8 +114,8 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """``docs`` with every repeated passage left in one place only.
 
-    From each sentence on, the shortest run of at least ``sentences`` sentences and
-    ``words`` words is hashed. Where runs are equal, white space and the case of A-Z
+    From each sentence on, and up to each sentence, the shortest run of at least
+    ``sentences`` sentences and ``words`` words is hashed. Where runs are equal, white space and the case of A-Z
     aside, the one in the document of smallest id stays, and of several in that document
     the first. Sentences that any other one covers are removed, with the white space
     behind them; the rest of the text stays as it is.

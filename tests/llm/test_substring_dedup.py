@@ -52,7 +52,15 @@ def test_case_of_plain_letters_is_ignored(spark):
     text = prose(random.Random(4), 80).replace("é", "e")
     first, second = cleaned(spark, [(1, text, None), (2, text.upper(), None)])
     assert first.text == text
-    assert len(second.text.split()) < 25
+    assert second.text == ""
+
+
+def test_exact_copies_end_up_empty(spark):
+    rng = random.Random(6)
+    lengths = [[5, 5, 5, 5, 5, 4], [9, 9, 9, 1], [1, 1, 30, 2, 2], [7, 7, 7], [3] * 25]
+    texts = [" \n" + " ".join(" ".join(prose(rng, 1).strip(".!\n") for _ in range(n)) + "." for n in each) for each in lengths]
+    out = cleaned(spark, [(i, text, None) for i, text in enumerate(texts + texts)])
+    assert {r.doc_id: r.text for r in out} == dict(enumerate(texts + [""] * len(texts)))
 
 
 def test_repeats_within_and_odd_rows(spark):
