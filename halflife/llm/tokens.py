@@ -53,11 +53,15 @@ class BatchTokenizer:
     word is then tokenised once and looked up from there on, for the same ids in a
     fraction of the time. About ``remember`` strings are kept at most. Other
     tokenizers get the texts as they are.
+
+    With ``spell_special``, a text that quotes a special token gets ordinary tokens for
+    its characters, never the special id.
     """
 
-    def __init__(self, path: str, remember: int = 500_000) -> None:
+    def __init__(self, path: str, remember: int = 500_000, spell_special: bool = False) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(path)
+        self._tokenizer.encode_special_tokens = spell_special
         one = lambda text: self._tokenizer.encode(text, add_special_tokens=False).ids
         self._by_word = one("Ab., c\nd") == one("Ab") + one(".,") + one("c") + one("d") and one(" \n ") == []
         self._words = _Remembered(self._encode, remember)
