@@ -59,6 +59,49 @@ def table_plan(n_vectors: int, cosine: float, recall: float) -> tuple[int, int]:
     return bits, max(1, math.ceil(math.log(1 - recall) / math.log(1 - same)))
 
 
+def fitted_codes(sample: np.ndarray, n_vectors: int, cosine: float, recall: float, seed: int = 6) -> tuple[int, int, np.ndarray, np.ndarray]:
+    """Bits of a key, number of tables, and the mean and directions of ``learn_codes``.
+
+    Where vectors share a direction, their angles grow as the mean is taken off, and keys
+    agree less often than planned, most of all near the mean. So the quarter of the sample
+    nearest to it is paired with vectors turned to ``cosine``, and tables are added until
+    ``recall`` of the pairs meet in one, and of the sample's own pairs little above ``cosine``,
+    which may lie on both sides of the mean. Where twice the tables don't do, keys get shorter:
+    that costs comparisons, but no links.
+    """
+    bits, n_tables = table_plan(n_vectors, cosine, recall)
+    rng, unit = np.random.default_rng(seed), _unit(sample)
+    central = np.argsort(np.linalg.norm(unit - unit.mean(axis=0), axis=1))[: -(-len(unit) // 4)]
+    some = unit[rng.permutation(len(unit))[:2000]]
+    near = some @ unit.T
+    a, b = np.nonzero((near >= cosine) & (near < (1 + cosine) / 2))
+    chosen = rng.permutation(len(a))[:4000]
+    own = some[a[chosen]], unit[b[chosen]]
+    unit = unit[rng.choice(central, 4000)]
+    aside = rng.normal(size=unit.shape)
+    aside -= (aside * unit).sum(axis=1, keepdims=True) * unit
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-9)
+    turned = _unit(cosine * unit + math.sqrt(1 - cosine**2) * aside)
+    # A few pairs of the sample's own say too little.
+    kinds = [(unit, turned), own] if len(chosen) >= 100 else [(unit, turned)]
+
+    least, most = n_tables, n_tables
+    while True:
+        mean, directions = learn_codes(sample, bits * most)
+        same = [((a - mean) @ directions >= 0) == ((b - mean) @ directions >= 0) for a, b in kinds]
+        while True:
+            agree = (s[:, : bits * most].reshape(len(s), most, bits).all(axis=2) for s in same)
+            met = np.min([np.logical_or.accumulate(keys, axis=1).mean(axis=0) for keys in agree], axis=0)
+            enough = np.flatnonzero(met[least - 1 :] >= recall)
+            if len(enough):
+                n_tables = least + int(enough[0])
+                return bits, n_tables, mean, directions[:, : bits * n_tables]
+            if most == n_tables:
+                break
+            bits, least = bits - 1, 1
+        most = 2 * n_tables
+
+
 def _linked(rows: pa.Table, cosine: float) -> pa.Table:
     """Within a block, or between two, each vector's number of links and the links that
     connect it, counting a pair only in the first table where its keys agree."""
@@ -122,8 +165,7 @@ def near_duplicate_vectors(
     if not n_vectors:
         return everyone.select(F.col("id").alias(id_column), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept"))
 
-    bits, n_tables = table_plan(n_vectors, cosine, recall)
-    mean, directions = learn_codes(sample_matrix(classes, sample), bits * n_tables)
+    bits, n_tables, mean, directions = fitted_codes(sample_matrix(classes, sample), n_vectors, cosine, recall)
     places = 1 << np.arange(bits, dtype=np.int64)
 
     def with_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

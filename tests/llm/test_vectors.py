@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from halflife.llm.nearest import nearest_neighbours
@@ -83,6 +84,21 @@ def test_vector_links_and_groups(spark):
     assert {got[i].component_id for i in range(700, 760)} == {5}
 
 
+@pytest.mark.parametrize("shared", [0.8, 0.95])
+def test_links_of_vectors_with_a_common_direction(spark, shared):
+    rng = np.random.default_rng(8)
+    points = rng.normal(size=(1500, 64)) / 8
+    points[:, 0] += shared / np.sqrt(1 - shared**2)
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    aside = rng.normal(size=(1500, 64))
+    aside -= (aside * points).sum(axis=1, keepdims=True) * points
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    points = np.concatenate((points, 0.952 * points + np.sqrt(1 - 0.952**2) * aside)).astype(np.float32)
+    links, _ = linked_by_brute_force(points)
+    got = near_duplicate_vectors(table(spark, points)).collect()
+    assert sum(r.n_links for r in got) > 0.95 * links.sum()
+
+
 def test_vectors_that_link_with_nothing(spark):
     nan, inf = float("nan"), float("inf")
     extra = [(10, None, "x"), (20, [0.0, 0.0], "x"), (21, [0.0, 0.0], "x"), (30, [1.0, None], "x"), (40, [nan, 1.0], "x"), (50, [inf, 1.0], None), (None, [0.0, 1.0], None), (60, [1.0], None), (70, [], None), (1, [0.0, 1.0], None), (80, [0.0, 1e-30], None)]
