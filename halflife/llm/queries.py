@@ -16,6 +16,8 @@ from halflife.llm.secrets import find_secrets, fit_on_known_secrets
 from halflife.llm.segmentation import sample_segmentations
 from halflife.llm.substring_dedup import remove_repeated_passages
 from halflife.llm.vector_dedup import near_duplicate_vectors
+from halflife.llm.warc import read_archives, write_archives
+from halflife.session import new_work_dir
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -95,3 +97,11 @@ def sampled_segmentations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Two different SentencePiece segmentations of every document, drawn at random."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return sample_segmentations(_table(spark, tables_dir, "documents"), model)
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive every page, then read the archives back: each page's record, its payload's
+    length and digest, and for a revisit the page that has the payload."""
+    files = write_archives(_table(spark, tables_dir, "pages"), new_work_dir(spark, "warc"))
+    page = lambda c: F.substring_index(c, ":", -1).cast("long")
+    return read_archives(files).select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"))
