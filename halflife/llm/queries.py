@@ -17,6 +17,7 @@ from halflife.llm.segmentation import sample_segmentations
 from halflife.llm.substring_dedup import remove_repeated_passages
 from halflife.llm.vector_dedup import near_duplicate_vectors
 from halflife.llm.warc import read_archives, write_archives
+from halflife.llm.whitening import complete_vectors, fit_whitening, identity_error, whiten
 from halflife.session import new_work_dir
 
 
@@ -105,3 +106,20 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     files = write_archives(_table(spark, tables_dir, "pages"), new_work_dir(spark, "warc"))
     page = lambda c: F.substring_index(c, ":", -1).cast("long")
     return read_archives(files).select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector's place on the eight main axes of all vectors, in whole steps of 1/1024,
+    with the distance from the mean and how well the fit holds."""
+    steps = F.transform("embedding", lambda c: F.floor(c.cast("double") * 1024).cast("long") + 100_000)
+    vectors = complete_vectors(_table(spark, tables_dir, "embeddings"), "embedding").select("vec_id", steps.alias("x"))
+    model = fit_whitening(vectors, "x")
+    whitened = whiten(vectors, model, "x")
+    n, sums = F.lit(model.n).cast("long"), F.array(*[F.lit(int(s)) for s in model.sums]).cast("array<long>")
+    off = F.zip_with("x", sums, lambda x, s: n * x - s)
+    deviation = F.aggregate(off, F.lit(0).cast("long"), lambda total, d: total + d * d)
+    explained = F.array(*[F.lit(float(v / model.total_variance)) for v in model.variances]).cast("array<double>")
+    return whitened.select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("axis", "whitened")).select(
+        "vec_id", (F.col("axis") + 1).alias("component"), n.alias("n"), "deviation", "whitened",
+        F.get(explained, "axis").alias("explained"), F.lit(identity_error(whitened)).alias("identity_error"),
+    )
