@@ -10,7 +10,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halflife.llm.tokens import BatchTokenizer
+from halflife.llm.tokens import worker_tokenizer
 
 PIECES = "id long, start long, length long, tokens binary, doc_tokens long, sequence_id long, offset long"
 
@@ -48,7 +48,7 @@ def balanced_pieces(lengths: np.ndarray, sequence_tokens: int, quadratic: float)
 
 
 def _pack(batches: Iterator[pa.RecordBatch], tokenizer_path: str, end_id: int, sequence_tokens: int, group_tokens: int, quadratic: float) -> Iterator[pa.RecordBatch]:
-    tokenizer = BatchTokenizer(tokenizer_path)
+    tokenizer = worker_tokenizer(tokenizer_path)
     next_sequence = TaskContext.get().partitionId() << 32
     names: list[pa.Array] = []
     held: list[np.ndarray] = []

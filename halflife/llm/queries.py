@@ -13,7 +13,7 @@ from halflife.llm.packing import pack_documents
 from halflife.llm.pii import pseudonymise
 from halflife.llm.quality import fit_grade_model, with_grades
 from halflife.llm.secrets import find_secrets, fit_on_known_secrets
-from halflife.llm.segmentation import sample_segmentations
+from halflife.llm.segmentation import decode_pieces, sample_segmentations
 from halflife.llm.substring_dedup import remove_repeated_passages
 from halflife.llm.vector_dedup import near_duplicate_vectors
 from halflife.llm.warc import read_archives, write_archives
@@ -95,9 +95,12 @@ def documents_with_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sampled_segmentations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Two different SentencePiece segmentations of every document, drawn at random."""
+    """Two different SentencePiece segmentations of every document, drawn at random, and whether
+    their pieces decode to exactly its text."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return sample_segmentations(_table(spark, tables_dir, "documents"), model)
+    drawn = sample_segmentations(_table(spark, tables_dir, "documents"), model, with_text=True)
+    decoded = decode_pieces(drawn, model, text_column="decoded")
+    return decoded.select("doc_id", "sample", "pieces", "log_probability", "inclusion", (F.col("decoded") == F.col("text")).alias("restored"))
 
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,11 +22,14 @@ from pyspark.sql import functions as F
 
 from halflife.llm.columns import quoted
 from halflife.llm.text_hashing import mix
+from halflife.llm.worker import kept
 
 SPACE = "▁"
 _CHUNK = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 _STEP = np.uint64(0x9E3779B97F4A7C15)
-BATCH_CHARACTERS = 4_000_000
+BATCH_CHARACTERS = 500_000
+# Stands for the character U+2581 of a text, which else means a space. No text holds it.
+QUOTED_MARK = "\ud800"
 MARK_BITS = 18
 
 
@@ -76,14 +79,17 @@ class Vocabulary:
             self.by_length[n] = (keys[order], np.array([i for _, i, _ in own])[order], np.array([s for _, _, s in own])[order])
 
     @staticmethod
-    def keys(windows: np.ndarray) -> np.ndarray:
-        """A 64-bit key of each row of characters."""
-        out = np.zeros(len(windows), dtype=np.uint64)
-        for column in windows.T:
-            out += column
-            out += np.uint64(1)
-            out *= _STEP
-            out ^= out >> np.uint64(29)
+    def longer_keys(keys: np.ndarray, letters: np.ndarray) -> np.ndarray:
+        """64-bit keys of strings that are one letter longer than those of ``keys``."""
+        keys = (keys + letters + np.uint64(1)) * _STEP
+        return keys ^ (keys >> np.uint64(29))
+
+    @classmethod
+    def keys(cls, strings: np.ndarray) -> np.ndarray:
+        """A 64-bit key of each row of letters."""
+        out = np.zeros(len(strings), dtype=np.uint64)
+        for column in strings.T:
+            out = cls.longer_keys(out, column)
         return out
 
 
@@ -104,12 +110,16 @@ class Lattice:
         self.last = ends + np.arange(len(chunks))
         starts, stops, ids, weights = [], [], [], []
         single = np.zeros(len(letters), dtype=bool)
-        for n, (keys, piece, score) in vocabulary.by_length.items():
-            at = np.flatnonzero(left >= n)
-            if len(at):
-                wanted = vocabulary.keys(letters[at[:, None] + np.arange(n)])
-                likely = vocabulary.marks[n][wanted >> np.uint64(64 - MARK_BITS)]
-                at, wanted = at[likely], wanted[likely]
+        open_at, open_keys = np.arange(len(letters)), np.zeros(len(letters), dtype=np.uint64)
+        for n in range(1, max(vocabulary.by_length) + 1):
+            if n > 1:
+                longer = left[open_at] >= n
+                open_at, open_keys = open_at[longer], open_keys[longer]
+            open_keys = vocabulary.longer_keys(open_keys, letters[open_at + (n - 1)])
+            if len(open_at) and n in vocabulary.by_length:
+                keys, piece, score = vocabulary.by_length[n]
+                likely = vocabulary.marks[n][open_keys >> np.uint64(64 - MARK_BITS)]
+                at, wanted = open_at[likely], open_keys[likely]
                 place = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
                 hit = keys[place] == wanted
                 at, place = at[hit], place[hit]
@@ -138,7 +148,8 @@ class Lattice:
         running = np.cumsum(np.exp(self.log_p))
         before = np.concatenate(([0], running))[self.first_way[stop]]
         self.rising = stop + np.minimum(running - before, 1 - 1e-7)
-        self.rising[self.first_way[1:][np.diff(self.first_way) > 0] - 1] = np.unique(stop) + 1 - 1e-7
+        ended = np.flatnonzero(np.diff(self.first_way))
+        self.rising[self.first_way[ended + 1] - 1] = ended + 1 - 1e-7
 
     @staticmethod
     def _spelt(vocabulary: Vocabulary, letters: np.ndarray) -> np.ndarray:
@@ -223,22 +234,26 @@ def best_paths(lattice: Lattice, draws: list[tuple[np.ndarray, np.ndarray]], rng
         counts = np.concatenate((old_counts[:chunk], [branch - begin + len(own)], fresh_counts[chunk + 1 :]))
 
 
+def _letter_bytes(letter: str) -> bytes:
+    return (SPACE if letter == QUOTED_MARK else letter).encode("utf-8", "replace")
+
+
 def _ids(vocabulary: Vocabulary, lattice: Lattice, ways: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """A path's piece ids in reading order; characters without a piece as bytes."""
     ends = np.cumsum(counts)
     order = np.repeat(ends + ends - counts - 1, counts) - np.arange(len(ways))
     pieces = lattice.piece[ways[order]]
     if (pieces >= vocabulary.size).any():
-        spelt = [[p] if p < vocabulary.size else [vocabulary.bytes[b] for b in chr(p - vocabulary.size).encode("utf-8", "replace")] for p in pieces.tolist()]
+        spelt = [[p] if p < vocabulary.size else [vocabulary.bytes[b] for b in _letter_bytes(chr(p - vocabulary.size))] for p in pieces.tolist()]
         pieces = np.array([p for s in spelt for p in s])
     return pieces.astype(np.int32)
 
 
-def _sampled(batches: Iterator[pa.RecordBatch], model_path: str, k: int, seed: int) -> Iterator[pa.RecordBatch]:
-    vocabulary = Vocabulary(model_path)
+def _sampled(batches: Iterator[pa.RecordBatch], model_path: str, k: int, seed: int, with_text: bool = False) -> Iterator[pa.RecordBatch]:
+    vocabulary = kept(("vocabulary", model_path), lambda: Vocabulary(model_path))
 
     def part(ids: list[int | None], texts: list[str]) -> pa.RecordBatch:
-        chunks = [_CHUNK.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
+        chunks = [_CHUNK.findall(SPACE + t.replace(SPACE, QUOTED_MARK).replace(" ", SPACE)) if t else [] for t in texts]
         numbers = _Numbers()
         chunk = np.fromiter(map(numbers.__getitem__, chain.from_iterable(chunks)), dtype=np.int64)
         lattice = Lattice(vocabulary, list(numbers)) if numbers else None
@@ -263,7 +278,11 @@ def _sampled(batches: Iterator[pa.RecordBatch], model_path: str, k: int, seed: i
                 for c, v in zip(columns, (name, rank, _ids(vocabulary, lattice, ways, counts), log_p, included), strict=True):
                     c.append(v)
         types = (pa.int64(), pa.int32(), pa.list_(pa.int32()), pa.float64(), pa.float64())
-        return pa.record_batch([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=["id", "sample", "pieces", "log_probability", "inclusion"])
+        out = pa.record_batch([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=["id", "sample", "pieces", "log_probability", "inclusion"])
+        if with_text:
+            row = np.cumsum(np.array(columns[1]) == 1) - 1
+            out = out.append_column("text", pa.array(texts, pa.string()).take(pa.array(row)))
+        return out
 
     for batch in batches:
         ids, texts = batch.column(0).to_pylist(), batch.column(1).fill_null("").to_pylist()
@@ -273,21 +292,23 @@ def _sampled(batches: Iterator[pa.RecordBatch], model_path: str, k: int, seed: i
             yield part(ids[own:last], texts[own:last])
 
 
-def sample_segmentations(docs: DataFrame, model_path: str, k: int = 2, seed: int = 0, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def sample_segmentations(docs: DataFrame, model_path: str, k: int = 2, seed: int = 0, id_column: str = "doc_id", text_column: str = "text", with_text: bool = False) -> DataFrame:
     """``k`` different segmentations of each text, drawn by probability without replacement.
 
     Returns ``id_column``, ``sample`` (from 1, in the order of the draw), ``pieces`` (ids that
     decode to exactly the text), ``log_probability`` and ``inclusion``, the chance of such a
     path to be among the k given the noise of the next one: dividing by it makes sums over
     the sample unbiased. A text with fewer ways to cut it has that many rows, each with
-    inclusion 1; an empty or null text has one without pieces.
+    inclusion 1; an empty or null text has one without pieces. ``with_text`` adds the text (empty
+    for null) as ``text``.
 
     The draw depends on ``seed``, the id and the text alone, so repeated rows get the same
     and a lost task repeats it. A null id counts as 0. Other columns are not looked at.
     """
     texts = docs.select(F.col(quoted(id_column)).cast("long").alias("id"), F.col(quoted(text_column)).cast("string").alias("text"))
     schema = "id long, sample int, pieces array<int>, log_probability double, inclusion double"
-    return texts.mapInArrow(lambda b: _sampled(b, model_path, k, seed), schema).withColumnRenamed("id", id_column)
+    schema += ", text string" * with_text
+    return texts.mapInArrow(lambda b: _sampled(b, model_path, k, seed, with_text), schema).withColumnRenamed("id", id_column)
 
 
 def decode_pieces(rows: DataFrame, model_path: str, pieces_column: str = "pieces", text_column: str = "text") -> DataFrame:
@@ -295,7 +316,7 @@ def decode_pieces(rows: DataFrame, model_path: str, pieces_column: str = "pieces
 
     @F.arrow_udf("string")
     def decoded(pieces: pa.Array) -> pa.Array:
-        model = sentencepiece.SentencePieceProcessor(model_file=model_path)
+        model = kept(("pieces", model_path), lambda: sentencepiece.SentencePieceProcessor(model_file=model_path))
         return pa.array([None if p is None else model.decode(p) for p in pieces.to_pylist()], pa.string())
 
     return rows.withColumn(text_column, decoded(F.col(quoted(pieces_column))))

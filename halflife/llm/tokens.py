@@ -9,6 +9,8 @@ from itertools import chain
 import numpy as np
 from tokenizers import Tokenizer
 
+from halflife.llm.worker import kept
+
 Ids = tuple[np.ndarray, np.ndarray]  # all ids in a row, and how many each string has
 MARKS = ".,"
 
@@ -87,3 +89,8 @@ class BatchTokenizer:
         ids, lengths = self._chunks.ids(chain.from_iterable(chunks))
         ends = np.concatenate(([0], np.cumsum(lengths)))[np.cumsum([0, *map(len, chunks)])]
         return ids, np.diff(ends)
+
+
+def worker_tokenizer(path: str, spell_special: bool = False) -> BatchTokenizer:
+    """This Python worker's tokenizer for a file, with the words it remembers from earlier tasks."""
+    return kept(("tokenizer", path, spell_special), lambda: BatchTokenizer(path, spell_special=spell_special))

@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import sentencepiece
 
+from halflife.llm.queries import sampled_segmentations
 from halflife.llm.segmentation import Vocabulary, decode_pieces, sample_segmentations
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -54,7 +55,7 @@ def test_samples_follow_the_probabilities(spark):
 
 def test_pieces_decode_to_the_text(spark):
     rng = random.Random(2)
-    alphabet = ["the", " ", "  ", "\n", "été", "ß", "字", "😀", "\t", "<s>", "<0x41>", "x", "ing", "\x07", "梦", "."]
+    alphabet = ["the", " ", "  ", "\n", "été", "ß", "字", "😀", "\t", "<s>", "<0x41>", "x", "ing", "\x07", "梦", ".", "▁"]
     texts = ["".join(rng.choices(alphabet, k=rng.randint(1, 300))) for _ in range(80)] + ["", None, " ", "a" * 20_000, "\n"]
     df = spark.createDataFrame([(i, t, i) for i, t in enumerate(texts)], "doc_id long, text string, sample int").repartition(3)
     out = decode_pieces(sample_segmentations(df, MODEL, 2), MODEL).collect()
@@ -76,3 +77,11 @@ def test_repeatable_by_row_and_odd_rows(spark):
     assert once[:4] == [once[0], once[0], once[2], once[2]]
     assert draw(df.limit(0)) == []
     assert sentencepiece.SentencePieceProcessor(model_file=MODEL).decode(list(once[0][2])) == "same text here"
+
+
+def test_query_restores_every_text(spark, tmp_path):
+    rows = [(1, "Some words ▁ and  more"), (2, None), (3, ""), (4, "été " * 5000), (4, "another text")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = sampled_segmentations(spark, str(tmp_path)).collect()
+    assert sorted((r.doc_id, r.sample) for r in got) == [(1, 1), (1, 2), (2, 1), (3, 1), (4, 1), (4, 1), (4, 2), (4, 2)]
+    assert all(r.restored for r in got)
