@@ -36,10 +36,17 @@ NO_PRODUCT = "no_product"
 SCORABLE = "scorable"
 
 
+def _leaves_list_open(text: Column) -> Column:
+    """Whether a value can't end the list it is put in. Where a bracket follows a brace, the value
+    is tried as the field of an object: there, a bracket too many is an error."""
+    inside = F.from_json(F.concat(F.lit('{"value":'), text, F.lit("}")), "value STRUCT<user_id: STRING>", _PARSE_OPTIONS)
+    return ~text.rlike(r"\}\s*\]") | inside["value"].isNotNull()
+
+
 def _parsed(value: Column) -> Column:
     """The fields and ``_object``: true for a JSON object, null for anything else."""
     text = value.cast("string")
-    closed = F.when(text.rlike(r"\}\s*$"), F.concat(F.lit("["), text, F.lit("]")))
+    closed = F.when(text.rlike(r"\}\s*$") & _leaves_list_open(text), F.concat(F.lit("["), text, F.lit("]")))
     listed = F.array(F.from_json(closed, _PARSE_SCHEMA, _PARSE_OPTIONS))
     alone = lambda found: (F.size(found) == 1) & F.get(found, 0).isNotNull()
     fields = lambda found: F.struct(*[F.get(found, 0)[f].alias(f) for f in EVENT_FIELDS], F.lit(True).alias("_object"))

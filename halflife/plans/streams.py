@@ -10,19 +10,22 @@ its final result as a DataFrame read back from what it wrote.
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from halflife.config import CLICK_TOPIC, ScoringConfig
 from halflife.operators import serving as S
 from halflife.operators.events import encode_events
 from halflife.session import new_work_dir
 from halflife.sinks.event_table import land_records, new_load_id, read_events
+from halflife.sinks.kv import StoreWriter
 from halflife.sinks.serving_table import read_serving_table
 from halflife.sources.bus import read_bus_records, stream_bus_records
 from halflife.sources.catalog import category_index, load_catalog
-from halflife.sources.tables import read_table, stream_table, table_path
+from halflife.sources.tables import rate_counter, read_table, stream_table, table_path
 from halflife.streaming import jobs as J
 from halflife.streaming.reports import batch_latency
 
@@ -98,6 +101,31 @@ def tombstones(changelog: DataFrame) -> DataFrame:
     return final_lists(changelog).where(F.size("recs") == 0).select("user_id", "updated_ms")
 
 
+def start_recommender(
+    spark: SparkSession,
+    records: DataFrame,
+    catalog: DataFrame,
+    work: str,
+    clock: str = "event",
+    trigger: J.Trigger = J.Trigger(),
+    name: str = "clickstream_to_store",
+    writer_factory: Callable[[int], StoreWriter] | None = None,
+) -> list[StreamingQuery]:
+    """Start the whole job: a query that scores the bus stream, with sweeps, enriches the lists
+    from the catalog and writes them to the store in batches with a 30 s TTL, and one beside it
+    that lands the decoded events and the quarantined records as tables. Without a
+    ``writer_factory`` the store's commands go to a journal at ``work/journal``."""
+    log = J.scored_changelog(records, MINUTE_SCORER, clock=clock, include_unscorable=clock == "processing")
+    store = J.store_writer_batch(catalog, f"{work}/journal", f"{work}/changelog", writer_factory)
+    landing = J.landing(spark, records, f"{work}/events", f"{work}/quarantine", f"{work}/landing-checkpoint")
+    scoring = J.start(log.writeStream.outputMode("update").foreachBatch(store), name, f"{work}/checkpoint", trigger)
+    try:
+        return [scoring, J.start(landing, f"{name}_landing", f"{work}/landing-checkpoint", trigger)]
+    except Exception:
+        scoring.stop()
+        raise
+
+
 def recommender_to_store(
     spark: SparkSession,
     records: DataFrame,
@@ -106,44 +134,22 @@ def recommender_to_store(
     clock: str = "event",
     trigger: J.Trigger = J.Trigger(),
     name: str = "clickstream_to_store",
-    land: bool = True,
-) -> str:
-    """The whole job: bus stream, decode, stateful scoring with sweeps, catalog
-    enrichment per micro-batch and batched store writes with a 30 s TTL.
-    With ``land`` a second query on the same stream lands the decoded events
-    and the quarantined records as tables. Returns the folder of the store's
-    command journal."""
-    if land:
-        J.land_stream(
-            spark, records, f"{work}/events", f"{work}/quarantine", f"{work}/landing-checkpoint",
-            name=f"{name}_landing", trigger=trigger,
-        )
-    include_unscorable = clock == "processing"
-    log = J.scored_changelog(
-        records, MINUTE_SCORER, clock=clock, sweeps=True, prune_state=True,
-        include_unscorable=include_unscorable,
-    )
-    journal = f"{work}/journal"
-    fn = J.store_writer_batch(catalog, journal, f"{work}/changelog")
-    writer = log.writeStream.outputMode("update").foreachBatch(fn)
-    if clock == "processing":
-        J.run_until_consumed(writer, name, f"{work}/checkpoint", timeout_s=trigger.timeout_s)
-    else:
-        J.run(writer, name, f"{work}/checkpoint", trigger)
-    return journal
+    writer_factory: Callable[[int], StoreWriter] | None = None,
+) -> None:
+    """Run the whole job (see ``start_recommender``): to the end of the available input, or with
+    an interval until one of its queries is stopped. If one fails, both stop, with its error."""
+    J.supervise(start_recommender(spark, records, catalog, work, clock, trigger, name, writer_factory), trigger)
 
 
 def processing_clock_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The scorer as it runs in production: processing-time clock, per-call
     decay, prune and cap, 2 s sweeps, emitting on input and on timers. Runs
     until the input is consumed and a few sweeps have fired."""
-    work = new_work_dir(spark, "processing-clock")
-    log = J.scored_changelog(
-        bus_stream(spark, tables_dir), MINUTE_SCORER, clock="processing", sweeps=True,
-        prune_state=True, include_unscorable=True,
-    )
+    work, trigger = new_work_dir(spark, "processing-clock"), J.Trigger(available_now=False)
+    log = J.scored_changelog(bus_stream(spark, tables_dir), MINUTE_SCORER, clock="processing", include_unscorable=True)
     writer = log.writeStream.outputMode("update").foreachBatch(J.per_batch_folder(f"{work}/changelog"))
-    J.run_until_consumed(writer, "stream_processing_clock", f"{work}/checkpoint")
+    queries = [J.start(writer, "stream_processing_clock", f"{work}/checkpoint", trigger)]
+    J.supervise(queries, trigger, J.consumed(queries))
     return J.read_changelog(spark, f"{work}/changelog").select("user_id", "updated_ms", "recs", "batch_id")
 
 
@@ -151,12 +157,10 @@ def clickstream_to_store_stream(spark: SparkSession, tables_dir: str) -> DataFra
     """The whole job on the processing clock: landing and quarantine, stateful
     scoring with sweeps, enrichment and batched store writes. Returns the
     store's content when the run stops (live keys by the 30 s TTL)."""
-    work = new_work_dir(spark, "to-store-processing")
-    journal = recommender_to_store(
-        spark, bus_stream(spark, tables_dir), _catalog(spark, tables_dir), work, clock="processing",
-        name="clickstream_to_store",
-    )
-    return J.store_at(J.read_journal(spark, journal), time.time() * 1000.0, STORE_TTL_S)
+    work, trigger = new_work_dir(spark, "to-store-processing"), J.Trigger(available_now=False)
+    queries = start_recommender(spark, bus_stream(spark, tables_dir), _catalog(spark, tables_dir), work, "processing", trigger)
+    J.supervise(queries, trigger, J.consumed(queries))
+    return J.store_at(J.read_journal(spark, f"{work}/journal"), time.time() * 1000.0, STORE_TTL_S)
 
 
 # --- landing -----------------------------------------------------------------------------
@@ -242,6 +246,16 @@ def mock_traffic_to_bus(spark: SparkSession, tables_dir: str, target: str | dict
     return spark.read.parquet(out).select(F.col("counter").alias("value"), "key", F.col("value").alias("record"))
 
 
+def start_traffic(
+    spark: SparkSession, catalog: DataFrame, target: str | dict[str, str], checkpoint: str, rows_per_second: int = 1000, partitions: int = 16
+) -> StreamingQuery:
+    """Start sending synthetic clicks to the bus (Kafka options, or a folder standing in for the
+    topic) at a steady rate, until the returned query is stopped."""
+    events = J.synth_stream(rate_counter(spark, rows_per_second, partitions), catalog, category_index(catalog))
+    writer = J.bus_writer(J.encoded_traffic(events), target, CLICK_TOPIC)
+    return J.start(writer, "synthetic_traffic", checkpoint, J.Trigger(available_now=False))
+
+
 def publish_events_to_bus(spark: SparkSession, tables_dir: str, target: str | dict | None = None) -> DataFrame:
     """Re-publish decoded click events (with a user) as keyed records."""
     work = new_work_dir(spark, "publish")

@@ -7,8 +7,9 @@ checkpoint. Sinks that are not transactional are written per micro-batch with
 so a replayed batch replaces its own output.
 
 ``run`` drives a query to the end of the available input (``availableNow``)
-and waits for it; with an interval the query runs until it is stopped. A job has no
-time limit unless the caller sets one, and then reaching it is an error.
+and waits for it; with an interval the query runs until it is stopped. ``supervise`` does so
+for several queries that make up one job. A job has no time limit unless the caller sets
+one, and then reaching it is an error.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ from halflife.sinks.event_table import land_records
 from halflife.sinks.kv import JOURNAL_SCHEMA, StoreWriter, journal_factory
 from halflife.sinks.serving_table import merge_changes
 from halflife.sources.bus import IDENTITY, sink_options
+from halflife.streaming.deliveries import first_deliveries
 from halflife.streaming.scorer import score_stream
 
 @dataclass(frozen=True)
@@ -54,65 +56,66 @@ def stop_between_batches(q: StreamingQuery, wait_s: float = 5.0) -> None:
     q.stop()
 
 
-def run(writer: DataStreamWriter, name: str, checkpoint: str, trigger: Trigger = Trigger()) -> StreamingQuery:
-    """Start a named, checkpointed query and wait for it as ``trigger`` says."""
+def start(writer: DataStreamWriter, name: str, checkpoint: str, trigger: Trigger = Trigger()) -> StreamingQuery:
+    """Start a named, checkpointed query without waiting for it."""
     w = writer.queryName(name).option("checkpointLocation", checkpoint)
-    q = (w.trigger(availableNow=True) if trigger.available_now else w.trigger(processingTime=trigger.interval or "1 second")).start()
-    target = trigger.stop_after_batches
-    if target is None:
-        # Without a limit this returns when the query has ended or was stopped.
-        ended = q.awaitTermination(trigger.timeout_s) if trigger.timeout_s is not None else q.awaitTermination() or True
-        if not ended:
-            q.stop()
-            raise TimeoutError(f"query {name} did not finish in {trigger.timeout_s} s")
-        return q
-    deadline = time.time() + (trigger.timeout_s or float("inf"))
-    while q.isActive and len([p for p in q.recentProgress if p.get("numInputRows", 0) > 0]) < target:
-        if time.time() > deadline:
-            q.stop()
-            raise TimeoutError(f"query {name} did not finish {target} batches in {trigger.timeout_s} s")
-        time.sleep(0.2)
-    stop_between_batches(q)
-    ex = q.exception()
-    if ex is not None:
-        raise ex
-    return q
+    return (w.trigger(availableNow=True) if trigger.available_now else w.trigger(processingTime=trigger.interval or "1 second")).start()
 
 
-def run_until_consumed(
-    writer: DataStreamWriter,
-    name: str,
-    checkpoint: str,
-    interval: str = "1 second",
-    settle_s: float = 6.0,
-    timeout_s: float | None = None,
-) -> StreamingQuery:
-    """Run a processing-time query until its input is consumed, let it keep
-    running ``settle_s`` seconds more (so processing-time timers fire), then stop.
-    Lists that would fade later than that are left as they then are.
-    A processing-clock query with live timers never becomes idle by itself."""
-    q = writer.queryName(name).option("checkpointLocation", checkpoint).trigger(processingTime=interval).start()
-    deadline = time.time() + (timeout_s or float("inf"))
-    consumed_at = None
+def batches_with_input(q: StreamingQuery) -> int:
+    return len([p for p in q.recentProgress if p.get("numInputRows", 0) > 0])
+
+
+def supervise(queries: list[StreamingQuery], trigger: Trigger = Trigger(), done: Callable[[], bool] = lambda: False) -> None:
+    """Wait for queries that do one job together.
+
+    With an interval they run side by side until one is stopped or ``done`` says so; over available
+    input, until all have ended. Whatever ends the wait, no query is left running. The error of
+    one that fails, or of a passed time limit, is raised.
+    """
+    deadline = time.time() + (trigger.timeout_s if trigger.timeout_s is not None else float("inf"))
     try:
-        while q.isActive and time.time() < deadline:
-            if consumed_at is None:
-                seen = any(p.get("numInputRows", 0) > 0 for p in q.recentProgress)
-                if seen and not q.status.get("isDataAvailable", True):
-                    consumed_at = time.time()
-            elif time.time() - consumed_at >= settle_s:
-                break
-            time.sleep(0.2)
-        if consumed_at is None:
-            raise TimeoutError(f"query {name} did not consume its input in {timeout_s} s")
+        while not done():
+            running = [q for q in queries if q.isActive]
+            failed = next((e for e in (q.exception() for q in queries if q not in running) if e is not None), None)
+            if failed is not None:
+                raise failed
+            if not running or (len(running) < len(queries) and not trigger.available_now):
+                return
+            if time.time() > deadline:
+                raise TimeoutError(f"{', '.join(q.name for q in running)} did not finish in {trigger.timeout_s} s")
+            running[0].awaitTermination(0.2)
     finally:
-        stop_between_batches(q)
-    ex = q.exception()
-    if ex is not None:
-        raise ex
+        for q in queries:
+            if q.isActive:
+                stop_between_batches(q)
+    for q in queries:
+        if q.exception() is not None:
+            raise q.exception()
+
+
+def run(writer: DataStreamWriter, name: str, checkpoint: str, trigger: Trigger = Trigger()) -> StreamingQuery:
+    """Start a named, checkpointed query and wait for it as ``trigger`` says."""
+    q = start(writer, name, checkpoint, trigger)
+    most = trigger.stop_after_batches
+    supervise([q], trigger, lambda: most is not None and batches_with_input(q) >= most)
     return q
 
 
+def consumed(queries: list[StreamingQuery], settle_s: float = 6.0) -> Callable[[], bool]:
+    """True once all queries have read their input, and ``settle_s`` seconds more for timers to fire.
+    A processing-clock query with live timers never becomes idle by itself. Lists that would
+    fade later than that are left as they then are."""
+    since: list[float] = []
+
+    def done() -> bool:
+        if not since and all(batches_with_input(q) and not q.status.get("isDataAvailable", True) for q in queries):
+            since.append(time.time())
+        return bool(since) and time.time() - since[0] >= settle_s
+
+    return done
+
+
 def per_batch_folder(path: str, fn: Callable[[DataFrame, int], DataFrame | None] | None = None):
     """A foreachBatch function that writes each batch to ``path/batch_id=<id>``,
     replacing the folder when a batch is replayed."""
@@ -127,32 +130,31 @@ def per_batch_folder(path: str, fn: Callable[[DataFrame, int], DataFrame | None]
 
 # --- bus to events ---------------------------------------------------------------------
 
-def watermarked(records: DataFrame, delay: str) -> DataFrame:
-    """Watermark on the arrival time: the clock of sweep timers. It drops no record."""
-    return records.withWatermark("timestamp", delay)
+def unique_events(records: DataFrame, *columns: str) -> DataFrame:
+    """Decoded events (or ``columns`` of them) without redelivered copies, across micro-batches
+    and restarts. However late a record or its copy comes, it counts exactly once. Records are
+    decoded first, so payloads are not shuffled."""
+    decoded = E.decode_events(records)
+    return first_deliveries(decoded.select(*IDENTITY, *columns) if columns else decoded)
 
 
-def unique_events(records: DataFrame) -> DataFrame:
-    """Decoded events without redelivered copies, across micro-batches and restarts.
+def weighted_stream(
+    records: DataFrame, cfg: ScoringConfig, include_unscorable: bool = False, clocked: bool = False
+) -> DataFrame:
+    """Unique, weighted events (user_id, product_id, weight, arrival_ms) of users, with those
+    without a product if wanted.
 
-    However late a record or its copy comes, it counts exactly once: the identities of
-    all records seen stay in the state store, a few bytes of disk for each, spread over
-    its partitions. Records are decoded first, so payloads are not shuffled.
+    ``clocked`` puts a watermark on the arrival time, the clock of sweep timers. It stands
+    behind the removal of copies, and nothing after it looks at the time, so it drops no record.
     """
-    return E.decode_events(records).dropDuplicates(IDENTITY)
-
-
-def weighted_stream(records: DataFrame, cfg: ScoringConfig) -> DataFrame:
-    """Unique, weighted events (user, product, weight, arrival_ms)."""
-    return E.weighted_events(unique_events(records), cfg.weights, cfg.default_weight).select(
-        "user_id", "product_id", "weight", "arrival_ms"
-    )
-
-
-def accepted_stream(records: DataFrame, cfg: ScoringConfig) -> DataFrame:
-    """Unique events with a user, product or not, weighted."""
-    d = unique_events(records).where(F.col("user_id").isNotNull())
-    return d.select(
+    events = unique_events(records, "user_id", "product_id", "event_type", "arrival_ts")
+    wanted = F.col("user_id").isNotNull() & (F.lit(include_unscorable) | F.col("product_id").isNotNull())
+    if clocked:
+        events = events.withWatermark("arrival_ts", "0 seconds")
+        # A condition on the arrival time stays above the watermark: records without a user
+        # move the clock too.
+        wanted = F.when(F.col("arrival_ts").isNotNull(), wanted)
+    return events.where(wanted).select(
         "user_id",
         "product_id",
         event_weight("event_type", cfg.weights, cfg.default_weight).alias("weight"),
@@ -181,8 +183,7 @@ def scored_changelog(
 
     On the event clock, the watermark on arrival time drives the sweep timers.
     """
-    src = watermarked(records, "0 seconds") if clock == "event" and sweeps else records
-    ev = accepted_stream(src, cfg) if include_unscorable else weighted_stream(src, cfg)
+    ev = weighted_stream(records, cfg, include_unscorable, clocked=clock == "event" and sweeps)
     return rounded(score_stream(ev, cfg, clock=clock, sweeps=sweeps, prune_state=prune_state))
 
 
@@ -269,6 +270,18 @@ def store_at(journal: DataFrame, at_ms: float, ttl_s: float) -> DataFrame:
 
 # --- landing ----------------------------------------------------------------------------
 
+def landing(spark: SparkSession, records: DataFrame, events_path: str, quarantine_path: str, checkpoint: str) -> DataStreamWriter:
+    """A writer that lands the bus stream: each micro-batch is merged into the event and
+    quarantine tables on record identity. Its load id joins the query's id, which a
+    checkpoint keeps through restarts and shares with no other, and the batch id."""
+
+    def fn(batch: DataFrame, batch_id: int) -> None:
+        query = json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+        land_records(spark, batch, events_path, quarantine_path, f"stream-{query}-{batch_id}", persist=True)
+
+    return records.writeStream.foreachBatch(fn)
+
+
 def land_stream(
     spark: SparkSession,
     records: DataFrame,
@@ -278,15 +291,8 @@ def land_stream(
     name: str = "land_bus",
     trigger: Trigger = Trigger(),
 ) -> StreamingQuery:
-    """Land the bus stream: each micro-batch is merged into the event and
-    quarantine tables on record identity. Its load id joins the query's id, which a
-    checkpoint keeps through restarts and shares with no other, and the batch id."""
-
-    def fn(batch: DataFrame, batch_id: int) -> None:
-        query = json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
-        land_records(spark, batch, events_path, quarantine_path, f"stream-{query}-{batch_id}", persist=True)
-
-    return run(records.writeStream.foreachBatch(fn), name, checkpoint, trigger)
+    """Run ``landing`` as a query of its own."""
+    return run(landing(spark, records, events_path, quarantine_path, checkpoint), name, checkpoint, trigger)
 
 
 # --- streaming aggregate ------------------------------------------------------------------
@@ -361,6 +367,18 @@ def encoded_traffic(events: DataFrame) -> DataFrame:
     return events.select(F.col("value").alias("counter"), F.col("user_id").alias("key"), E.event_json().alias("value"))
 
 
+def bus_writer(records: DataFrame, target: str | dict[str, str], topic: str) -> DataStreamWriter:
+    """A writer of keyed records to a bus topic, gzip-compressed. ``target`` is Kafka
+    options (see ``sources.bus.kafka_options``) or a folder standing in for the
+    topic (Parquet with gzip compression)."""
+    if isinstance(target, dict):
+        w = records.select(F.col("key").cast("string"), F.col("value").cast("string")).writeStream.format("kafka")
+        w = w.options(**sink_options(target, topic))
+    else:
+        w = records.writeStream.format("parquet").option("path", target).option("compression", "gzip")
+    return w.outputMode("append")
+
+
 def to_bus(
     records: DataFrame,
     target: str | dict[str, str],
@@ -369,31 +387,29 @@ def to_bus(
     topic: str,
     trigger: Trigger = Trigger(),
 ) -> StreamingQuery:
-    """Publish keyed records to a bus topic, gzip-compressed. ``target`` is Kafka
-    options (see ``sources.bus.kafka_options``) or a folder standing in for the
-    topic (Parquet with gzip compression)."""
-    if isinstance(target, dict):
-        w = records.select(F.col("key").cast("string"), F.col("value").cast("string")).writeStream.format("kafka")
-        w = w.options(**sink_options(target, topic))
-    else:
-        w = records.writeStream.format("parquet").option("path", target).option("compression", "gzip")
-    return run(w.outputMode("append"), name, checkpoint, trigger)
+    """Publish keyed records to a bus topic (see ``bus_writer``)."""
+    return run(bus_writer(records, target, topic), name, checkpoint, trigger)
 
 
 __all__ = [
     "Trigger",
     "affinity_sums_stream",
+    "bus_writer",
     "changelog_to_store",
+    "consumed",
     "encoded_traffic",
     "land_stream",
+    "landing",
     "last_per_user",
     "merge_serving_stream",
     "read_changelog",
     "read_journal",
     "run",
     "scored_changelog",
+    "start",
     "store_at",
     "store_writer_batch",
+    "supervise",
     "synth_stream",
     "to_bus",
     "write_changelog",

@@ -151,6 +151,27 @@ class AffinityProcessor(StatefulProcessor):
         return pd.DataFrame({"user_id": [name], "updated_ms": [float(user.at_ms)], "recs": [recs]})
 
 
+def combined(events: DataFrame, half_life_ms: float | None) -> DataFrame:
+    """Fewer rows with the same effect on scores: one for each user and product in a slice of a
+    task's events, with the weights as they stand at the latest of them. Without a half-life,
+    on the processing clock, weights just add up.
+
+    So a hot user's events are added where they are read, in as many tasks as hold them, and
+    the one task that keeps the user's state gets little more than a row per product.
+    """
+
+    def add(slices: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in slices:
+            key = [rows["user_id"], rows["product_id"]]
+            latest = rows["arrival_ms"].groupby(key, dropna=False).transform("max")
+            if half_life_ms is not None:
+                rows = rows.assign(weight=rows["weight"] * 0.5 ** ((latest - rows["arrival_ms"]) / half_life_ms))
+            sums = rows.groupby(["user_id", "product_id"], dropna=False, sort=False).agg({"weight": "sum", "arrival_ms": "max"})
+            yield sums.reset_index()
+
+    return events.select(*INPUT_COLUMNS).mapInPandas(add, "user_id string, product_id string, weight double, arrival_ms long")
+
+
 def score_stream(
     events: DataFrame,
     cfg: ScoringConfig,
@@ -173,7 +194,7 @@ def score_stream(
     ensure_state_store(events.sparkSession)
     processor = AffinityProcessor(cfg, clock=clock, sweeps=sweeps, prune_state=prune_state)
     return (
-        events.select(*INPUT_COLUMNS)
+        combined(events, None if clock == "processing" else cfg.half_life_ms)
         .groupBy("user_id")
         .transformWithStateInPandas(
             statefulProcessor=processor,

@@ -108,3 +108,16 @@ def test_text_behind_the_object_and_bare_nan_are_not_json(spark):
 
     got = {r.offset: r.user_id for r in decode_events(df).collect()}
     assert got == {i: "a" if i < len(good) else None for i in range(len(rows))}
+
+
+def test_no_value_closes_the_list_it_is_parsed_in(spark):
+    import datetime as dt
+
+    from halflife.operators.events import decode_events
+    from halflife.sources.bus import BUS_RECORD_SCHEMA
+
+    # Made-up values; the first ones hold text behind their object.
+    values = ['{"user_id":"u"}],{"x":1}', '{"user_id":"u"}],[{"x":1}', '{"user_id":"u"}]}', '{"user_id":"u","items":[{"a":1}]}', '{"user_id":"u"}']
+    rows = [(None, v.encode(), "t", 0, i, dt.datetime(2026, 3, 2), 0) for i, v in enumerate(values)]
+    got = decode_events(spark.createDataFrame(rows, BUS_RECORD_SCHEMA)).orderBy("offset").collect()
+    assert [r.user_id for r in got] == [None, None, None, "u", "u"]

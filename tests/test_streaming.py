@@ -6,8 +6,10 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+import time
 
 import pytest
+from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import functions as F
 
 from halflife.operators import serving as S
@@ -215,8 +217,6 @@ def test_rate_counter_drives_synthetic_traffic(spark, sf0001):
 
 
 def test_changelog_repeats_across_batches_are_written_once(spark):
-    import time
-
     schema = "user_id string, recs array<struct<product_id:string,title:string,price:double,score:double>>, updated_ms double, batch_id long"
     w = work()
     src = f"{w}/updates"
@@ -231,3 +231,82 @@ def test_changelog_repeats_across_batches_are_written_once(spark):
     assert got.select("batch_id").distinct().count() == 2
     dels = {(r.user_id, r.batch_id, r.updated_ms) for r in got.where("command = 'DEL'").collect()}
     assert got.where("command = 'DEL'").count() == 3 == len(dels)
+
+
+def test_no_record_is_late_for_sweeps(spark, sf0001):
+    """Files in no order of time give every user the lists of the whole table, but for what fades
+    between sweeps, and a record without a user still fires the sweeps."""
+    w = work()
+    read_table(spark, sf0001, "bus_records").coalesce(1).write.parquet(f"{w}/whole")
+    shuffled_files(spark, sf0001, f"{w}/shuffled")
+    last = spark.read.parquet(f"{w}/whole").agg(F.max("timestamp")).first()[0]
+    end = int(last.timestamp()) + 60
+
+    def lists(name, files_per_trigger):
+        time.sleep(1.1)  # the file source reads the oldest file first
+        write_records(spark, f"{w}/{name}", [record(None, None, None, end - BASE.timestamp(), 10**7)])
+        recs = stream_table(spark, f"{w}/{name}", BUS_RECORD_SCHEMA, files_per_trigger).select(*RECORD_COLUMNS)
+        log = P.sweep_changelog(spark, recs, f"{w}/{name}-work", name=name)
+        return {r.user_id: {x.product_id: x.score for x in r.recs} for r in P.final_lists(log).collect() if r.updated_ms == end * 1000 or not r.recs}
+
+    whole, shuffled = lists("whole", None), lists("shuffled", 1)
+    assert set(whole) == set(shuffled) and any(whole.values())
+    for user, scores in whole.items():
+        for product in scores.keys() | shuffled[user].keys():
+            a, b = scores.get(product, 0.0), shuffled[user].get(product, 0.0)
+            assert abs(a - b) <= 0.0528 or max(a, b) < 0.1028, (user, product, a, b)
+
+
+def test_a_late_first_record_is_scored(spark):
+    w = work()
+    for i, rows in enumerate([[record("u1", "A", "view", 100, 0)], [record("u2", "B", "cart", 50, 1), record("u1", "A", "view", 100, 0)], [record(None, None, None, 101, 2)]]):
+        write_records(spark, f"{w}/bus", rows)
+        time.sleep(1.1)  # the file source reads the oldest file first
+    recs = stream_table(spark, f"{w}/bus", BUS_RECORD_SCHEMA, 1).select(*RECORD_COLUMNS)
+    final = {r.user_id: [(x.product_id, x.score) for x in r.recs] for r in P.final_lists(P.sweep_changelog(spark, recs, w, name="late_first")).collect()}
+    assert set(final) == {"u1", "u2"} and final["u1"] == [("A", 1.0)] and final["u2"][0][0] == "B"
+
+
+def small_catalog(spark):
+    return spark.createDataFrame([("A", "a", "c", 1.0), ("B", "b", "c", 2.0)], "product_id string, title string, category string, price double")
+
+
+def test_a_continuous_job_lands_and_scores_until_stopped(spark):
+    w = work()
+    write_records(spark, f"{w}/bus", [record("u1", "A", "view", 0, 0)])
+    recs = stream_table(spark, f"{w}/bus", BUS_RECORD_SCHEMA).select(*RECORD_COLUMNS)
+    trigger = J.Trigger(available_now=False, interval="1 second", timeout_s=120)
+    queries = P.start_recommender(spark, recs, small_catalog(spark), w, trigger=trigger, name="continuous")
+
+    def both(user):
+        try:
+            landed = read_events(spark, f"{w}/events").where(F.col("user_id") == user).count()
+            return landed and J.read_journal(spark, f"{w}/journal").where((F.col("user_id") == user) & (F.col("command") == "ZADD")).count()
+        except AnalysisException:
+            return False  # nothing is written yet
+
+    J.supervise(queries[:], trigger, lambda: both("u1") and (write_records(spark, f"{w}/bus", [record("u2", "B", "cart", 5, 1)]) or True))
+    assert not any(q.isActive for q in queries)
+    again = P.start_recommender(spark, recs, small_catalog(spark), w, trigger=trigger, name="continuous")
+    J.supervise(again, trigger, lambda: bool(both("u2")))
+    assert read_events(spark, f"{w}/events").count() == 2
+
+
+def test_a_failing_query_stops_the_job_with_its_error(spark):
+    w = work()
+    write_records(spark, f"{w}/bus", [record("u1", "A", "view", 0, 0)])
+    recs = stream_table(spark, f"{w}/bus", BUS_RECORD_SCHEMA).select(*RECORD_COLUMNS)
+
+    def broken(batch_id):
+        raise RuntimeError("store is away")
+
+    with pytest.raises(StreamingQueryException, match="store is away"):
+        P.recommender_to_store(spark, recs, small_catalog(spark), w, trigger=J.Trigger(available_now=False, timeout_s=120), name="failing", writer_factory=broken)
+    assert not [q for q in spark.streams.active if q.name.startswith("failing")]
+
+
+def test_traffic_runs_until_stopped(spark):
+    w = work()
+    q = P.start_traffic(spark, small_catalog(spark), f"{w}/topic", f"{w}/checkpoint", rows_per_second=100, partitions=2)
+    J.supervise([q], J.Trigger(available_now=False, timeout_s=60), lambda: J.batches_with_input(q) >= 1)
+    assert spark.read.parquet(f"{w}/topic").where("key LIKE 'user-%'").count() > 0
