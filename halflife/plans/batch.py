@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 from halflife.config import ScoringConfig
 from halflife.functions.columns import event_weight
 from halflife.operators import affinity as A
+from halflife.operators import backtest
 from halflife.operators import events as E
 from halflife.operators import ranking as R
+from halflife.operators import similar
 from halflife.operators.shared import part_as_catalog, shared_events_as_clicks
+from halflife.operators.similar import most_similar
 from halflife.session import materialize, new_work_dir
 from halflife.sources.bus import read_bus_records
 from halflife.sources.catalog import catalog_conflicts, load_catalog
@@ -214,6 +217,25 @@ def state_top_n_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.top_n_lists(st, catalog(spark, tables_dir), DAILY.top_n, DAILY.floor, float(WEEK_END_MS))
 
 
+def similar_products(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """"Because you viewed X": each product's ten most similar ones by shared users, with the
+    partner's title and price, written as a table (replacing the previous one)."""
+    top = most_similar(similar.similar_products(weighted(spark, tables_dir)))
+    partners = catalog(spark, tables_dir).select(F.col("product_id").alias("similar_id"), "title", "price")
+    result = top.join(partners, "similar_id", "left").select("product_id", F.col("rank").cast("int").alias("rank"), "similar_id", "title", "price", "shared_users", "similarity")
+    out = output or new_work_dir(spark, "similar-products")
+    result.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def half_life_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which half-life's lists, at each midnight of the week, best held what users wanted the day after."""
+    midnights = [WEEK_START_MS + DAY_MS * d for d in range(1, 7)]
+    return backtest.half_life_backtest(
+        weighted(spark, tables_dir), [120, 3600, 86_400, 259_200], midnights, DAILY.floor, DAILY.top_n, lambda df: materialize(df, "backtest")
+    )
+
+
 # --- per-event replay ----------------------------------------------------------------
 
 def recs_history_per_event(spark: SparkSession, tables_dir: str) -> DataFrame:

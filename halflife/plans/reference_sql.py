@@ -436,6 +436,71 @@ SELECT key, value FROM ({ENCODED_EVENTS})
 """
 
 
+SIMILAR_PRODUCTS = f"""WITH {DECODED_BUS}, {CATALOG.strip()},
+touch AS (SELECT DISTINCT user_id, product_id FROM weighted),
+users AS (SELECT product_id, count(*) AS n FROM touch GROUP BY ALL),
+pairs AS (
+  SELECT a.product_id, b.product_id AS similar_id, count(*) AS shared_users
+  FROM touch a JOIN touch b ON a.user_id = b.user_id AND a.product_id <> b.product_id
+  GROUP BY ALL HAVING count(*) >= 2
+),
+rated AS (
+  SELECT p.*, p.shared_users / (a.n + b.n - p.shared_users) AS similarity
+  FROM pairs p JOIN users a ON a.product_id = p.product_id JOIN users b ON b.product_id = p.similar_id
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY similarity DESC, similar_id) AS rank FROM rated
+)
+SELECT r.product_id, r.rank, r.similar_id, c.title, c.price, r.shared_users, r.similarity
+FROM ranked r LEFT JOIN catalog c ON c.product_id = r.similar_id WHERE rank <= 10"""
+
+HALF_LIFE_BACKTEST = f"""WITH {DECODED_BUS},
+setting AS (
+  SELECT h.s AS half_life_s, epoch_ms(d.day * {DAY_MS} + {WEEK_START_MS}) AS cut_ts, d.day * {DAY_MS} + {WEEK_START_MS} AS cut
+  FROM (VALUES (120), (3600), (86400), (259200)) h(s), range(1, 7) d(day)
+),
+want AS (
+  SELECT DISTINCT half_life_s, cut, user_id, product_id FROM setting JOIN weighted
+  ON event_type IN ('cart', 'purchase') AND arrival_ms > cut AND arrival_ms <= cut + {DAY_MS}
+),
+score AS (
+  SELECT half_life_s, cut, user_id, product_id, sum(weight * pow(0.5, (cut - arrival_ms) / (half_life_s * 1000.0))) AS score
+  FROM setting JOIN weighted ON arrival_ms <= cut GROUP BY ALL HAVING score >= 0.05
+),
+listed AS (
+  SELECT * FROM score
+  QUALIFY row_number() OVER (PARTITION BY half_life_s, cut, user_id ORDER BY score DESC, product_id) <= 10
+),
+placed AS (
+  SELECT *, row_number() OVER (PARTITION BY half_life_s, cut, user_id ORDER BY score DESC, product_id) AS rank FROM listed
+),
+per_user AS (
+  SELECT half_life_s, cut, user_id, count(*) AS wants, count(rank) AS hits, coalesce(1 / min(rank), 0) AS reciprocal
+  FROM want LEFT JOIN placed USING (half_life_s, cut, user_id, product_id) GROUP BY ALL
+)
+SELECT half_life_s, cut_ts, count(user_id) AS users, count(*) FILTER (hits > 0) AS hit_users,
+       coalesce(sum(wants), 0) AS wants, coalesce(sum(hits), 0) AS hits, avg(reciprocal) AS mrr
+FROM setting LEFT JOIN per_user USING (half_life_s, cut) GROUP BY ALL"""
+
+STORE_LOAD_BY_MINUTE = """WITH once AS (SELECT DISTINCT * FROM rec_updates),
+command AS (SELECT updated_ms, CASE WHEN len(recs) > 0 THEN 5 ELSE 1 END AS n FROM once),
+per_second AS (SELECT floor(updated_ms / 1000) AS second, sum(n) AS n FROM command GROUP BY ALL),
+load AS (SELECT floor(second / 60) * 60000 AS minute, sum(n) AS commands, max(n) AS peak_per_s FROM per_second GROUP BY ALL),
+held AS (
+  SELECT minute, user_id, arg_max(struct_pack(n := len(recs), at := updated_ms), struct_pack(b := batch_id, u := updated_ms)) AS last
+  FROM load JOIN once ON updated_ms <= minute + 60000 GROUP BY ALL
+),
+live AS (SELECT minute, count(*) AS n FROM held WHERE last.n > 0 AND last.at + 1800000 > minute + 60000 GROUP BY ALL)
+SELECT epoch_ms(CAST(minute AS BIGINT)) AS minute_ts, commands, peak_per_s, coalesce(live.n, 0) AS live_users
+FROM load LEFT JOIN live USING (minute)"""
+
+COMPACTED_SERVING_TABLE = f"""WITH last AS (
+  SELECT user_id, recs, updated_ms, batch_id FROM rec_updates
+  QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY batch_id DESC, updated_ms DESC) = 1
+)
+SELECT * FROM last WHERE len(recs) > 0 OR updated_ms >= {WEEK_END_MS - DAY_MS}"""
+
+
 def reference_queries() -> dict[str, str]:
     """Query name to reference SQL."""
     return {
@@ -474,6 +539,10 @@ def reference_queries() -> dict[str, str]:
         "compact_rec_updates_per_batch": COMPACTED_CHANGELOG,
         "serving_snapshot_at": SNAPSHOT_AT,
         "serve_recs_for_requests": SERVED_FOR_REQUESTS,
+        "similar_products": SIMILAR_PRODUCTS,
+        "half_life_backtest": HALF_LIFE_BACKTEST,
+        "store_load_by_minute": STORE_LOAD_BY_MINUTE,
+        "serving_table_compaction": COMPACTED_SERVING_TABLE,
         "stream_affinity_updates": FINAL_EVENT_CLOCK_LISTS,
         "stream_restart_from_checkpoint": FINAL_EVENT_CLOCK_LISTS,
     }

@@ -5,14 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from halflife.operators import serving as S
+from halflife.operators.store_load import store_load_by_minute as store_load
 from halflife.session import new_work_dir
-from halflife.sinks.serving_table import merge_changes, read_serving_table
+from halflife.sinks.serving_table import drop_old_deletes, merge_changes, read_serving_table, read_with_deletes
 from halflife.sources.tables import read_table
 
 SNAPSHOT_AT_MS = 1772712000000  # 2026-03-05T12:00:00Z
 SNAPSHOT_TTL_S = 1800
 SERVE_TTL_S = 1800
 STORE_TTL_S = 30
+LOAD_TTL_S = 1800
+REPLAY_WINDOW_MS = 86_400_000
+WEEK_END_MS = 1773014400000  # 2026-03-09T00:00:00Z
 
 
 def changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,3 +58,16 @@ def kv_sink_atomic_commands(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The commands of the atomic writer: one transaction per row."""
     rows = S.serving_rows(S.unique_changelog(changelog(spark, tables_dir)))
     return S.store_commands(rows, STORE_TTL_S, with_txn=True)
+
+
+def store_load_by_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Commands and live users of the store by the minute, with lists that live half an hour."""
+    return store_load(changelog(spark, tables_dir), LOAD_TTL_S)
+
+
+def serving_table_compaction(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Bring the serving table up to date, then drop its deletes from before the longest replay."""
+    path = path or new_work_dir(spark, "serving-table")
+    merge_changes(spark, changelog(spark, tables_dir), path)
+    drop_old_deletes(spark, path, WEEK_END_MS - REPLAY_WINDOW_MS)
+    return read_with_deletes(spark, path)

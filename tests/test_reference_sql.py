@@ -39,6 +39,10 @@ BATCH_JOBS = {
     "batch_top_recs": (batch.batch_top_recs, ["user_id", "rank"], ROUNDED),
     "state_top_n_lists": (batch.state_top_n_lists, ["user_id"], ROUNDED),
     "merge_recs_into_serving_table": (serving.merge_recs_into_serving_table, ["user_id"], 0.0),
+    "similar_products": (batch.similar_products, ["product_id", "rank"], 0.0),
+    "store_load_by_minute": (serving.store_load_by_minute, ["minute_ts"], 0.0),
+    "serving_table_compaction": (serving.serving_table_compaction, ["user_id"], 0.0),
+    "half_life_backtest": (batch.half_life_backtest, ["half_life_s", "cut_ts"], 0.0),
     "compact_rec_updates_per_batch": (serving.compact_rec_updates_per_batch, ["user_id", "batch_id"], 0.0),
     "serving_snapshot_at": (serving.serving_snapshot_at, ["user_id"], 0.0),
     "serve_recs_for_requests": (serving.serve_recs_for_requests, ["request_id", "position"], 0.0),
