@@ -18,7 +18,8 @@ from halflife.operators import ranking as R
 from halflife.operators import similar
 from halflife.operators.shared import part_as_catalog, shared_events_as_clicks
 from halflife.operators.similar import most_similar
-from halflife.session import materialize, new_work_dir
+from halflife.session import materialize
+from halflife.sinks.versions import publish, table_location
 from halflife.sources.bus import read_bus_records
 from halflife.sources.catalog import catalog_conflicts, load_catalog
 from halflife.sources.tables import read_table, table_path
@@ -98,8 +99,10 @@ def decode_bus_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decoded(spark, tables_dir)
 
 
-def quarantine_bad_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return E.quarantine_records(raw_bus(spark, tables_dir)).dropDuplicates(["topic", "partition", "offset"])
+def quarantine_bad_records(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """The records that can't be scored, written to a table of their own with the reasons."""
+    bad = E.quarantine_records(raw_bus(spark, tables_dir)).dropDuplicates(["topic", "partition", "offset"])
+    return publish(bad, output or table_location(spark, "quarantined_records"))
 
 
 def encode_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -121,12 +124,15 @@ def bus_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- catalog -------------------------------------------------------------------------
 
-def load_catalog_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def load_catalog_job(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
+    """The catalog; the rows of ids that conflict are written to a table of their own."""
+    catalog_quarantine(spark, tables_dir, quarantine)
     return catalog(spark, tables_dir)
 
 
-def catalog_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return catalog_conflicts(read_table(spark, tables_dir, "products"))
+def catalog_quarantine(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """The product rows that the catalog rejects because their id has others, as a table."""
+    return publish(catalog_conflicts(read_table(spark, tables_dir, "products")), output or table_location(spark, "quarantined_products"))
 
 
 def category_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -175,9 +181,7 @@ def bootstrap_affinity_state(spark: SparkSession, tables_dir: str, output: str |
     """The first snapshot from the whole history, written as a table (replacing
     any earlier one) and read back."""
     snap = A.bootstrap_state(weighted(spark, tables_dir, until_ms=WEEK_END_MS), WEEK_END_MS, DAILY)
-    out = output or new_work_dir(spark, "affinity-snapshot")
-    snap.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    return publish(snap, output or table_location(spark, "affinity_state"))
 
 
 def affinity_replay_in_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -206,9 +210,7 @@ def batch_top_recs(spark: SparkSession, tables_dir: str, output: str | None = No
     per rank, written as a table (replacing the previous one) and read back."""
     scores = affinity_scores(spark, tables_dir)
     result = R.top_n_long(scores, catalog(spark, tables_dir), DAILY.top_n, DAILY.floor)
-    out = output or new_work_dir(spark, "top-recs")
-    result.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    return publish(result, output or table_location(spark, "top_recs"))
 
 
 def state_top_n_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -223,9 +225,7 @@ def similar_products(spark: SparkSession, tables_dir: str, output: str | None =
     top = most_similar(similar.similar_products(weighted(spark, tables_dir)))
     partners = catalog(spark, tables_dir).select(F.col("product_id").alias("similar_id"), "title", "price")
     result = top.join(partners, "similar_id", "left").select("product_id", F.col("rank").cast("int").alias("rank"), "similar_id", "title", "price", "shared_users", "similarity")
-    out = output or new_work_dir(spark, "similar-products")
-    result.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    return publish(result, output or table_location(spark, "similar_products"))
 
 
 def half_life_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:

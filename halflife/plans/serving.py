@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from halflife.operators import serving as S
 from halflife.operators.store_load import store_load_by_minute as store_load
 from halflife.session import new_work_dir
+from halflife.sinks.kv import JOURNAL_SCHEMA, StoreWriter, journal_factory
 from halflife.sinks.serving_table import drop_old_deletes, merge_changes, read_serving_table, read_with_deletes
 from halflife.sources.tables import read_table
 
@@ -18,6 +19,8 @@ LOAD_TTL_S = 1800
 REPLAY_WINDOW_MS = 86_400_000
 WEEK_END_MS = 1773014400000  # 2026-03-09T00:00:00Z
 
+COMMAND_COLUMNS = ["user_id", "batch_id", "updated_ms", "seq", "command", "target_keys", "scores", "meta", "ttl_s"]
+
 
 def changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "rec_updates").select(*S.CHANGELOG_COLUMNS)
@@ -47,17 +50,22 @@ def serve_recs_for_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.serve_requests(requests, changelog(spark, tables_dir), SERVE_TTL_S)
 
 
+def journalled_commands(spark: SparkSession, tables_dir: str, mode: str) -> DataFrame:
+    """Write the changelog with ``StoreWriter`` to a journal of commands, and read that."""
+    folder = new_work_dir(spark, f"{mode}-journal")
+    writer = StoreWriter(journal_factory(folder, 0), mode=mode, ttl_s=STORE_TTL_S)
+    writer.write(S.serving_rows(S.unique_changelog(changelog(spark, tables_dir))))
+    return spark.read.schema(JOURNAL_SCHEMA).json(folder)
+
+
 def kv_sink_batched_commands(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The commands the batched writer sends for the changelog (one pipeline per
-    up to 1000 rows; see ``sinks.kv.StoreWriter``)."""
-    rows = S.serving_rows(S.unique_changelog(changelog(spark, tables_dir)))
-    return S.store_commands(rows, STORE_TTL_S)
+    """The commands that reach the store in pipelines of up to 1,000 rows."""
+    return journalled_commands(spark, tables_dir, "batched").select(*COMMAND_COLUMNS)
 
 
 def kv_sink_atomic_commands(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The commands of the atomic writer: one transaction per row."""
-    rows = S.serving_rows(S.unique_changelog(changelog(spark, tables_dir)))
-    return S.store_commands(rows, STORE_TTL_S, with_txn=True)
+    """The commands that reach the store with one transaction per row."""
+    return journalled_commands(spark, tables_dir, "atomic").select(*COMMAND_COLUMNS, "txn")
 
 
 def store_load_by_minute(spark: SparkSession, tables_dir: str) -> DataFrame:

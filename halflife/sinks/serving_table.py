@@ -1,12 +1,11 @@
 """A serving table keyed by user, kept current from the recommendation changelog.
 
-The table is a folder of Parquet files that never change, dealt into buckets by a hash of the
-user id, and a small index for each version of the table:
+The table is dealt into buckets by a hash of the user id and kept in versions (see
+``sinks.versions``):
 
-- ``index/<number>.json`` names the number of buckets and each bucket's folder. The highest
-  number is the table. A merge writes new folders for the buckets that its changes touch,
-  reads no others, and then puts the next index in place with one rename. A job that dies
-  before that leaves the table as it was.
+- The index names the number of buckets and each bucket's folder. A merge writes new folders
+  for the buckets that its changes touch, reads no others, and then switches to the next index.
+  A job that dies before that leaves the table as it was.
 - Deletes are kept as empty lists, so that an older write arriving later can never bring a deleted
   user back, until ``drop_old_deletes`` removes those beyond the longest replay.
 
@@ -18,7 +17,6 @@ behind is listed by ``unused_folders``.
 
 from __future__ import annotations
 
-import json
 import uuid
 from collections.abc import Iterable
 
@@ -27,6 +25,7 @@ from pyspark.sql import functions as F
 
 from halflife.operators.serving import CHANGELOG_COLUMNS, latest_per_user
 from halflife.sinks.kv import _filesystem
+from halflife.sinks.versions import current_version, switch_version
 
 DEFAULT_BUCKETS = 64
 ROW_SCHEMA = "user_id string, recs array<struct<product_id: string, title: string, price: double, score: double>>, updated_ms double, batch_id long"
@@ -37,25 +36,8 @@ _written: dict[str, set[str]] = {}
 
 def _index(path: str) -> tuple[int, dict]:
     """The number and content of the current index; 0 and an empty one without a table."""
-    from pyarrow import fs
-
-    store, root = _filesystem(path)
-    files = store.get_file_info(fs.FileSelector(f"{root}/index", allow_not_found=True))
-    numbers = [int(f.base_name[:-5]) for f in files if f.base_name.endswith(".json")]
-    if not numbers:
-        return 0, {"buckets": None, "folders": {}}
-    with store.open_input_stream(f"{root}/index/{max(numbers):012d}.json") as file:
-        return max(numbers), json.loads(file.read())
-
-
-def _switch(path: str, number: int, index: dict) -> None:
-    """Make ``index`` the table, all at once."""
-    store, root = _filesystem(path)
-    store.create_dir(f"{root}/index", recursive=True)
-    unseen = f"{root}/index/.{uuid.uuid4().hex}.tmp"
-    with store.open_output_stream(unseen) as file:
-        file.write(json.dumps(index).encode())
-    store.move(unseen, f"{root}/index/{number:012d}.json")
+    number, index = current_version(path)
+    return number, index or {"buckets": None, "folders": {}}
 
 
 def _rows(spark: SparkSession, path: str, folders: Iterable[str]) -> DataFrame:
@@ -78,7 +60,7 @@ def _replace(spark: SparkSession, path: str, rows: DataFrame, touched: list[int]
     present = {f.base_name for f in store.get_file_info(fs.FileSelector(f"{root}/{folder}", allow_not_found=True))}
     folders = {b: f for b, f in old["folders"].items() if int(b) not in touched}
     folders |= {str(b): f"{folder}/bucket={b}" for b in touched if f"bucket={b}" in present}
-    _switch(path, number + 1, {"buckets": old["buckets"], "folders": folders})
+    switch_version(path, number + 1, {"buckets": old["buckets"], "folders": folders})
 
     needed = {f.rsplit("/", 1)[0] for f in [*folders.values(), *old["folders"].values()]}
     for stale in _written[path] - needed - {folder}:

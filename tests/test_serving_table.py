@@ -9,6 +9,7 @@ import pytest
 
 from halflife.operators.store_load import store_load_by_minute
 from halflife.sinks import serving_table as T
+from halflife.sinks.versions import publish, read_published
 
 SCHEMA = "user_id string, recs array<struct<product_id:string,title:string,price:double,score:double>>, updated_ms double, batch_id long"
 
@@ -26,7 +27,7 @@ def new_table() -> str:
     return tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/table"
 
 
-@pytest.mark.parametrize("broken", ["_switch", "_filesystem"])
+@pytest.mark.parametrize("broken", ["switch_version", "_filesystem"])
 def test_a_crash_while_merging_loses_nothing(spark, monkeypatch, broken):
     path = new_table()
     T.merge_changes(spark, changes(spark, [(f"u{i}", "A", 10, 1) for i in range(20)]), path, buckets=4)
@@ -104,3 +105,12 @@ def test_live_users_are_those_of_the_store_at_each_minute(spark):
                 versions[u] = max(versions.get(u, (0, 0, None)), (b, t, p or ""))
         assert r.live_users == sum(bool(p) and t + 300_000 > at + 60_000 for _, t, p in versions.values())
     assert store_load_by_minute(log.limit(0), 300).collect() == []
+
+
+def test_published_tables_are_replaced_whole(spark):
+    path = new_table()
+    first = publish(spark.range(5), path)
+    second = publish(spark.range(3), path)
+    assert (first.count(), second.count(), read_published(spark, path).count()) == (5, 3, 3)
+    with pytest.raises(FileNotFoundError):
+        read_published(spark, path + "-none")
