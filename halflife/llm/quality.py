@@ -81,8 +81,9 @@ def minimise(loss: Callable[[np.ndarray], tuple[float, np.ndarray]], start: np.n
 def fit_grades(rows: list[tuple[np.ndarray, np.ndarray]], grades: np.ndarray, least_texts: int = 8, penalty: float = 1e-4, steps: int = 100) -> GradeModel:
     """Fit on each text's feature numbers and how much of it they make up.
 
-    The loss adds up, over all thresholds, how badly the model tells texts above a
-    threshold from those below. It is convex and its best thresholds are in order.
+    The loss is the negative log-likelihood of the grades: a text has a grade if its score plus
+    logistic noise falls between two thresholds. These are fitted as the first one and the logarithms
+    of the steps between them, so they are in order at every point of the fit.
     """
     columns = np.concatenate([r[0] for r in rows])
     amounts = np.concatenate([r[1] for r in rows])
@@ -100,20 +101,33 @@ def fit_grades(rows: list[tuple[np.ndarray, np.ndarray]], grades: np.ndarray, le
     ratio = np.log((in_best + 1) / (best_grade.sum() + 2) * ((~best_grade).sum() + 2) / (in_others + 1))
     told = np.abs(ratio) * ratio
     amounts = amounts * told[columns]
-    side = np.where(grades[:, None] > np.arange(n_cuts), 1.0, -1.0)
+    low, high = grades > 0, grades < n_cuts
+    between = low & high
+
+    def ordered(x: np.ndarray) -> np.ndarray:
+        return np.cumsum(np.concatenate((x[:1], np.exp(x[1:]))))
 
     def loss(x: np.ndarray) -> tuple[float, np.ndarray]:
-        weights, cuts = x[:-n_cuts], x[-n_cuts:]
-        margin = side * (np.bincount(of_row, amounts * weights[columns], minlength=len(rows))[:, None] - cuts)
-        pull = -side * _sigmoid(-margin) / len(rows)
-        by_weight = np.bincount(columns, amounts * pull.sum(axis=1)[of_row], minlength=len(weights))
-        value = np.logaddexp(0, -margin).sum() / len(rows) + penalty / 2 * (weights @ weights)
-        return value, np.concatenate((by_weight + penalty * weights, -pull.sum(axis=0)))
+        weights, cuts = x[:-n_cuts], ordered(x[-n_cuts:])
+        score = np.bincount(of_row, amounts * weights[columns], minlength=len(rows))
+        over, under = score[low] - cuts[grades[low] - 1], cuts[grades[high]] - score[high]
+        step = np.maximum(cuts[grades[between]] - cuts[grades[between] - 1], 1e-12)
+        value = (np.logaddexp(0, -over).sum() + np.logaddexp(0, -under).sum() - np.log(-np.expm1(-step)).sum()) / len(rows)
+        up, down, wider = _sigmoid(-over) / len(rows), _sigmoid(-under) / len(rows), 1 / np.expm1(step) / len(rows)
+        pull = np.zeros(len(rows))
+        pull[low] -= up
+        pull[high] += down
+        by_weight = np.bincount(columns, amounts * pull[of_row], minlength=len(weights))
+        by_cut = np.bincount(grades[low] - 1, up, n_cuts) - np.bincount(grades[high], down, n_cuts)
+        by_cut += np.bincount(grades[between] - 1, wider, n_cuts) - np.bincount(grades[between], wider, n_cuts)
+        # A step moves all thresholds behind it.
+        by_step = np.cumsum(by_cut[::-1])[::-1] * np.concatenate(([1.0], np.exp(x[-n_cuts:][1:])))
+        return value + penalty / 2 * (weights @ weights), np.concatenate((by_weight + penalty * weights, by_step))
 
     best = minimise(loss, np.zeros(len(known) + n_cuts), steps)
     weights = np.zeros(1 << FEATURE_BITS, dtype=np.float32)
     weights[known] = told * best[:-n_cuts]
-    return GradeModel(weights, np.sort(best[-n_cuts:]))
+    return GradeModel(weights, ordered(best[-n_cuts:]))
 
 
 def _amounts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,7 +166,7 @@ def fit_grade_model(docs: DataFrame, ratings: DataFrame, id_column: str = "doc_i
     rated = rated.distinct().orderBy(F.xxhash64("id"), "id", "grade").limit(most_rated)
     texts = docs.select(F.col(quoted(id_column)).cast("long").alias("id"), F.col(quoted(text_column)).cast("string").alias("text"))
     amounts = texts.join(F.broadcast(rated), "id").mapInArrow(_amounts, "id long, grade int, numbers array<int>, amounts array<double>")
-    found = amounts.coalesce(1).mapInArrow(_fitted, "weights binary, thresholds array<double>").collect()
+    found = amounts.repartition(1).mapInArrow(_fitted, "weights binary, thresholds array<double>").collect()
     return GradeModel(np.frombuffer(found[0].weights, dtype=np.float32), np.array(found[0].thresholds)) if found else None
 
 

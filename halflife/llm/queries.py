@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+from functools import lru_cache
+from secrets import token_hex
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +15,7 @@ from halflife.llm.packing import pack_documents
 from halflife.llm.pii import pseudonymise
 from halflife.llm.quality import fit_grade_model, with_grades
 from halflife.llm.secrets import find_secrets, fit_on_known_secrets
-from halflife.llm.segmentation import decode_pieces, sample_segmentations
+from halflife.llm.segmentation import sample_segmentations
 from halflife.llm.substring_dedup import remove_repeated_passages
 from halflife.llm.vector_dedup import near_duplicate_vectors
 from halflife.llm.warc import read_archives, write_archives
@@ -30,9 +32,15 @@ def word_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+@lru_cache
+def _key_of_this_run() -> str:
+    return token_hex(32)
+
+
 def pseudonym_key() -> str:
-    """The secret key of pseudonyms, from PSEUDONYM_KEY; set it for data you publish."""
-    return os.environ.get("PSEUDONYM_KEY", "documents")
+    """The secret key of pseudonyms, from PSEUDONYM_KEY. Without it, each run has a random key of
+    its own, so its pseudonyms can't be linked with those of other runs."""
+    return os.environ.get("PSEUDONYM_KEY") or _key_of_this_run()
 
 
 def document_ratings(labels: DataFrame) -> DataFrame:
@@ -98,9 +106,7 @@ def sampled_segmentations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Two different SentencePiece segmentations of every document, drawn at random, and whether
     their pieces decode to exactly its text."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    drawn = sample_segmentations(_table(spark, tables_dir, "documents"), model, with_text=True)
-    decoded = decode_pieces(drawn, model, text_column="decoded")
-    return decoded.select("doc_id", "sample", "pieces", "log_probability", "inclusion", (F.col("decoded") == F.col("text")).alias("restored"))
+    return sample_segmentations(_table(spark, tables_dir, "documents"), model, with_check=True)
 
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -195,7 +195,10 @@ def _windows(batches: Iterator[pa.RecordBatch], length: int, plain: int) -> Iter
                         tags[inside] = INSIDE
                         tags[inside[0]] = BEGIN
                         centres.append(inside[0])
-                spread = np.random.default_rng(len(text)).integers(0, len(tags), plain)
+                rng = np.random.default_rng(len(text))
+                if len(centres) > MOST_WINDOWS:
+                    centres = rng.choice(centres, MOST_WINDOWS, replace=False)
+                spread = rng.integers(0, len(tags), plain)
                 for centre in (*centres, *spread):
                     low = min(max(0, centre - length // 2), len(tags) - length)
                     features_out.append(features[own][low : low + length].ravel().astype(np.int32))
@@ -204,15 +207,23 @@ def _windows(batches: Iterator[pa.RecordBatch], length: int, plain: int) -> Iter
             yield pa.record_batch({"features": pa.array(features_out, pa.list_(pa.int32())), "tags": pa.array(tags_out, pa.list_(pa.int8()))})
 
 
+#: No single text fills the sample that a model is fitted on.
+MOST_WINDOWS = 50
+
+
 def fit_on_known_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", most_texts: int = 1000, window: int = 20) -> SecretTagger | None:
     """Fit on at most ``most_texts`` texts with known secrets and as many without.
 
-    They are chosen by a hash of their ids. Without any known secret there is no model.
+    They are chosen by a hash of their ids. Of one text, at most ``MOST_WINDOWS`` secrets are
+    learned from. Without any known secret there is no model.
     """
     texts = docs.select(F.xxhash64(quoted(id_column)).alias("order"), F.col(quoted(text_column)).cast("string").alias("text")).where("text IS NOT NULL")
     likely = F.col("text").rlike(r"(?i:password|passwd|secret|token|api_?key)[\"']? *[:=]|AKIA[A-Z0-9]{16}|[0-9a-f]{24}")
-    chosen = [texts.where(c).orderBy("order", F.xxhash64("text")).limit(most_texts) for c in (likely, ~likely)]
-    rows = chosen[0].union(chosen[1]).select("text").mapInArrow(lambda b: _windows(b, window, 2), "features array<int>, tags array<byte>").toArrow()
+    # Only hashes are sorted in one task; the chosen texts are fetched after that.
+    texts, key = texts.withColumn("content", F.xxhash64("text")), ["order", "content"]
+    chosen = [texts.where(c).select(key).distinct().orderBy(key).limit(most_texts) for c in (likely, ~likely)]
+    sample = texts.join(F.broadcast(chosen[0].union(chosen[1])), key, "left_semi").dropDuplicates(key)
+    rows = sample.select("text").mapInArrow(lambda b: _windows(b, window, 2), "features array<int>, tags array<byte>").toArrow()
     tags = rows["tags"].combine_chunks().flatten().to_numpy().reshape(-1, window)
     if not tags.any():
         return None

@@ -249,7 +249,7 @@ def _ids(vocabulary: Vocabulary, lattice: Lattice, ways: np.ndarray, counts: np.
     return pieces.astype(np.int32)
 
 
-def _sampled(batches: Iterator[pa.RecordBatch], model_path: str, k: int, seed: int, with_text: bool = False) -> Iterator[pa.RecordBatch]:
+def _sampled(batches: Iterator[pa.RecordBatch], model_path: str, k: int, seed: int, with_check: bool = False) -> Iterator[pa.RecordBatch]:
     vocabulary = kept(("vocabulary", model_path), lambda: Vocabulary(model_path))
 
     def part(ids: list[int | None], texts: list[str]) -> pa.RecordBatch:
@@ -279,9 +279,10 @@ def _sampled(batches: Iterator[pa.RecordBatch], model_path: str, k: int, seed: i
                     c.append(v)
         types = (pa.int64(), pa.int32(), pa.list_(pa.int32()), pa.float64(), pa.float64())
         out = pa.record_batch([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=["id", "sample", "pieces", "log_probability", "inclusion"])
-        if with_text:
+        if with_check:
             row = np.cumsum(np.array(columns[1]) == 1) - 1
-            out = out.append_column("text", pa.array(texts, pa.string()).take(pa.array(row)))
+            restored = [vocabulary.model.decode(p.tolist()) == texts[r] for p, r in zip(columns[2], row, strict=True)]
+            out = out.append_column("restored", pa.array(restored, pa.bool_()))
         return out
 
     for batch in batches:
@@ -292,23 +293,23 @@ def _sampled(batches: Iterator[pa.RecordBatch], model_path: str, k: int, seed: i
             yield part(ids[own:last], texts[own:last])
 
 
-def sample_segmentations(docs: DataFrame, model_path: str, k: int = 2, seed: int = 0, id_column: str = "doc_id", text_column: str = "text", with_text: bool = False) -> DataFrame:
+def sample_segmentations(docs: DataFrame, model_path: str, k: int = 2, seed: int = 0, id_column: str = "doc_id", text_column: str = "text", with_check: bool = False) -> DataFrame:
     """``k`` different segmentations of each text, drawn by probability without replacement.
 
     Returns ``id_column``, ``sample`` (from 1, in the order of the draw), ``pieces`` (ids that
     decode to exactly the text), ``log_probability`` and ``inclusion``, the chance of such a
     path to be among the k given the noise of the next one: dividing by it makes sums over
     the sample unbiased. A text with fewer ways to cut it has that many rows, each with
-    inclusion 1; an empty or null text has one without pieces. ``with_text`` adds the text (empty
-    for null) as ``text``.
+    inclusion 1; an empty or null text has one without pieces. ``with_check`` also decodes
+    each row's pieces and adds ``restored``, whether they give exactly the text (empty for null).
 
     The draw depends on ``seed``, the id and the text alone, so repeated rows get the same
     and a lost task repeats it. A null id counts as 0. Other columns are not looked at.
     """
     texts = docs.select(F.col(quoted(id_column)).cast("long").alias("id"), F.col(quoted(text_column)).cast("string").alias("text"))
     schema = "id long, sample int, pieces array<int>, log_probability double, inclusion double"
-    schema += ", text string" * with_text
-    return texts.mapInArrow(lambda b: _sampled(b, model_path, k, seed, with_text), schema).withColumnRenamed("id", id_column)
+    schema += ", restored boolean" * with_check
+    return texts.mapInArrow(lambda b: _sampled(b, model_path, k, seed, with_check), schema).withColumnRenamed("id", id_column)
 
 
 def decode_pieces(rows: DataFrame, model_path: str, pieces_column: str = "pieces", text_column: str = "text") -> DataFrame:

@@ -64,3 +64,21 @@ def test_minimum_of_a_quadratic():
     scale = np.array([1.0, 10.0, 100.0])
     found = minimise(lambda x: (float(scale @ (x - 3) ** 2), 2 * scale * (x - 3)), np.zeros(3), 100)
     assert np.allclose(found, 3, atol=1e-2)
+
+
+def test_thresholds_are_the_most_likely_ones():
+    rng = np.random.default_rng(3)
+    grades = rng.choice(4, 600, p=[0.4, 0.1, 0.3, 0.2])
+    rows = [(np.array([7, 8 + int(rng.random() < g / 4)]), np.array([0.4, 0.9])) for g in grades]
+    model = fit_grades(rows, grades)
+
+    def unlikely(thresholds):
+        scores = np.array([model.weights[n] @ a for n, a in rows])
+        above = 1 / (1 + np.exp(-(scores[:, None] - thresholds)))
+        chance = -np.diff(np.concatenate((np.ones((600, 1)), above, np.zeros((600, 1))), axis=1), axis=1)
+        return -np.log(chance[np.arange(600), grades]).sum()
+
+    least = unlikely(model.thresholds)
+    for k in range(3):
+        for by in (-0.05, 0.05):
+            assert unlikely(model.thresholds + by * (np.arange(3) == k)) > least

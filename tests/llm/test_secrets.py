@@ -5,10 +5,12 @@ from __future__ import annotations
 
 import hashlib
 import random
+import re
 
 import numpy as np
 
 from halflife.llm.quality import minimise
+from halflife.llm.queries import documents_with_secrets
 from halflife.llm.secrets import SecretTagger, find_secrets, fit_on_known_secrets, fit_tagger, known_secrets
 
 
@@ -104,3 +106,24 @@ def test_slope_of_the_fit_is_right():
     finally:
         secrets.minimise = kept
     assert all(abs(a - b) < 1e-5 for a, b in seen.values())
+
+
+def test_query_counts_and_digests_known_secrets(spark, tmp_path):
+    """All credentials here are made up for the test."""
+    texts = [
+        "Password: hunter22x and é api_key='abc.DEF-123' end", "AKIA" + "Q7" * 9 + " then " + "0af3" * 8, "token=abc secret = short", None, "",
+        "passwd:" + "x" * 50_000, "my SECRET=" + "ab12" * 10, "AKIA123 deadbeef",
+    ] * 3
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
+    kinds = [
+        ("assign", re.compile(r"(?:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)", re.IGNORECASE | re.ASCII), 6),
+        ("access", re.compile("AKIA[A-Z0-9]+"), 20), ("hex", re.compile("[0-9a-f]+"), 24),
+    ]
+    for r in documents_with_secrets(spark, str(tmp_path)).collect():
+        spans = []
+        for order, (kind, pattern, least) in enumerate(kinds):
+            spans += [(m.start(), order, kind, m.end()) for m in pattern.finditer(texts[r.doc_id] or "") if len(m[m.re.groups]) >= least]
+        listed = ",".join(f"{kind}:{start}:{end}" for start, _, kind, end in sorted(spans))
+        assert (r.n_assign, r.n_access, r.n_hex) == tuple(sum(s[2] == k for s in spans) for k in ("assign", "access", "hex"))
+        assert r.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
+        assert set(filter(None, listed.split(","))) <= set(r.spans.split(","))
