@@ -47,8 +47,8 @@ def balanced_pieces(lengths: np.ndarray, sequence_tokens: int, quadratic: float)
     return np.array(out, dtype=np.int64).reshape(-1, 5)
 
 
-def _pack(batches: Iterator[pa.RecordBatch], tokenizer_path: str, end_id: int, sequence_tokens: int, group_tokens: int, quadratic: float) -> Iterator[pa.RecordBatch]:
-    tokenizer = worker_tokenizer(tokenizer_path)
+def _pack(batches: Iterator[pa.RecordBatch], tokenizer_path: str, end_id: int, sequence_tokens: int, group_tokens: int, quadratic: float, remember: int) -> Iterator[pa.RecordBatch]:
+    tokenizer = worker_tokenizer(tokenizer_path, remember)
     next_sequence = TaskContext.get().partitionId() << 32
     names: list[pa.Array] = []
     held: list[np.ndarray] = []
@@ -92,6 +92,7 @@ def pack_documents(
     sequence_tokens: int = 2048,
     group_tokens: int = 4_000_000,
     quadratic: float = 1 / 6144,
+    remember: int = 500_000,
 ) -> DataFrame:
     """Cut and pack all documents into sequences of ``sequence_tokens``, without padding.
 
@@ -102,10 +103,13 @@ def pack_documents(
     ``group_tokens`` at a time, so nothing is shuffled and memory is bounded; a
     group's last tokens make up to eleven shorter sequences, powers of two long.
 
+    Each Python worker remembers the tokens of up to ``remember`` words, some hundred bytes each:
+    fewer take less memory and more time, for the same result.
+
     A null or empty text is the end id alone. A null id is carried through, and rows
     that repeat an id are packed as documents of their own. ``tokenizer_path`` must be
     readable on every executor.
     """
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
-    pieces = texts.mapInArrow(lambda batches: _pack(batches, tokenizer_path, end_id, sequence_tokens, group_tokens, quadratic), PIECES)
+    pieces = texts.mapInArrow(lambda batches: _pack(batches, tokenizer_path, end_id, sequence_tokens, group_tokens, quadratic, remember), PIECES)
     return pieces.withColumnRenamed("id", id_column)

@@ -91,6 +91,6 @@ class BatchTokenizer:
         return ids, np.diff(ends)
 
 
-def worker_tokenizer(path: str, spell_special: bool = False) -> BatchTokenizer:
+def worker_tokenizer(path: str, remember: int = 500_000) -> BatchTokenizer:
     """This Python worker's tokenizer for a file, with the words it remembers from earlier tasks."""
-    return kept(("tokenizer", path, spell_special), lambda: BatchTokenizer(path, spell_special=spell_special))
+    return kept(("tokenizer", path, remember), lambda: BatchTokenizer(path, remember))
