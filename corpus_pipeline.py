@@ -42,8 +42,9 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents' tokens in training sequences."""
-    return pack_documents(docs, word_tokenizer())
+    """The documents' tokens in training sequences. Python workers still hold memory of the stages
+    before, so they remember fewer words."""
+    return pack_documents(docs, word_tokenizer(), remember=100_000)
 
 
 STAGES = [
