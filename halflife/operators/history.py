@@ -83,7 +83,7 @@ def _fold(cfg: ScoringConfig, states: bool):
     return run
 
 
-def _folded(events: DataFrame, cfg: ScoringConfig, slice_ms: int | None = None) -> DataFrame:
+def _folded(events: DataFrame, cfg: ScoringConfig, partitions: int | None, slice_ms: int | None = None) -> DataFrame:
     """Lists after each event, with each user in one piece or in slices of ``slice_ms``."""
     warm_up_ms = int(WARM_UP_HALF_LIVES * cfg.half_life_ms)
     rows = events.select(*EVENT_COLUMNS)
@@ -94,7 +94,9 @@ def _folded(events: DataFrame, cfg: ScoringConfig, slice_ms: int | None = None)
         own = F.floor(F.col("arrival_ms") / slice_ms)
         last = F.floor((F.col("arrival_ms") + warm_up_ms) / slice_ms)
         rows = rows.withColumn("slice", F.explode(F.sequence(own, last))).withColumn("warm", F.col("slice") > own)
-    ordered = rows.repartition("user_id", "slice").sortWithinPartitions("user_id", "slice", "arrival_ms", "partition", "offset")
+    key = ("user_id", "slice")
+    dealt = rows.repartition(partitions, *key) if partitions else rows.repartition(*key)
+    ordered = dealt.sortWithinPartitions("user_id", "slice", "arrival_ms", "partition", "offset")
     return ordered.mapInPandas(_fold(cfg, slice_ms is not None), _OUT_SCHEMA)
 
 
@@ -115,7 +117,7 @@ def _unsteady_users(folded: DataFrame, cfg: ScoringConfig, slice_ms: int) -> Dat
     return slices.where((F.size(mine) != F.size(theirs)) | ~F.forall(close, lambda same: F.coalesce(same, F.lit(False)))).select("user_id").distinct()
 
 
-def recs_history(events: DataFrame, cfg: ScoringConfig, busy_events: int = 10_000, store: Callable[[DataFrame, str], DataFrame] = materialize) -> DataFrame:
+def recs_history(events: DataFrame, cfg: ScoringConfig, partitions: int | None = None, busy_events: int = 10_000, store: Callable[[DataFrame, str], DataFrame] = materialize) -> DataFrame:
     """One row per event: identity, user, updated_ms = the event's arrival ms and
     the top n (product, score rounded to 4 places) right after it.
 
@@ -129,17 +131,17 @@ def recs_history(events: DataFrame, cfg: ScoringConfig, busy_events: int = 10_00
     least = max(busy_events, ev.count() // 100_000)
     busy = store(ev.groupBy("user_id").count().where(F.col("count") > least).select("user_id"), "busy-users")
     if busy.isEmpty():
-        found = _folded(ev, cfg)
+        found = _folded(ev, cfg, partitions)
     else:
         theirs = ev.join(F.broadcast(busy), "user_id", "left_semi")
         slice_ms = int(SLICE_WARM_UPS * WARM_UP_HALF_LIVES * cfg.half_life_ms)
-        sliced = store(_folded(theirs, cfg, slice_ms), "history-slices")
+        sliced = store(_folded(theirs, cfg, partitions, slice_ms), "history-slices")
         unsteady = store(_unsteady_users(sliced, cfg, slice_ms), "unsteady-users")
-        found = _folded(ev.join(F.broadcast(busy), "user_id", "left_anti"), cfg).unionByName(
+        found = _folded(ev.join(F.broadcast(busy), "user_id", "left_anti"), cfg, partitions).unionByName(
             sliced.where("state IS NULL").join(F.broadcast(unsteady), "user_id", "left_anti").select(*sliced.columns)
         )
         if not unsteady.isEmpty():
-            found = found.unionByName(_folded(ev.join(F.broadcast(unsteady), "user_id", "left_semi"), cfg))
+            found = found.unionByName(_folded(ev.join(F.broadcast(unsteady), "user_id", "left_semi"), cfg, partitions))
     return found.select(
         "topic",
         "partition",
