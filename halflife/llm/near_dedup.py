@@ -99,8 +99,8 @@ def similar_sets(sets: list[np.ndarray], groups: np.ndarray, asks: np.ndarray |
 
 def _link_block(block: pa.Table, shingle_words: int, percent: int) -> pa.Table:
     """Links between the texts of one block of a bucket."""
-    ids = block["id"].to_numpy()
-    _, once = np.unique(np.stack([ids, block["asks"].to_numpy().astype(np.int64)]), axis=1, return_index=True)
+    # An id may come with several texts, and a text more than once.
+    _, once = np.unique(np.stack([block[c].to_numpy().astype(np.int64) for c in ("id", "asks", "text_key")]), axis=1, return_index=True)
     hasher, sets = WordHasher(), []
     block = block.take(pa.array(once))
     for _, _, data, starts in text_slices(block["text"]):
@@ -135,7 +135,8 @@ def near_duplicates(
     against all its blocks, so a hot bucket is neither cut short nor one task's work.
 
     Null, empty and blank texts have no shingles and link with nothing. Rows that repeat
-    an id share its component. A row without an id stays unlinked: its component_id is
+    an id share its component, and different texts under one id join what each is similar
+    to; those without shingles stay out of it. A row without an id stays unlinked: its component_id is
     null and it is kept. Other columns are not looked at, whatever their names.
     """
     if (bands * rows) % 2:
@@ -146,14 +147,20 @@ def near_duplicates(
     )
     linkable = features.where("id IS NOT NULL AND set_key IS NOT NULL")
     classes = linkable.groupBy("set_key").agg(F.min("id").alias("id"), F.first("bands").alias("bands"))
-    members = classes.select("id", F.explode("bands").alias("bucket"))
+    members = classes.select("id", F.xxhash64("set_key").alias("set"), F.explode("bands").alias("bucket"))
 
     # The same texts often meet in several buckets: one of these is enough.
-    buckets = members.groupBy("bucket").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("who"), F.min("id").alias("lowest")).where("n > 1")
+    buckets = members.groupBy("bucket").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("id", "set")).alias("who"), F.min("id").alias("lowest")).where("n > 1")
     buckets = buckets.groupBy("n", "who", "lowest").agg(F.min("bucket").alias("bucket")).select("bucket", "n")
-    members = materialize(members.join(buckets, "bucket"), "buckets")
+    members = materialize(members.drop("set").join(buckets, "bucket"), "buckets")
     candidates = materialize(members.select("id").distinct(), "candidates")
-    candidates = materialize(texts.join(broadcast_if_few(candidates), "id", "left_semi"), "candidates")
+    candidates = texts.withColumn("text_key", F.xxhash64("text")).join(broadcast_if_few(candidates), "id", "left_semi")
+    candidates = materialize(candidates.where("text IS NOT NULL"), "candidates")
+
+    # Several sets under one id link the classes that these belong to.
+    sets = linkable.select("id", "set_key", F.xxhash64("set_key").alias("set")).groupBy("id").agg(F.min("set").alias("low"), F.max("set").alias("high")).where("low < high")
+    own = linkable.join(sets, "id", "left_semi").select(F.col("id").alias("a"), "set_key").join(classes.select("set_key", F.col("id").alias("b")), "set_key").select("a", "b")
+    own = materialize(own, "links")
 
     def compare(parts: DataFrame) -> DataFrame:
         grouped = parts.join(candidates, "id").groupBy("bucket", "block", "ask_block")
@@ -162,7 +169,7 @@ def near_duplicates(
     blocks = F.ceil(F.col("n") / block_size)
     block_of = lambda n_blocks: F.pmod(F.xxhash64("id", "bucket"), n_blocks)
     alone = members.select("id", "bucket", block_of(blocks).alias("block"), F.lit(0).alias("ask_block"), F.col("id").alias("component"), F.lit(False).alias("asks"))
-    links = compare(alone)
+    links = compare(alone).unionByName(own)
     components = connected_components(links, "a", "b")
 
     large = members.where(F.col("n") > block_size)

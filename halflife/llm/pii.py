@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from halflife.llm.columns import quoted, unused_name
+
 ROUNDS = 8
 
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
@@ -131,11 +133,10 @@ def pseudonym(found: str, key: str) -> str:
 
 
 def pseudonymised(text: str, key: str) -> Column:
-    """The text with each piece of personal data replaced by its pseudonym."""
-    hidden = "'" + key.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """The text with each piece of personal data replaced by its pseudonym; ``text`` and ``key`` are SQL."""
     return F.expr(f"""CASE WHEN {text} RLIKE '[0-9@]' THEN array_join(zip_with(
         split({text}, r'{ANY}'), regexp_extract_all({text}, r'{ANY}', 0),
-        (between, found) -> IF(found IS NULL, between, concat(between, {pseudonym("found", hidden)}))), '') ELSE {text} END""")
+        (between, found) -> IF(found IS NULL, between, concat(between, {pseudonym("found", key)}))), '') ELSE {text} END""")
 
 
 def pseudonymise(docs: DataFrame, key: str, text_column: str = "text") -> DataFrame:
@@ -149,7 +150,8 @@ def pseudonymise(docs: DataFrame, key: str, text_column: str = "text") -> DataFr
 
     A null text stays null. No row is added, dropped or compared with another, and other
     columns are untouched, so repeated rows stay equal. Keep ``key`` secret: it undoes
-    the pseudonyms.
+    the pseudonyms. Plans and event logs don't show it, as it comes from a table of one row.
     """
-    quoted = "`" + text_column.replace("`", "``") + "`"
-    return docs.withColumn(text_column, pseudonymised(quoted, key))
+    secret = docs.sparkSession.sql("SELECT * FROM VALUES (:key) AS secret(key)", {"key": key}).scalar()
+    name = unused_name(docs, "pseudonym_key")
+    return docs.withColumn(name, secret).withColumn(text_column, pseudonymised(quoted(text_column), name)).drop(name)

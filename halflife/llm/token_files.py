@@ -2,7 +2,8 @@
 
 A flat file is nothing but token ids of fixed width, each document closed by an end id.
 Files are searched for it in blocks, all at once, and a running maximum over the blocks of
-a file carries the last end into the next, however many blocks a document spans.
+a file carries the last end into the next, however many blocks a document spans. It runs
+over one short row for each block, so the ends of a large file stay spread over tasks.
 """
 
 from __future__ import annotations
@@ -33,7 +34,8 @@ def _ends(batches: Iterator[pa.RecordBatch], end_id: int, width: int, block_byte
             with store.open_input_file(name) as file:
                 tokens = np.frombuffer(file.read_at(min(block_bytes, length - start), start), dtype=f"<u{width}")
             ends = np.flatnonzero(tokens == end_id) + 1 + start // width
-            yield pa.record_batch({"path": [path], "start": [start], "ends": pa.array([ends], pa.list_(pa.int64()))})
+            last = pa.array([ends[-1] if len(ends) else None], pa.int64())
+            yield pa.record_batch({"path": [path], "start": [start], "ends": pa.array([ends], pa.list_(pa.int64())), "last": last, "n_ends": [len(ends)]})
 
 
 def document_lengths(files: DataFrame, end_id: int, width: int = 2, block_bytes: int = 1 << 25) -> DataFrame:
@@ -56,17 +58,19 @@ def document_lengths(files: DataFrame, end_id: int, width: int = 2, block_bytes:
     n_blocks = files.agg(F.coalesce(F.sum(F.ceil(F.col("length") / block_bytes)), F.lit(1))).first()[0]
     # A task for each block, up to a point: rows are tiny, what they stand for is not.
     spread = blocks.repartition(int(min(n_blocks, 10_000)), "path", "start")
-    found = materialize(spread.mapInArrow(lambda batches: _ends(batches, end_id, width, block_bytes), "path string, start long, ends array<long>"), "ends")
+    found = materialize(spread.mapInArrow(lambda batches: _ends(batches, end_id, width, block_bytes), "path string, start long, ends array<long>, last long, n_ends long"), "ends")
 
     before = Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-    carried = found.withColumns({
-        "from": F.coalesce(F.max(F.array_max("ends")).over(before), F.lit(0)),
-        "number": F.coalesce(F.sum(F.size("ends")).over(before), F.lit(0)),
-    })
-    ended = carried.select("path", "from", "number", "ends", F.posexplode("ends").alias("i", "end")).select(
+    # Only a few numbers of each block are put in order; its ends stay where they are found.
+    carried = found.select(
+        "path", "start",
+        F.coalesce(F.max("last").over(before), F.lit(0)).alias("from"),
+        F.coalesce(F.sum("n_ends").over(before), F.lit(0)).alias("number"),
+    )
+    ended = found.select("path", "start", "ends").join(carried, ["path", "start"]).select("path", "from", "number", "ends", F.posexplode("ends").alias("i", "end")).select(
         "path", (F.col("number") + F.col("i")).alias("document"), F.when(F.col("i") == 0, F.col("from")).otherwise(F.get("ends", F.col("i") - 1)).alias("start"), "end", F.lit(True).alias("ended")
     )
-    last = found.groupBy("path").agg(F.coalesce(F.max(F.array_max("ends")), F.lit(0)).alias("start"), F.sum(F.size("ends")).alias("document"))
+    last = found.groupBy("path").agg(F.coalesce(F.max("last"), F.lit(0)).alias("start"), F.sum("n_ends").alias("document"))
     rest = last.join(files, "path").withColumn("end", (F.col("length") / width).cast("long")).where("start < end")
     rest = rest.select("path", "document", "start", "end", F.lit(False).alias("ended"))
     return ended.unionByName(rest).select("path", "document", "start", (F.col("end") - F.col("start") - F.col("ended").cast("int")).alias("n_tokens"), "ended")

@@ -62,6 +62,25 @@ def test_odd_rows(spark):
     assert near_duplicates(df.limit(0)).collect() == []
 
 
+@pytest.mark.parametrize("block_size", [512, 4])
+def test_different_texts_under_one_id(spark, block_size):
+    texts = [t for t in corpus(5, n_bases=6, copies=6) if t and t.strip()]
+    rng = random.Random(9)
+    rows = [(rng.randrange(30), t) for t in texts]
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    # Rows as nodes, with rows of one id linked to one another.
+    alone = brute_force(list(enumerate(texts)), 2)
+    lowest = {i: i for i, _ in rows}
+    for _ in lowest:
+        for a, (i, _) in enumerate(rows):
+            for b, (j, _) in enumerate(rows):
+                if alone[a][1] == alone[b][1]:
+                    lowest[i] = lowest[j] = min(lowest[i], lowest[j])
+    got = near_duplicates(df, shingle_words=2, block_size=block_size).collect()
+    assert len(got) == len(rows) and {r.doc_id: r.component_id for r in got} == lowest
+    assert all(r.kept == (r.doc_id == r.component_id) for r in got)
+
+
 def test_signatures_estimate_similarity():
     values = np.random.default_rng(3).integers(0, 2**63, 1200, dtype=np.uint64)
     a, b = np.sort(values[:1000]), np.sort(values[200:])

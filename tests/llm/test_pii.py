@@ -84,3 +84,13 @@ def test_other_columns_and_repeated_rows(spark):
     a, b, c = sorted(out.collect(), key=lambda r: r.doc_id is None)
     assert a == b and a.text != "10.0.0.1" and c == (None, None, "10.0.0.1", None)
     assert pseudonymise(df.limit(0), KEY).collect() == []
+
+
+def test_plans_do_not_show_the_key(spark, capsys):
+    docs = spark.createDataFrame([(1, "10.0.0.1")], "doc_id int, text string")
+    out = pseudonymise(docs, "made-up-key-of-this-test")
+    assert out.first().text != "10.0.0.1"
+    out.explain("extended")
+    out.explain("codegen")
+    shown = capsys.readouterr().out
+    assert "Physical Plan" in shown and "made-up-key" not in shown
