@@ -33,14 +33,6 @@ QUOTED_MARK = "\ud800"
 MARK_BITS = 18
 
 
-class _Numbers(dict):
-    """Numbers strings in the order in which they are first asked for."""
-
-    def __missing__(self, string: str) -> int:
-        number = self[string] = len(self)
-        return number
-
-
 def _draw(state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The next number in (0, 1) of each random stream, and the streams' new states."""
     state = state + _STEP
@@ -68,15 +60,22 @@ class Vocabulary:
         self.bytes = [m.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.size = m.get_piece_size()
         self.by_length, self.marks = {}, {}
+        # Substrings that no longer piece begins with are given up; marks tell these, too.
+        self.longer = {n: np.zeros(1 << MARK_BITS, dtype=bool) for n in range(1, max(map(len, pieces)) + 1)}
         for n in sorted({len(p) for p in pieces}):
             own = [(p, i, s) for p, i, s in zip(pieces, plain, scores, strict=True) if len(p) == n]
-            keys = self.keys(np.frombuffer("".join(p for p, _, _ in own).encode("utf-32-le"), dtype=np.uint32).reshape(-1, n))
+            keys = np.zeros(len(own), dtype=np.uint64)
+            for length, column in enumerate(np.frombuffer("".join(p for p, _, _ in own).encode("utf-32-le"), dtype=np.uint32).reshape(-1, n).T):
+                if length:
+                    self.longer[length][keys >> np.uint64(64 - MARK_BITS)] = True
+                keys = self.longer_keys(keys, column)
             order = np.argsort(keys)
-            # Most substrings are no piece: a small table of marks tells that soonest.
-            marks = np.zeros(1 << MARK_BITS, dtype=bool)
-            marks[keys >> np.uint64(64 - MARK_BITS)] = True
-            self.marks[n] = marks
-            self.by_length[n] = (keys[order], np.array([i for _, i, _ in own])[order], np.array([s for _, _, s in own])[order])
+            # Most substrings are no piece: a small table tells that soonest. For the first bits of a
+            # key it has the place behind the last piece with these bits, or 0.
+            bits = keys[order] >> np.uint64(64 - MARK_BITS)
+            self.marks[n] = np.zeros(1 << MARK_BITS, dtype=np.int32)
+            self.marks[n][bits] = np.searchsorted(bits, bits, side="right")
+            self.by_length[n] = (keys[order], np.array([i for _, i, _ in own])[order], np.array([s for _, _, s in own])[order], int(np.unique(bits, return_counts=True)[1].max()))
 
     @staticmethod
     def longer_keys(keys: np.ndarray, letters: np.ndarray) -> np.ndarray:
@@ -84,14 +83,6 @@ class Vocabulary:
         keys = (keys + letters + np.uint64(1)) * _STEP
         return keys ^ (keys >> np.uint64(29))
 
-    @classmethod
-    def keys(cls, strings: np.ndarray) -> np.ndarray:
-        """A 64-bit key of each row of letters."""
-        out = np.zeros(len(strings), dtype=np.uint64)
-        for column in strings.T:
-            out = cls.longer_keys(out, column)
-        return out
-
 
 class Lattice:
     """The lattices of many chunks of text side by side.
@@ -113,14 +104,16 @@ class Lattice:
         open_at, open_keys = np.arange(len(letters)), np.zeros(len(letters), dtype=np.uint64)
         for n in range(1, max(vocabulary.by_length) + 1):
             if n > 1:
-                longer = left[open_at] >= n
+                longer = np.flatnonzero(vocabulary.longer[n - 1][open_keys >> np.uint64(64 - MARK_BITS)] & (left[open_at] >= n))
                 open_at, open_keys = open_at[longer], open_keys[longer]
             open_keys = vocabulary.longer_keys(open_keys, letters[open_at + (n - 1)])
             if len(open_at) and n in vocabulary.by_length:
-                keys, piece, score = vocabulary.by_length[n]
-                likely = vocabulary.marks[n][open_keys >> np.uint64(64 - MARK_BITS)]
-                at, wanted = open_at[likely], open_keys[likely]
-                place = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+                keys, piece, score, most_alike = vocabulary.by_length[n]
+                place = vocabulary.marks[n][open_keys >> np.uint64(64 - MARK_BITS)]
+                likely = np.flatnonzero(place)
+                at, wanted, place = open_at[likely], open_keys[likely], place[likely] - 1
+                for _ in range(most_alike - 1):
+                    place = np.where(keys[place] > wanted, np.maximum(place - 1, 0), place)
                 hit = keys[place] == wanted
                 at, place = at[hit], place[hit]
                 single[at] |= n == 1
@@ -128,22 +121,23 @@ class Lattice:
         alone = np.flatnonzero(~single)
         starts.append(node[alone]), stops.append(node[alone] + 1), ids.append(self._spelt(vocabulary, letters[alone].astype(np.int64))), weights.append(np.full(len(alone), vocabulary.unknown))
         start, stop, piece, weight = (np.concatenate(x) for x in (starts, stops, ids, weights))
+        order = np.argsort(stop, kind="stable")
+        self.start, self.stop, self.piece, weight = start[order], stop[order], piece[order], weight[order]
+        start, stop = self.start, self.stop
         first = self.last - lengths
-        depth = stop - np.repeat(first, lengths + 1)[stop]
         total = np.full(len(letters) + len(chunks), -np.inf)
         total[first] = 0
-        order = np.lexsort((stop, depth))
-        start, stop, weight, piece = start[order], stop[order], weight[order], piece[order]
-        step = np.flatnonzero(np.diff(depth[order], prepend=-1))
-        for a, b in zip(step, np.append(step[1:], len(order)), strict=True):
-            here = stop[a:b]
+        self.first_way = np.concatenate(([0], np.cumsum(np.bincount(stop, minlength=len(total)))))
+        # Short numbers sort faster.
+        depth = (stop - np.repeat(first, lengths + 1)[stop]).astype(np.min_scalar_type(int(lengths.max())))
+        order = np.argsort(depth, kind="stable")
+        step = np.cumsum(np.bincount(depth))
+        ends_at, begin, gain = stop[order], start[order], weight[order]
+        for a, b in zip(step[:-1], step[1:], strict=True):
+            here = ends_at[a:b]
             group = np.flatnonzero(np.diff(here, prepend=-1))
-            total[here[group]] = np.logaddexp.reduceat(total[start[a:b]] + weight[a:b], group)
-        order = np.argsort(stop, kind="stable")
-        self.start, self.stop, self.piece = start[order], stop[order], piece[order]
-        stop = self.stop
-        self.log_p = np.minimum(0, total[self.start] + weight[order] - total[stop])
-        self.first_way = np.searchsorted(stop, np.arange(len(total) + 1))
+            total[here[group]] = np.logaddexp.reduceat(total[begin[a:b]] + gain[a:b], group)
+        self.log_p = np.minimum(0, total[start] + weight - total[stop])
         # Rising over all ways: a node's number plus the probability up to each way.
         running = np.cumsum(np.exp(self.log_p))
         before = np.concatenate(([0], running))[self.first_way[stop]]
@@ -254,10 +248,11 @@ def _sampled(batches: Iterator[pa.RecordBatch], model_path: str, k: int, seed: i
 
     def part(ids: list[int | None], texts: list[str]) -> pa.RecordBatch:
         chunks = [_CHUNK.findall(SPACE + t.replace(SPACE, QUOTED_MARK).replace(" ", SPACE)) if t else [] for t in texts]
-        numbers = _Numbers()
-        chunk = np.fromiter(map(numbers.__getitem__, chain.from_iterable(chunks)), dtype=np.int64)
-        lattice = Lattice(vocabulary, list(numbers)) if numbers else None
         ends = np.cumsum([0, *map(len, chunks)])
+        distinct = dict.fromkeys(chain.from_iterable(chunks))
+        numbers = dict(zip(distinct, range(len(distinct)), strict=True))
+        chunk = np.fromiter(map(numbers.__getitem__, chain.from_iterable(chunks)), dtype=np.int64, count=ends[-1])
+        lattice = Lattice(vocabulary, list(numbers)) if numbers else None
         key = mix(np.array([(i or 0) % 2**64 for i in ids], dtype=np.uint64) * _STEP + np.uint64(seed))
         place = np.arange(len(chunk)) - np.repeat(ends[:-1], np.diff(ends))
         streams = mix(np.repeat(key, np.diff(ends)) + place.astype(np.uint64) * np.uint64(0xD1342543DE82EF95))
