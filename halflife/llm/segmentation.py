@@ -59,7 +59,7 @@ class Vocabulary:
             raise ValueError("pieces that reach over a space are not supported")
         self.bytes = [m.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.size = m.get_piece_size()
-        self.by_length, self.marks = {}, {}
+        self.by_length, self.marks, self.most_alike = {}, {}, {}
         # Substrings that no longer piece begins with are given up; marks tell these, too.
         self.longer = {n: np.zeros(1 << MARK_BITS, dtype=bool) for n in range(1, max(map(len, pieces)) + 1)}
         for n in sorted({len(p) for p in pieces}):
@@ -75,7 +75,8 @@ class Vocabulary:
             bits = keys[order] >> np.uint64(64 - MARK_BITS)
             self.marks[n] = np.zeros(1 << MARK_BITS, dtype=np.int32)
             self.marks[n][bits] = np.searchsorted(bits, bits, side="right")
-            self.by_length[n] = (keys[order], np.array([i for _, i, _ in own])[order], np.array([s for _, _, s in own])[order], int(np.unique(bits, return_counts=True)[1].max()))
+            self.by_length[n] = (keys[order], np.array([i for _, i, _ in own])[order], np.array([s for _, _, s in own])[order])
+            self.most_alike[n] = int(np.unique(bits, return_counts=True)[1].max())
 
     @staticmethod
     def longer_keys(keys: np.ndarray, letters: np.ndarray) -> np.ndarray:
@@ -108,11 +109,11 @@ class Lattice:
                 open_at, open_keys = open_at[longer], open_keys[longer]
             open_keys = vocabulary.longer_keys(open_keys, letters[open_at + (n - 1)])
             if len(open_at) and n in vocabulary.by_length:
-                keys, piece, score, most_alike = vocabulary.by_length[n]
+                keys, piece, score = vocabulary.by_length[n]
                 place = vocabulary.marks[n][open_keys >> np.uint64(64 - MARK_BITS)]
                 likely = np.flatnonzero(place)
                 at, wanted, place = open_at[likely], open_keys[likely], place[likely] - 1
-                for _ in range(most_alike - 1):
+                for _ in range(vocabulary.most_alike[n] - 1):
                     place = np.where(keys[place] > wanted, np.maximum(place - 1, 0), place)
                 hit = keys[place] == wanted
                 at, place = at[hit], place[hit]
@@ -218,7 +219,7 @@ def best_paths(lattice: Lattice, draws: list[tuple[np.ndarray, np.ndarray]], rng
         stop, own = int(lattice.stop[way]), []
         while lattice.first_way[stop + 1] > lattice.first_way[stop]:
             options = np.arange(lattice.first_way[stop], lattice.first_way[stop + 1])
-            options = options if own else options[~np.isin(options, barred)]
+            options = options if own else options[(options[:, None] != barred).all(axis=1)]
             chance = np.exp(lattice.log_p[options] - lattice.log_p[options].max())
             own.append(int(options[min(len(options) - 1, np.searchsorted(np.cumsum(chance), rng.random() * chance.sum()))]))
             stop = int(lattice.start[own[-1]])
