@@ -29,7 +29,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
@@ -109,13 +108,16 @@ class AffinityProcessor(StatefulProcessor):
         for events in rows:
             if events.empty:
                 continue
-            now = int(timerValues.getCurrentProcessingTimeInMs() if self.clock == "processing" else events["arrival_ms"].max())
+            arrivals = events["arrival_ms"].tolist()
+            now = int(timerValues.getCurrentProcessingTimeInMs() if self.clock == "processing" else max(arrivals))
             user = (user or Affinities({}, now)).later(now, self.cfg.half_life_ms)
-            named = events[events["product_id"].notna()]
-            gains = named["weight"].astype("float64")
-            if self.clock == "event":
-                gains = gains * np.power(0.5, (user.at_ms - named["arrival_ms"].astype("float64")) / self.cfg.half_life_ms)
-            user = user.plus(gains.groupby(named["product_id"]).sum().to_dict())
+            gains: dict[str, float] = {}
+            # Most users send a few rows, for which a loop takes a fraction of pandas' fixed costs.
+            for product, weight, arrival in zip(events["product_id"].tolist(), events["weight"].tolist(), arrivals):
+                if isinstance(product, str):
+                    left = 0.5 ** ((user.at_ms - arrival) / self.cfg.half_life_ms) if self.clock == "event" else 1.0
+                    gains[product] = gains.get(product, 0.0) + weight * left
+            user = user.plus(gains)
         if user is not None:
             yield self._store(key[0], known.sweep_ms if known else None, user, settle(user, self.cfg, False, self.prune_state, self.sweeps))
 

@@ -210,3 +210,14 @@ def test_event_clock_batches_within_one_call_fold_like_one_frame():
     two = list(p2.handleInputRows(("u",), iter(frames), FakeClock()))[0].iloc[0]
     assert one["updated_ms"] == two["updated_ms"] == 260_000.0
     assert scores(one) == scores(two)
+
+
+def test_a_user_with_few_rows_is_added_up_without_grouping(monkeypatch):
+    """Grouping a frame costs more than all else in a call, and there is a call for every user."""
+    def refuse(*args, **kwargs):
+        raise AssertionError("a few rows were grouped by pandas")
+
+    monkeypatch.setattr(pd.Series, "groupby", refuse)
+    p, h, c = make("event")
+    out = call(p, c, 0, ("A", "view", 0), ("A", "view", 120_000), (None, "view", 120_000))
+    assert scores(out) == {"A": 1.5}
