@@ -1,6 +1,6 @@
 """The stateful per-user scorer.
 
-``groupBy("user_id").transformWithStateInPandas`` with one processor per user:
+``groupBy("user_id").transformWithState`` with one processor per user:
 
 - state: one value per user holding its tracked products, their scores, the
   common anchor time (scores are stored lazily and aged on read) and the time
@@ -29,8 +29,10 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from halflife.config import ScoringConfig
@@ -41,6 +43,7 @@ OUTPUT_SCHEMA = "user_id STRING, updated_ms DOUBLE, recs ARRAY<STRUCT<product_id
 INPUT_COLUMNS = ["user_id", "product_id", "weight", "arrival_ms"]
 
 CLOCKS = ("event", "processing")
+SLICE_ROWS = 1 << 17
 
 
 def rank_items(scores: dict[str, float], k: int) -> list[tuple[str, float]]:
@@ -101,19 +104,16 @@ class AffinityProcessor(StatefulProcessor):
         self.handle = handle
         self.state = handle.getValueState("affinity", STATE_SCHEMA)
 
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        """Add the user's rows an Arrow batch at a time, so memory is bounded by one
-        batch and the tracked products, however many rows a hot user sends."""
+    def handleInputRows(self, key, rows: Iterator, timerValues) -> Iterator:
+        """Add the user's events a slice at a time, so memory is bounded by one slice and the
+        tracked products, however many events a hot user sends."""
         known = user = self._stored()
-        for events in rows:
-            if events.empty:
-                continue
-            arrivals = events["arrival_ms"].tolist()
-            now = int(timerValues.getCurrentProcessingTimeInMs() if self.clock == "processing" else max(arrivals))
+        for latest, products, weights, arrivals in self._slices(rows):
+            now = int(timerValues.getCurrentProcessingTimeInMs() if self.clock == "processing" else latest)
             user = (user or Affinities({}, now)).later(now, self.cfg.half_life_ms)
             gains: dict[str, float] = {}
-            # Most users send a few rows, for which a loop takes a fraction of pandas' fixed costs.
-            for product, weight, arrival in zip(events["product_id"].tolist(), events["weight"].tolist(), arrivals):
+            # Most users send a few events, for which a loop takes a fraction of pandas' fixed costs.
+            for product, weight, arrival in zip(products, weights, arrivals):
                 if isinstance(product, str):
                     left = 0.5 ** ((user.at_ms - arrival) / self.cfg.half_life_ms) if self.clock == "event" else 1.0
                     gains[product] = gains.get(product, 0.0) + weight * left
@@ -121,7 +121,7 @@ class AffinityProcessor(StatefulProcessor):
         if user is not None:
             yield self._store(key[0], known.sweep_ms if known else None, user, settle(user, self.cfg, False, self.prune_state, self.sweeps))
 
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator:
         clock = timerValues.getCurrentProcessingTimeInMs if self.clock == "processing" else timerValues.getCurrentWatermarkInMs
         user = (self._stored() or Affinities({}, 0)).later(int(clock()), self.cfg.half_life_ms)
         yield self._store(key[0], None, user, settle(user, self.cfg, True))
@@ -129,6 +129,15 @@ class AffinityProcessor(StatefulProcessor):
     def close(self) -> None:
         pass
 
+    def _slices(self, rows: Iterator[pd.DataFrame]) -> Iterator[tuple[int, list, list, list]]:
+        """The latest arrival time, and products, weights and arrival times of the events in each frame."""
+        for events in rows:
+            if not events.empty:
+                yield events["arrival_ms"].max(), events["product_id"].tolist(), events["weight"].tolist(), events["arrival_ms"].tolist()
+
+    def _row(self, name: str, updated_ms: float, recs: list[dict]) -> pd.DataFrame:
+        return pd.DataFrame({"user_id": [name], "updated_ms": [updated_ms], "recs": [recs]})
+
     def _stored(self) -> Affinities | None:
         row = self.state.get()
         if row is None:
@@ -136,7 +145,7 @@ class AffinityProcessor(StatefulProcessor):
         products, scores, at_ms, sweep_ms = row
         return Affinities(dict(zip(products, map(float, scores), strict=True)), int(at_ms), None if sweep_ms is None else int(sweep_ms))
 
-    def _store(self, name: str, armed_ms: int | None, user: Affinities, kept: Affinities | None) -> pd.DataFrame:
+    def _store(self, name: str, armed_ms: int | None, user: Affinities, kept: Affinities | None):
         """Make state and timer match what is kept, and give the user's list."""
         due = kept.sweep_ms if kept else None
         if due != armed_ms:
@@ -150,28 +159,59 @@ class AffinityProcessor(StatefulProcessor):
             self.state.update((list(kept.scores), list(kept.scores.values()), kept.at_ms, due))
         listed = (kept or replace(user, scores={})).best(self.cfg.floor, self.cfg.top_n)
         recs = [{"product_id": p, "score": s} for p, s in listed.items()]
-        return pd.DataFrame({"user_id": [name], "updated_ms": [float(user.at_ms)], "recs": [recs]})
+        return self._row(name, float(user.at_ms), recs)
+
+
+class SlicedAffinityProcessor(AffinityProcessor):
+    """The same for the rows of ``combined``. A frame for each user, in and out, would take most
+    of the time: there is a call for every user."""
+
+    def _slices(self, rows: Iterator[Row]) -> Iterator[tuple[int, list, list, list]]:
+        for row in rows:
+            yield row.arrival_ms, row.product_ids, row.weights, [row.arrival_ms] * len(row.product_ids)
+
+    def _row(self, name: str, updated_ms: float, recs: list[dict]) -> Row:
+        return Row(user_id=name, updated_ms=updated_ms, recs=recs)
 
 
 def combined(events: DataFrame, half_life_ms: float | None) -> DataFrame:
-    """Fewer rows with the same effect on scores: one for each user and product in a slice of a
-    task's events, with the weights as they stand at the latest of them. Without a half-life,
-    on the processing clock, weights just add up.
+    """Fewer rows with the same effect on scores: one for each user in a slice of a task's events,
+    with the products and the sums of their weights as they stand at the user's latest event.
+    Without a half-life, on the processing clock, weights just add up.
 
     So a hot user's events are added where they are read, in as many tasks as hold them, and
-    the one task that keeps the user's state gets little more than a row per product.
+    the one task that keeps the user's state gets little more than a row for each of these.
     """
 
-    def add(slices: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in slices:
-            key = [rows["user_id"], rows["product_id"]]
-            latest = rows["arrival_ms"].groupby(key, dropna=False).transform("max")
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in slices(batches, SLICE_ROWS):
+            users, products = (rows[c].combine_chunks().dictionary_encode() for c in ("user_id", "product_id"))
+            user, product = (x.indices.fill_null(-1).to_numpy().astype(np.int64) for x in (users, products))
+            arrivals, weights = rows["arrival_ms"].to_numpy(), rows["weight"].to_numpy()
+            latest = np.full(len(users.dictionary), np.iinfo(np.int64).min)
+            np.maximum.at(latest, user, arrivals)
             if half_life_ms is not None:
-                rows = rows.assign(weight=rows["weight"] * 0.5 ** ((latest - rows["arrival_ms"]) / half_life_ms))
-            sums = rows.groupby(["user_id", "product_id"], dropna=False, sort=False).agg({"weight": "sum", "arrival_ms": "max"})
-            yield sums.reset_index()
+                weights = weights * 0.5 ** ((latest[user] - arrivals) / half_life_ms)
+            named, n = product >= 0, max(1, len(products.dictionary))
+            pairs, pair = np.unique(user[named] * n + product[named], return_inverse=True)
+            ends = pa.array(np.searchsorted(pairs, np.arange(len(latest) + 1) * n), pa.int32())
+            lists = [products.dictionary.take(pa.array(pairs % n)), pa.array(np.bincount(pair, weights[named], len(pairs)))]
+            columns = [users.dictionary, pa.array(latest), *(pa.ListArray.from_arrays(ends, x) for x in lists)]
+            yield pa.RecordBatch.from_arrays(columns, ["user_id", "arrival_ms", "product_ids", "weights"])
+
+    return events.select(*INPUT_COLUMNS).mapInArrow(add, "user_id string, arrival_ms long, product_ids array<string>, weights array<double>")
+
 
-    return events.select(*INPUT_COLUMNS).mapInPandas(add, "user_id string, product_id string, weight double, arrival_ms long")
+def slices(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.Table]:
+    """The batches in tables of at least ``least`` rows, but for the last."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(b.num_rows for b in held) >= least:
+            yield pa.Table.from_batches(held)
+            held = []
+    if sum(b.num_rows for b in held):
+        yield pa.Table.from_batches(held)
 
 
 def score_stream(
@@ -194,11 +234,11 @@ def score_stream(
     else:
         time_mode = "none"
     ensure_state_store(events.sparkSession)
-    processor = AffinityProcessor(cfg, clock=clock, sweeps=sweeps, prune_state=prune_state)
+    processor = SlicedAffinityProcessor(cfg, clock=clock, sweeps=sweeps, prune_state=prune_state)
     return (
         combined(events, None if clock == "processing" else cfg.half_life_ms)
         .groupBy("user_id")
-        .transformWithStateInPandas(
+        .transformWithState(
             statefulProcessor=processor,
             outputStructType=OUTPUT_SCHEMA,
             outputMode="Update",

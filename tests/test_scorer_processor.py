@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from halflife.config import ScoringConfig
-from halflife.streaming.scorer import AffinityProcessor
+from halflife.streaming.scorer import AffinityProcessor, combined
 
 
 class FakeValue:
@@ -221,3 +221,15 @@ def test_a_user_with_few_rows_is_added_up_without_grouping(monkeypatch):
     p, h, c = make("event")
     out = call(p, c, 0, ("A", "view", 0), ("A", "view", 120_000), (None, "view", 120_000))
     assert scores(out) == {"A": 1.5}
+
+
+def test_a_user_has_one_row_in_a_slice_of_events(spark):
+    """However many products a user looks at, the scorer gets a row, not a frame of rows."""
+    events = [("u", "A", 1.0, 0), ("u", "A", 1.0, 120_000), ("u", "B", 8.0, 0), ("u", None, 1.0, 60_000), ("v", None, 1.0, 5)]
+    frame = spark.createDataFrame(events, "user_id string, product_id string, weight double, arrival_ms long").coalesce(1)
+    rows = {r.user_id: r for r in combined(frame, 120_000.0).collect()}
+    assert len(rows) == 2 == combined(frame, 120_000.0).count()
+    assert rows["u"].arrival_ms == 120_000 and dict(zip(rows["u"].product_ids, rows["u"].weights)) == {"A": 1.5, "B": 4.0}
+    assert rows["v"].arrival_ms == 5 and rows["v"].product_ids == []
+    plain = {r.user_id: dict(zip(r.product_ids, r.weights)) for r in combined(frame, None).collect()}
+    assert plain == {"u": {"A": 2.0, "B": 8.0}, "v": {}}
