@@ -3,6 +3,9 @@
 A bus numbers the records of a partition without gaps, so what has been seen is a few
 ranges of offsets, not a list of records. The ranges are Spark state, one short row for
 each block of offsets.
+
+Spark hands a stateful processor one Python object for each row. So records go there in
+packets, one row for all records of a block in a slice of a task's input.
 """
 
 from __future__ import annotations
@@ -10,15 +13,17 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import TimestampType
 
 from halflife.session import ensure_state_store
+from halflife.streaming.scorer import SLICE_ROWS, slices
 
 BLOCK_OFFSETS = 1 << 18
+PACKET_SCHEMA = "topic string, partition int, _block long, records binary"
 
 
 class OffsetRanges:
@@ -43,20 +48,55 @@ class OffsetRanges:
         self.starts, self.ends = starts[fresh], reach[np.append(np.flatnonzero(fresh)[1:] - 1, len(reach) - 1)]
 
 
+def to_packet(records: pa.Table) -> bytes:
+    """Records as an Arrow stream."""
+    out = pa.BufferOutputStream()
+    with pa.ipc.new_stream(out, records.schema) as stream:
+        stream.write_table(records)
+    return out.getvalue().to_pybytes()
+
+
+def packets(block_offsets: int):
+    """A function for ``mapInArrow`` that packs the records of each block of offsets, a slice at a time."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for records in slices(batches, SLICE_ROWS):
+            topics = records["topic"].combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy()
+            blocks = np.array([topics, records["partition"].to_numpy(), records["offset"].to_numpy() // block_offsets])
+            order = np.lexsort(blocks)
+            blocks, records = blocks[:, order], records.combine_chunks().take(pa.array(order))
+            starts = np.flatnonzero(np.append(True, (np.diff(blocks) != 0).any(axis=0)))
+            packed = [to_packet(records.slice(a, b - a)) for a, b in zip(starts, np.append(starts[1:], len(order)))]
+            first = records.select(["topic", "partition"]).take(pa.array(starts)).combine_chunks()
+            columns = [first["topic"].combine_chunks(), first["partition"].combine_chunks(), pa.array(blocks[2, starts]), pa.array(packed, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["topic", "partition", "_block", "records"])
+
+    return pack
+
+
+def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The records of packets."""
+    found = (b for batch in batches for packet in batch.column(0) for b in pa.ipc.open_stream(packet.as_buffer()))
+    for records in slices(found, SLICE_ROWS):
+        yield from records.combine_chunks().to_batches()
+
+
 class FirstDelivery(StatefulProcessor):
     """Passes on the records of a block of offsets that no earlier call has seen."""
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.state = handle.getValueState("seen", "starts ARRAY<BIGINT>, ends ARRAY<BIGINT>")
 
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
         seen = OffsetRanges(*(self.state.get() or ()))
-        for records in rows:
-            offsets, first = np.unique(records["offset"].to_numpy(dtype=np.int64), return_index=True)
+        for row in rows:
+            records = pa.ipc.open_stream(row.records).read_all()
+            offsets, first = np.unique(records["offset"].to_numpy(), return_index=True)
             fresh = ~seen.hold(offsets)
             if fresh.any():
                 seen.add(offsets[fresh])
-                yield records.iloc[np.sort(first[fresh]), :-1]  # the last column is the block
+                kept = np.sort(first[fresh])
+                yield Row(records=row.records if len(kept) == len(records) else to_packet(records.take(pa.array(kept))))
         self.state.update((seen.starts.tolist(), seen.ends.tolist()))
 
     def close(self) -> None:
@@ -68,16 +108,16 @@ def first_deliveries(records: DataFrame, block_offsets: int = BLOCK_OFFSETS) ->
 
     No row is too late, and none is dropped for its time. Blocks of offsets are spread over the
     tasks, so a partition that catches up is not one task. Give it all records, not a
-    selection: offsets left out make gaps, and each gap makes the state longer. Columns must be
-    strings, times or whole numbers without nulls.
+    selection: offsets left out make gaps, and each gap makes the state longer.
     """
     ensure_state_store(records.sparkSession)
     times = [f.name for f in records.schema if isinstance(f.dataType, TimestampType)]
     # Times pass through Python as numbers, so no time zone touches them.
     plain = records.withColumns({c: F.unix_micros(c) for c in times}) if times else records
     unique = (
-        plain.withColumn("_block", F.floor(F.col("offset") / block_offsets).cast("long"))
+        plain.mapInArrow(packets(block_offsets), PACKET_SCHEMA)
         .groupBy("topic", "partition", "_block")
-        .transformWithStateInPandas(FirstDelivery(), plain.schema, "Update", "None")
+        .transformWithState(FirstDelivery(), "records binary", "Update", "None")
+        .mapInArrow(unpacked, plain.schema)
     )
     return unique.withColumns({c: F.timestamp_micros(c) for c in times}) if times else unique

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from halflife.streaming import jobs as J
-from halflife.streaming.deliveries import OffsetRanges, first_deliveries
+from halflife.streaming.deliveries import PACKET_SCHEMA, OffsetRanges, first_deliveries, packets, unpacked
 
 
 @settings(max_examples=200, deadline=None)
@@ -38,3 +38,17 @@ def test_a_million_records_leave_a_few_rows_of_state(spark):
     held = [r.value for r in state.collect()]
     assert len(held) == 4 and all(len(v.starts) == 1 for v in held)
     assert q.exception() is None
+
+
+def test_records_reach_the_stateful_step_in_a_few_packets(spark):
+    text = F.when(F.col("id") % 3 > 0, F.col("id").cast("string"))
+    rows = spark.range(0, 40_000, 1, 2).select(
+        F.concat(F.lit("t"), F.col("id") % 2).alias("topic"), (F.col("id") % 3 - 1).cast("int").alias("partition"),
+        (F.col("id") - 100).alias("offset"), text.alias("text"), text.cast("long").alias("number"),
+    )
+    packed = rows.mapInArrow(packets(10_000), PACKET_SCHEMA).cache()
+    # Offsets below zero make a fifth block, and a block can lie in two tasks.
+    assert packed.select("topic", "partition", "_block").distinct().count() == 2 * 3 * 5
+    assert packed.count() <= 2 * 3 * 6
+    again = packed.select("records").mapInArrow(unpacked, rows.schema)
+    assert again.count() == 40_000 and again.exceptAll(rows).isEmpty()
