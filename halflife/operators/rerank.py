@@ -12,8 +12,8 @@ engages with the product again within a label window, from:
 
 Training uses the candidates at ``train_at`` and labels from
 (train_at, train_at + window]; the model then scores the candidates at serving
-time. Every feature is a join of aggregates on (user, product) or product: no
-Python and no per-user grouping.
+time. One aggregate gives all features of a (user, product) pair, and those of a
+product are joined to it: no Python and no per-user grouping.
 """
 
 from __future__ import annotations
@@ -28,7 +28,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halflife.operators.affinity import affinity_scores
+from halflife.config import MS_PER_SECOND
+from halflife.functions.columns import decay_factor
+from halflife.session import materialize
 
 HOUR_S = 3600.0
 WEEK_MS = 7 * 86_400_000
@@ -45,9 +47,12 @@ class RerankSpec:
 def candidate_features(weighted: DataFrame, catalog: DataFrame, at_ms: int, spec: RerankSpec) -> DataFrame:
     """Feature rows for every pair at or above the floor at ``at_ms``."""
     past = weighted.where(F.col("arrival_ms") <= F.lit(at_ms))
-    long = affinity_scores(past, at_ms, spec.half_life_s).where(F.col("score") >= F.lit(spec.floor))
-    short = affinity_scores(past, at_ms, HOUR_S).withColumnRenamed("score", "short_score")
-    counts = past.groupBy("user_id", "product_id").agg(F.count(F.lit(1)).alias("user_events"))
+    decayed = lambda half_life_s: F.sum(F.col("weight") * decay_factor(at_ms, "arrival_ms", half_life_s * MS_PER_SECOND))
+    pairs = past.groupBy("user_id", "product_id").agg(
+        decayed(spec.half_life_s).alias("long_score"),
+        decayed(HOUR_S).alias("short_score"),
+        F.count(F.lit(1)).alias("user_events"),
+    )
     popular = (
         past.where(F.col("arrival_ms") > F.lit(at_ms - WEEK_MS))
         .groupBy("product_id")
@@ -55,9 +60,7 @@ def candidate_features(weighted: DataFrame, catalog: DataFrame, at_ms: int, spec
     )
     price = catalog.select("product_id", F.log1p(F.coalesce(F.col("price"), F.lit(0.0))).alias("log_price"))
     feats = (
-        long.withColumnRenamed("score", "long_score")
-        .join(short, ["user_id", "product_id"], "left")
-        .join(counts, ["user_id", "product_id"], "left")
+        pairs.where(F.col("long_score") >= F.lit(spec.floor))
         .join(popular, "product_id", "left")
         .join(price, "product_id", "left")
     )
@@ -65,8 +68,8 @@ def candidate_features(weighted: DataFrame, catalog: DataFrame, at_ms: int, spec
         "user_id",
         "product_id",
         F.log1p("long_score").alias("long_score"),
-        F.log1p(F.coalesce("short_score", F.lit(0.0))).alias("short_score"),
-        F.log1p(F.coalesce("user_events", F.lit(0)).cast("double")).alias("user_events"),
+        F.log1p("short_score").alias("short_score"),
+        F.log1p(F.col("user_events").cast("double")).alias("user_events"),
         F.log1p(F.coalesce("popularity", F.lit(0)).cast("double")).alias("popularity"),
         F.coalesce("log_price", F.lit(0.0)).alias("log_price"),
     )
@@ -74,7 +77,7 @@ def candidate_features(weighted: DataFrame, catalog: DataFrame, at_ms: int, spec
 
 def train_reranker(weighted: DataFrame, catalog: DataFrame, train_at_ms: int, spec: RerankSpec) -> PipelineModel:
     """Fit the model on candidates at ``train_at_ms`` labelled by engagement in
-    the following window."""
+    the following window. The fit reads its rows several times, so they are stored first."""
     feats = candidate_features(weighted, catalog, train_at_ms, spec)
     engaged = (
         weighted.where(
@@ -92,7 +95,7 @@ def train_reranker(weighted: DataFrame, catalog: DataFrame, train_at_ms: int, sp
             LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
         ]
     )
-    return pipeline.fit(data)
+    return pipeline.fit(materialize(data, "reranker-training"))
 
 
 def model_rerank(

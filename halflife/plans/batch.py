@@ -263,7 +263,7 @@ def model_rerank_recs(spark: SparkSession, tables_dir: str) -> DataFrame:
     from halflife.operators.rerank import RerankSpec, model_rerank, train_reranker
 
     spec = RerankSpec(half_life_s=ONE_DAY_S, floor=DAILY.floor)
-    w = weighted(spark, tables_dir).cache()
+    w = weighted(spark, tables_dir).select("user_id", "product_id", "weight", "arrival_ms").cache()
     cat = catalog(spark, tables_dir)
     model = train_reranker(w, cat, WEEK_END_MS - DAY_MS, spec)
     scores = A.affinity_scores(w, WEEK_END_MS, ONE_DAY_S).where(F.col("score") >= F.lit(DAILY.floor))

@@ -114,6 +114,27 @@ def test_reranker_beats_chance_on_the_held_out_day(spark, sf001):
         assert scores == sorted(scores, reverse=True) and len(scores) <= 10
 
 
+def test_training_the_reranker_reads_each_event_a_few_times(spark):
+    from halflife.operators.rerank import RerankSpec, train_reranker
+
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for rows in batches:
+            read.add(rows.num_rows)
+            yield rows
+
+    day = 86_400_000
+    events = spark.range(4000).select(
+        F.concat(F.lit("u"), F.col("id") % 50).alias("user_id"), F.concat(F.lit("p"), F.col("id") * 7 % 31).alias("product_id"),
+        F.lit(1.0).alias("weight"), (F.col("id") * (2 * day // 4000)).alias("arrival_ms"),
+    )
+    catalog = spark.createDataFrame([("p1", 2.5)], "product_id string, price double")
+    train_reranker(events.mapInArrow(counted, events.schema), catalog, day, RerankSpec(half_life_s=86400.0, floor=0.05))
+    # Once each for the pairs, the popularity of products and the labels.
+    assert read.value == 3 * 4000
+
+
 def test_atomic_commands_share_one_transaction_per_row(spark, sf0001):
     from halflife.plans import serving
 
