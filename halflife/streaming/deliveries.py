@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import TimestampType
 
 from halflife.session import ensure_state_store
-from halflife.streaming.scorer import SLICE_ROWS, slices
+from halflife.streaming.packets import SLICE_ROWS, slices, to_packet, unpacked
 
 BLOCK_OFFSETS = 1 << 18
 PACKET_SCHEMA = "topic string, partition int, _block long, records binary"
@@ -48,14 +48,6 @@ class OffsetRanges:
         self.starts, self.ends = starts[fresh], reach[np.append(np.flatnonzero(fresh)[1:] - 1, len(reach) - 1)]
 
 
-def to_packet(records: pa.Table) -> bytes:
-    """Records as an Arrow stream."""
-    out = pa.BufferOutputStream()
-    with pa.ipc.new_stream(out, records.schema) as stream:
-        stream.write_table(records)
-    return out.getvalue().to_pybytes()
-
-
 def packets(block_offsets: int):
     """A function for ``mapInArrow`` that packs the records of each block of offsets, a slice at a time."""
 
@@ -74,13 +66,6 @@ def packets(block_offsets: int):
     return pack
 
 
-def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The records of packets."""
-    found = (b for batch in batches for packet in batch.column(0) for b in pa.ipc.open_stream(packet.as_buffer()))
-    for records in slices(found, SLICE_ROWS):
-        yield from records.combine_chunks().to_batches()
-
-
 class FirstDelivery(StatefulProcessor):
     """Passes on the records of a block of offsets that no earlier call has seen."""
 

@@ -1,17 +1,20 @@
 """The stateful per-user scorer.
 
-``groupBy("user_id").transformWithState`` with one processor per user:
+``transformWithState`` with these rules for each user:
 
-- state: one value per user holding its tracked products, their scores, the
-  common anchor time (scores are stored lazily and aged on read) and the time
-  of its one pending sweep timer, so each call reads and writes state once; a
-  future timer is left alone and only an overdue one is replaced;
+- state: the user's tracked products, their scores, the common anchor time (scores
+  are stored lazily and aged on read) and the time of the one pending sweep; a
+  future sweep is left alone and only an overdue one is replaced;
 - input call: age the stored scores to the user's clock, add the new events,
   prune below the floor, keep the best ``max_tracked``, store, make sure a sweep
   is pending and emit the current top n;
 - timer call: age, prune and cap again; with survivors store them and re-arm,
   without any clear the state and emit an empty list as a tombstone.
 
+With sweeps, users are kept in groups by hash: a call, a state value and a timer for each
+group, not for each user, so the number of calls does not grow with the users. Without
+sweeps, the user is the key.
+
 Clocks:
 
 - ``event``: a user's clock is the latest arrival time seen; an older event adds
@@ -26,24 +29,27 @@ off), and lives in the RocksDB state store, on disk and checkpointed.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from halflife.config import ScoringConfig
 from halflife.session import ensure_state_store
+from halflife.streaming.packets import SLICE_ROWS, slices, to_packet, unpacked
 
 STATE_SCHEMA = "product_ids ARRAY<STRING>, scores ARRAY<DOUBLE>, anchor_ms BIGINT, timer_ms BIGINT"
 OUTPUT_SCHEMA = "user_id STRING, updated_ms DOUBLE, recs ARRAY<STRUCT<product_id: STRING, score: DOUBLE>>"
 INPUT_COLUMNS = ["user_id", "product_id", "weight", "arrival_ms"]
 
 CLOCKS = ("event", "processing")
-SLICE_ROWS = 1 << 17
+GROUPS = 1 << 10
 
 
 def rank_items(scores: dict[str, float], k: int) -> list[tuple[str, float]]:
@@ -108,27 +114,37 @@ class AffinityProcessor(StatefulProcessor):
         """Add the user's events a slice at a time, so memory is bounded by one slice and the
         tracked products, however many events a hot user sends."""
         known = user = self._stored()
-        for latest, products, weights, arrivals in self._slices(rows):
-            now = int(timerValues.getCurrentProcessingTimeInMs() if self.clock == "processing" else latest)
-            user = (user or Affinities({}, now)).later(now, self.cfg.half_life_ms)
-            gains: dict[str, float] = {}
-            # Most users send a few events, for which a loop takes a fraction of pandas' fixed costs.
-            for product, weight, arrival in zip(products, weights, arrivals):
-                if isinstance(product, str):
-                    left = 0.5 ** ((user.at_ms - arrival) / self.cfg.half_life_ms) if self.clock == "event" else 1.0
-                    gains[product] = gains.get(product, 0.0) + weight * left
-            user = user.plus(gains)
+        for events in self._slices(rows):
+            user = self._plus(user, timerValues, *events)
         if user is not None:
             yield self._store(key[0], known.sweep_ms if known else None, user, settle(user, self.cfg, False, self.prune_state, self.sweeps))
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator:
-        clock = timerValues.getCurrentProcessingTimeInMs if self.clock == "processing" else timerValues.getCurrentWatermarkInMs
-        user = (self._stored() or Affinities({}, 0)).later(int(clock()), self.cfg.half_life_ms)
+        user = (self._stored() or Affinities({}, 0)).later(self._sweep_time(timerValues), self.cfg.half_life_ms)
         yield self._store(key[0], None, user, settle(user, self.cfg, True))
 
     def close(self) -> None:
         pass
 
+    def _sweep_time(self, timerValues) -> int:
+        return int(timerValues.getCurrentProcessingTimeInMs() if self.clock == "processing" else timerValues.getCurrentWatermarkInMs())
+
+    def _plus(self, user: Affinities | None, timerValues, latest: int, products: list, weights: list, arrivals: Iterable[int]) -> Affinities:
+        """The user after a slice of events."""
+        now = int(timerValues.getCurrentProcessingTimeInMs() if self.clock == "processing" else latest)
+        user = (user or Affinities({}, now)).later(now, self.cfg.half_life_ms)
+        gains: dict[str, float] = {}
+        # Most users send a few events, for which a loop takes a fraction of pandas' fixed costs.
+        for product, weight, arrival in zip(products, weights, arrivals):
+            if isinstance(product, str):
+                left = 0.5 ** ((user.at_ms - arrival) / self.cfg.half_life_ms) if self.clock == "event" else 1.0
+                gains[product] = gains.get(product, 0.0) + weight * left
+        return user.plus(gains)
+
+    def _best(self, user: Affinities, kept: Affinities | None) -> dict[str, float]:
+        """The list that a user gets."""
+        return (kept or replace(user, scores={})).best(self.cfg.floor, self.cfg.top_n)
+
     def _slices(self, rows: Iterator[pd.DataFrame]) -> Iterator[tuple[int, list, list, list]]:
         """The latest arrival time, and products, weights and arrival times of the events in each frame."""
         for events in rows:
@@ -157,8 +173,7 @@ class AffinityProcessor(StatefulProcessor):
             self.state.clear()
         else:
             self.state.update((list(kept.scores), list(kept.scores.values()), kept.at_ms, due))
-        listed = (kept or replace(user, scores={})).best(self.cfg.floor, self.cfg.top_n)
-        recs = [{"product_id": p, "score": s} for p, s in listed.items()]
+        recs = [{"product_id": p, "score": s} for p, s in self._best(user, kept).items()]
         return self._row(name, float(user.at_ms), recs)
 
 
@@ -174,10 +189,108 @@ class SlicedAffinityProcessor(AffinityProcessor):
         return Row(user_id=name, updated_ms=updated_ms, recs=recs)
 
 
-def combined(events: DataFrame, half_life_ms: float | None) -> DataFrame:
+class GroupedAffinityProcessor(AffinityProcessor):
+    """The same for groups of users, with one call, one state value and one timer for each group.
+
+    Every user keeps scores and a pending sweep of its own. Spark's timer stands at the
+    first of these; when it fires, the users that are due are swept and the others left alone.
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.state = handle.getValueState("affinities", "users BINARY")
+
+    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        users = self._users()
+        armed_ms, fresh = first_sweep(users), set()
+        half_life_ms = None if self.clock == "processing" else self.cfg.half_life_ms
+        for sums in slices((b for row in rows for b in pa.ipc.open_stream(row.users)), SLICE_ROWS):
+            for name, latest, products, weights in zip(*summed(separate(sums), half_life_ms)[0].to_pydict().values()):
+                users[name] = self._plus(users.get(name), timerValues, latest, products, weights, repeat(latest))
+                fresh.add(name)
+        yield self._keep(users, armed_ms, {name: settle(users[name], self.cfg, False, self.prune_state) for name in fresh})
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
+        users, now = self._users(), self._sweep_time(timerValues)
+        due = {name: user.later(now, self.cfg.half_life_ms) for name, user in users.items() if user.sweep_ms <= now}
+        yield self._keep(users | due, None, {name: settle(user, self.cfg, True) for name, user in due.items()})
+
+    def _users(self) -> dict[str, Affinities]:
+        stored = self.state.get()
+        if stored is None:
+            return {}
+        names, *columns = pa.ipc.open_stream(stored[0]).read_all().to_pydict().values()
+        return {name: Affinities(dict(zip(products, scores)), at_ms, sweep_ms) for name, at_ms, sweep_ms, products, scores in zip(names, *columns)}
+
+    def _keep(self, users: dict[str, Affinities], armed_ms: int | None, settled: dict[str, Affinities | None]) -> Row:
+        """Make state and timer match what is kept, and give the lists of the ``settled`` users."""
+        products, scores = score_lists([self._best(users[name], kept) for name, kept in settled.items()])
+        recs = pa.ListArray.from_arrays(products.offsets, pa.StructArray.from_arrays([products.values, scores.values], ["product_id", "score"]))
+        times = pa.array([float(users[name].at_ms) for name in settled], pa.float64())
+        lists = pa.table([pa.array(settled, pa.string()), times, recs], ["user_id", "updated_ms", "recs"])
+        left = {name: user for name, user in (users | settled).items() if user is not None}
+        due = first_sweep(left)
+        if due != armed_ms:
+            if armed_ms is not None:
+                self.handle.deleteTimer(armed_ms)
+            if due is not None:
+                self.handle.registerTimer(due)
+        if left:
+            clocks = (pa.array([getattr(user, c) for user in left.values()], pa.int64()) for c in ("at_ms", "sweep_ms"))
+            columns = [pa.array(left, pa.string()), *clocks, *score_lists([user.scores for user in left.values()])]
+            self.state.update((to_packet(pa.table(columns, ["user_id", "at_ms", "sweep_ms", "product_ids", "scores"])),))
+        else:
+            self.state.clear()
+        return Row(lists=to_packet(lists))
+
+
+def first_sweep(users: dict[str, Affinities]) -> int | None:
+    return min((user.sweep_ms for user in users.values()), default=None)
+
+
+def score_lists(scores: list[dict[str, float]]) -> tuple[pa.ListArray, pa.ListArray]:
+    """The products of each entry, and their scores."""
+    ends = pa.array(np.cumsum([0, *map(len, scores)]), pa.int32())
+    products, values = pa.array([p for s in scores for p in s], pa.string()), pa.array([v for s in scores for v in s.values()], pa.float64())
+    return pa.ListArray.from_arrays(ends, products), pa.ListArray.from_arrays(ends, values)
+
+
+def summed(events: pa.Table, half_life_ms: float | None) -> tuple[pa.RecordBatch, np.ndarray]:
+    """A row for each user, as in ``combined``, and each event's row."""
+    users, products = (events[c].combine_chunks().dictionary_encode() for c in ("user_id", "product_id"))
+    user, product = (x.indices.fill_null(-1).to_numpy().astype(np.int64) for x in (users, products))
+    arrivals, weights = events["arrival_ms"].to_numpy(), events["weight"].to_numpy()
+    latest = np.full(len(users.dictionary), np.iinfo(np.int64).min)
+    np.maximum.at(latest, user, arrivals)
+    if half_life_ms is not None:
+        weights = weights * 0.5 ** ((latest[user] - arrivals) / half_life_ms)
+    named, n = product >= 0, max(1, len(products.dictionary))
+    pairs, pair = np.unique(user[named] * n + product[named], return_inverse=True)
+    ends = pa.array(np.searchsorted(pairs, np.arange(len(latest) + 1) * n), pa.int32())
+    lists = [products.dictionary.take(pa.array(pairs % n)), pa.array(np.bincount(pair, weights[named], len(pairs)).astype(np.float64))]
+    columns = [users.dictionary, pa.array(latest), *(pa.ListArray.from_arrays(ends, x) for x in lists)]
+    return pa.RecordBatch.from_arrays(columns, ["user_id", "arrival_ms", "product_ids", "weights"]), user
+
+
+def separate(sums: pa.Table) -> pa.Table:
+    """Sums of users as events again: one for each product, and one without a product for each user."""
+    sums = sums.combine_chunks()
+    products, weights = (sums[c].combine_chunks() for c in ("product_ids", "weights"))
+    owner = pa.concat_arrays([products.value_parent_indices().cast(pa.int64()), pa.array(np.arange(len(sums)))])
+    none = len(sums)
+    return pa.table({
+        "user_id": sums["user_id"].take(owner),
+        "product_id": pa.concat_arrays([products.flatten(), pa.nulls(none, pa.string())]),
+        "weight": pa.concat_arrays([weights.flatten(), pa.array(np.zeros(none))]),
+        "arrival_ms": sums["arrival_ms"].take(owner),
+    })
+
+
+def combined(events: DataFrame, half_life_ms: float | None, groups: int | None = None) -> DataFrame:
     """Fewer rows with the same effect on scores: one for each user in a slice of a task's events,
     with the products and the sums of their weights as they stand at the user's latest event.
-    Without a half-life, on the processing clock, weights just add up.
+    Without a half-life, on the processing clock, weights just add up. With ``groups``, users are
+    dealt into so many by hash, and the rows of a group are one packet.
 
     So a hot user's events are added where they are read, in as many tasks as hold them, and
     the one task that keeps the user's state gets little more than a row for each of these.
@@ -185,33 +298,23 @@ def combined(events: DataFrame, half_life_ms: float | None) -> DataFrame:
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches, SLICE_ROWS):
-            users, products = (rows[c].combine_chunks().dictionary_encode() for c in ("user_id", "product_id"))
-            user, product = (x.indices.fill_null(-1).to_numpy().astype(np.int64) for x in (users, products))
-            arrivals, weights = rows["arrival_ms"].to_numpy(), rows["weight"].to_numpy()
-            latest = np.full(len(users.dictionary), np.iinfo(np.int64).min)
-            np.maximum.at(latest, user, arrivals)
-            if half_life_ms is not None:
-                weights = weights * 0.5 ** ((latest[user] - arrivals) / half_life_ms)
-            named, n = product >= 0, max(1, len(products.dictionary))
-            pairs, pair = np.unique(user[named] * n + product[named], return_inverse=True)
-            ends = pa.array(np.searchsorted(pairs, np.arange(len(latest) + 1) * n), pa.int32())
-            lists = [products.dictionary.take(pa.array(pairs % n)), pa.array(np.bincount(pair, weights[named], len(pairs)))]
-            columns = [users.dictionary, pa.array(latest), *(pa.ListArray.from_arrays(ends, x) for x in lists)]
-            yield pa.RecordBatch.from_arrays(columns, ["user_id", "arrival_ms", "product_ids", "weights"])
-
-    return events.select(*INPUT_COLUMNS).mapInArrow(add, "user_id string, arrival_ms long, product_ids array<string>, weights array<double>")
-
-
-def slices(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.Table]:
-    """The batches in tables of at least ``least`` rows, but for the last."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        held.append(batch)
-        if sum(b.num_rows for b in held) >= least:
-            yield pa.Table.from_batches(held)
-            held = []
-    if sum(b.num_rows for b in held):
-        yield pa.Table.from_batches(held)
+            yield summed(rows, half_life_ms)[0]
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in slices(batches, SLICE_ROWS):
+            sums, user = summed(rows, half_life_ms)
+            group = np.zeros(len(sums), np.int32)
+            group[user] = rows["_group"].to_numpy()
+            order = np.argsort(group, kind="stable")
+            sums, group = pa.table(sums).take(pa.array(order)), group[order]
+            starts = np.flatnonzero(np.append(True, np.diff(group) != 0))
+            packed = [to_packet(sums.slice(a, b - a)) for a, b in zip(starts, np.append(starts[1:], len(group)))]
+            yield pa.RecordBatch.from_arrays([pa.array(group[starts]), pa.array(packed, pa.binary())], ["_group", "users"])
+
+    if groups is None:
+        return events.select(*INPUT_COLUMNS).mapInArrow(add, "user_id string, arrival_ms long, product_ids array<string>, weights array<double>")
+    group = F.pmod(F.xxhash64("user_id"), F.lit(groups)).cast("int").alias("_group")
+    return events.select(*INPUT_COLUMNS, group).mapInArrow(pack, "_group int, users binary")
 
 
 def score_stream(
@@ -220,10 +323,15 @@ def score_stream(
     clock: str = "event",
     sweeps: bool = True,
     prune_state: bool = True,
+    groups: int = GROUPS,
 ) -> DataFrame:
     """Apply the scorer to a stream of weighted events (user_id, product_id,
     weight, arrival_ms). Event-clock sweeps need a watermark on the input.
 
+    With sweeps, users are kept in ``groups``: each user is looked over every few seconds, and
+    calls and timers for single users would take most of the time. Without, a user's state is
+    touched only by the user's own events, so each has a key. A checkpoint keeps its number of groups.
+
     Output: an update-mode changelog (user_id, updated_ms, recs) with unrounded
     scores; one row per user with input in a micro-batch and one per sweep.
     """
@@ -234,14 +342,10 @@ def score_stream(
     else:
         time_mode = "none"
     ensure_state_store(events.sparkSession)
-    processor = SlicedAffinityProcessor(cfg, clock=clock, sweeps=sweeps, prune_state=prune_state)
-    return (
-        combined(events, None if clock == "processing" else cfg.half_life_ms)
-        .groupBy("user_id")
-        .transformWithState(
-            statefulProcessor=processor,
-            outputStructType=OUTPUT_SCHEMA,
-            outputMode="Update",
-            timeMode=time_mode,
-        )
-    )
+    half_life_ms = None if clock == "processing" else cfg.half_life_ms
+    if sweeps:
+        grouped = combined(events, half_life_ms, groups).groupBy("_group")
+        processor = GroupedAffinityProcessor(cfg, clock=clock, prune_state=prune_state)
+        return grouped.transformWithState(processor, "lists binary", "Update", time_mode).mapInArrow(unpacked, OUTPUT_SCHEMA)
+    processor = SlicedAffinityProcessor(cfg, clock=clock, sweeps=False, prune_state=prune_state)
+    return combined(events, half_life_ms).groupBy("user_id").transformWithState(processor, OUTPUT_SCHEMA, "Update", time_mode)

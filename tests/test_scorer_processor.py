@@ -4,10 +4,13 @@ and clock: the worked cases of the scoring rules, on both clocks."""
 from __future__ import annotations
 
 import pandas as pd
+import pyarrow as pa
 import pytest
+from pyspark.sql import Row
 
 from halflife.config import ScoringConfig
-from halflife.streaming.scorer import AffinityProcessor, combined
+from halflife.streaming.packets import to_packet
+from halflife.streaming.scorer import INPUT_COLUMNS, AffinityProcessor, GroupedAffinityProcessor, combined, summed
 
 
 class FakeValue:
@@ -233,3 +236,45 @@ def test_a_user_has_one_row_in_a_slice_of_events(spark):
     assert rows["v"].arrival_ms == 5 and rows["v"].product_ids == []
     plain = {r.user_id: dict(zip(r.product_ids, r.weights)) for r in combined(frame, None).collect()}
     assert plain == {"u": {"A": 2.0, "B": 8.0}, "v": {}}
+
+
+def lists_in(rows):
+    """The lists in packets, by user."""
+    return {r["user_id"]: r for row in rows for r in pa.ipc.open_stream(row.lists).read_all().to_pylist()}
+
+
+def test_a_group_of_users_takes_one_call_and_keeps_each_users_sweep():
+    """Forty users in one group get what each gets alone, with one timer for all of them."""
+    cfg, clock, h = ScoringConfig(), FakeClock(), FakeHandle()
+    schema = pa.schema(list(zip(INPUT_COLUMNS, (pa.string(), pa.string(), pa.float64(), pa.int64()))))
+    group = GroupedAffinityProcessor(cfg, clock="event")
+    group.init(h)
+    alone = {f"u{i:02d}": make("event") for i in range(40)}
+
+    def send(events):
+        """The group's events in two packets, and each user's in one frame."""
+        packets = [pa.table(list(map(list, zip(*part))), schema=schema) for part in (events[::2], events[1::2])]
+        rows = [Row(users=to_packet(pa.Table.from_batches([summed(p, cfg.half_life_ms)[0]]))) for p in packets]
+        got = lists_in(group.handleInputRows((0,), iter(rows), clock))
+        frames = pd.DataFrame(events, columns=INPUT_COLUMNS).groupby("user_id")
+        return got, {u: list(alone[u][0].handleInputRows((u,), iter([f]), clock))[0].iloc[0] for u, f in frames}
+
+    def check(got, expected):
+        assert got.keys() == expected.keys()
+        for user, row in expected.items():
+            assert got[user]["updated_ms"] == row["updated_ms"] and scores(got[user]) == scores(row)
+        pending = [t for _, theirs, _ in alone.values() for t in theirs.timers]
+        assert h.timers == ({min(pending)} if pending else set())
+
+    check(*send([(f"u{i:02d}", p, w, 1_000 * i + at) for i in range(40) for p, w, at in (("A", 1.0, 0), ("B", 4.0, 500), ("A", 1.0, 900), (None, 1.0, 950))]))
+    check(*send([("u03", "C", 8.0, 4_000), ("u05", None, 1.0, 90_000), ("u05", "A", 1.0, 3_000)]))
+    for now in (20_000, 21_950, 300_000, 2_000_000):
+        clock.wm, expected = now, {}
+        for user, (p, theirs, _) in alone.items():
+            for due in [t for t in theirs.timers if t <= now]:
+                theirs.timers.discard(due)
+                expected[user] = list(p.handleExpiredTimer((user,), clock, None))[0].iloc[0]
+        h.timers.clear()
+        check(lists_in(group.handleExpiredTimer((0,), clock, None)), expected)
+        assert expected and (now < 300_000) == (len(expected) < 40)
+    assert h.values["affinities"].v is None
