@@ -40,17 +40,16 @@ def _leaves_list_open(text: Column) -> Column:
     """Whether a value can't end the list it is put in. Where a bracket follows a brace, the value
     is tried as the field of an object: there, a bracket too many is an error."""
     inside = F.from_json(F.concat(F.lit('{"value":'), text, F.lit("}")), "value STRUCT<user_id: STRING>", _PARSE_OPTIONS)
-    return ~text.rlike(r"\}\s*\]") | inside["value"].isNotNull()
+    return ~text.contains("]") | ~text.rlike(r"\}\s*\]") | inside["value"].isNotNull()
 
 
 def _parsed(value: Column) -> Column:
-    """The fields and ``_object``: true for a JSON object, null for anything else."""
+    """The objects found in a value as ``_found``: a list of one for a JSON object."""
     text = value.cast("string")
-    closed = F.when(text.rlike(r"\}\s*$") & _leaves_list_open(text), F.concat(F.lit("["), text, F.lit("]")))
-    listed = F.array(F.from_json(closed, _PARSE_SCHEMA, _PARSE_OPTIONS))
-    alone = lambda found: (F.size(found) == 1) & F.get(found, 0).isNotNull()
-    fields = lambda found: F.struct(*[F.get(found, 0)[f].alias(f) for f in EVENT_FIELDS], F.lit(True).alias("_object"))
-    return F.transform(listed, lambda found: F.when(alone(found), fields(found)))
+    # Plain comparisons settle nearly all records before a pattern is tried.
+    ends = text.endswith("}") | text.rlike(r"\}\s*$")
+    closed = F.when(ends & _leaves_list_open(text), F.concat(F.lit("["), text, F.lit("]")))
+    return F.array(F.struct(F.from_json(closed, _PARSE_SCHEMA, _PARSE_OPTIONS).alias("_found")))
 
 
 def _parse(records: DataFrame, keep: list[str], value: str = "value") -> DataFrame:
@@ -58,13 +57,15 @@ def _parse(records: DataFrame, keep: list[str], value: str = "value") -> DataFra
     was a JSON object (null, blank, cut-off text, arrays, scalars and the
     literal null are not).
 
-    The JSON text is parsed exactly once per record: the parsed struct is
+    The JSON text is parsed exactly once per record: the parsed list is
     expanded by a generator, and filters on its fields stay above the
     generator instead of being pushed below it (which would re-parse the text
     once per predicate).
     """
     expanded = records.select(*keep, F.inline(_parsed(F.col(value))))
-    return expanded.withColumn("_object", F.coalesce("_object", F.lit(False)))
+    one = F.get("_found", F.lit(0))
+    alone = F.coalesce((F.size("_found") == 1) & one.isNotNull(), F.lit(False))
+    return expanded.select(*keep, *[F.when(alone, one[f]).alias(f) for f in EVENT_FIELDS], alone.alias("_object"))
 
 
 def decode_events(records: DataFrame, value: str = "value", timestamp: str = "timestamp") -> DataFrame:

@@ -121,3 +121,12 @@ def test_no_value_closes_the_list_it_is_parsed_in(spark):
     rows = [(None, v.encode(), "t", 0, i, dt.datetime(2026, 3, 2), 0) for i, v in enumerate(values)]
     got = decode_events(spark.createDataFrame(rows, BUS_RECORD_SCHEMA)).orderBy("offset").collect()
     assert [r.user_id for r in got] == [None, None, None, "u", "u"]
+
+
+def test_records_are_decoded_by_compiled_code(spark):
+    """A function over the elements of a list would be interpreted record by record."""
+    value = '{"user_id":"u","product_id":"A"}'
+    records = spark.createDataFrame([(v.encode(), "t", 0, i) for i, v in enumerate([value, value + " ", value + "]", f"{value},{value}"])], "value binary, topic string, partition int, offset long")
+    decoded = E.decode_events(records.withColumn("timestamp", F.timestamp_millis("offset")))
+    assert {r.offset: r.user_id for r in decoded.collect()} == {0: "u", 1: "u", 2: None, 3: None}
+    assert "lambda" not in decoded._jdf.queryExecution().executedPlan().toString()
